@@ -46,7 +46,7 @@ def tenure_years(opened: Column | str, end: date) -> Column:
 
 def sessions_in_month(month: Column, sessions: Sequence[int] = SESSIONS) -> Column:
     """The number of trading sessions of a month number."""
-    return F.element_at(F.lit(list(sessions)), month)
+    return F.get(F.lit(list(sessions)), month - 1)
 
 
 def per_session(count: Column, sessions: Column | int) -> Column:

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from ebbwatch.columns import ACCOUNT
 from ebbwatch.functions.recode import map_values
 from ebbwatch.operators.ranking import with_position
-from ebbwatch.runtime import BROADCAST_LIMIT_BYTES, broadcast_row_bytes, materialize
+from ebbwatch.runtime import BROADCAST_LIMIT_BYTES, broadcast_row_bytes, literal_rows, materialize
+from ebbwatch.sources.store import TableStore
 
-CODES_SCHEMA = "column_name string, category_value string, code int, training_rows bigint"
+_TABLE = "category_codes"
+_SCHEMA = "column_name string, category_value string, code int, training_rows bigint"
 
 
 def category_values(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
@@ -44,13 +46,22 @@ class CategoryCodes:
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> CategoryCodes:
         """Number the distinct values of cleaned, and therefore non-null, text columns."""
         if not columns:
-            return cls(rows.sparkSession.createDataFrame([], CODES_SCHEMA))
+            return cls(literal_rows(rows.sparkSession, [], _SCHEMA))
         values = category_values(rows, columns).groupBy("column_name", "category_value")
         counted = values.agg(F.count("*").alias("training_rows"))
         ranked = with_position(counted, ["column_name"], ["category_value"])
         code = F.col("position").cast("int").alias("code")
         return cls(materialize(ranked.select("column_name", "category_value", code, "training_rows")))
 
+    @classmethod
+    def load(cls, store: TableStore) -> CategoryCodes:
+        """Read what :meth:`save` wrote."""
+        return cls(store.load(_TABLE, _SCHEMA))
+
+    def save(self, store: TableStore) -> None:
+        """Store the table as ``category_codes``, replacing an earlier one."""
+        store.save(_TABLE, self.table)
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace each fitted column by its code. Works on streams too."""
         for column, size in self._sizes.items():

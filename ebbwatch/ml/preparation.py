@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
 from ebbwatch.columns import ACCOUNT, LABEL, RECENCY, VECTOR
-from ebbwatch.ml.encoding import CODES_SCHEMA, CategoryCodes
-from ebbwatch.ml.scaling import SCALING_SCHEMA, Scaling
+from ebbwatch.ml.encoding import CategoryCodes
+from ebbwatch.ml.scaling import Scaling
 from ebbwatch.operators.cleaning import clean
 from ebbwatch.sources.store import TableStore
 from ebbwatch.validation import require_columns, require_rows
 
-_CODES, _SCALING = "category_codes", "scaling"
-
 
 @dataclass(frozen=True)
 class Preparation:
@@ -40,13 +38,12 @@ class Preparation:
     @classmethod
     def load(cls, store: TableStore) -> Preparation:
         """Read what :meth:`save` wrote."""
-        codes = CategoryCodes(store.load(_CODES, CODES_SCHEMA))
-        return cls(codes, Scaling.from_table(store.load(_SCALING, SCALING_SCHEMA)))
+        return cls(CategoryCodes.load(store), Scaling.load(store))
 
     def save(self, store: TableStore) -> None:
         """Store codes and scaling as two plain tables, replacing earlier ones."""
-        store.save(_CODES, self.codes.table)
-        store.save(_SCALING, self.scaling.to_table(store.spark))
+        self.codes.save(store)
+        self.scaling.save(store)
 
     @property
     def inputs(self) -> list[str]:

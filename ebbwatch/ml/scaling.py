@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from ebbwatch.columns import quoted
 from ebbwatch.runtime import literal_rows
+from ebbwatch.sources.store import TableStore
 
-SCALING_SCHEMA = "feature string, feature_index int, mean double, deviation double, divisor double"
+_TABLE = "scaling"
+_SCHEMA = "feature string, feature_index int, mean double, deviation double, divisor double"
 
 
 @dataclass(frozen=True)
@@ -63,15 +65,19 @@ class Scaling:
         return cls(tuple(scale(index, name) for index, name in enumerate(inputs)))
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> Scaling:
-        """Read what :meth:`to_table` gave: one row per input."""
-        rows = sorted(table.collect(), key=lambda row: row.feature_index)
+    def load(cls, store: TableStore) -> Scaling:
+        """Read what :meth:`save` wrote."""
+        rows = sorted(store.load(_TABLE, _SCHEMA).collect(), key=lambda row: row.feature_index)
         return cls(tuple(InputScale(row.feature, row.mean, row.deviation) for row in rows))
 
+    def save(self, store: TableStore) -> None:
+        """Store :meth:`to_table` as ``scaling``, replacing an earlier one."""
+        store.save(_TABLE, self.to_table(store.spark))
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per input, for storing and inspection."""
         rows = [(s.feature, n, s.mean, s.deviation, s.divisor) for n, s in enumerate(self.scales)]
-        return literal_rows(spark, rows, SCALING_SCHEMA).coalesce(1)
+        return literal_rows(spark, rows, _SCHEMA)
 
     @property
     def inputs(self) -> list[str]:

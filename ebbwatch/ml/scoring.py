@@ -10,6 +10,7 @@ from ebbwatch.columns import ACCOUNT, PREDICTION, PROBABILITY
 from ebbwatch.validation import InvalidInput, require_columns
 
 THRESHOLD = 0.45
+SCORES_SCHEMA = "master_account string, prediction int, probability double"
 
 
 def inactive_probability(scored: DataFrame) -> Column:

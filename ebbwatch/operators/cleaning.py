@@ -16,6 +16,7 @@ from ebbwatch.columns import (
     LABEL,
     LAST_TRADE,
     MONTHLY_COLUMNS,
+    MONTHLY_MEASURES,
     PROFILE_COLUMNS,
     TENURE,
     quoted,
@@ -91,7 +92,7 @@ def _imputed(field: StructField) -> str:
         return f"if({name} != '{UNKNOWN}', {name}, '{filler}') AS {name}"
     if isinstance(kind, (DoubleType, FloatType)):
         return f"coalesce(nanvl({name}, {filler}D), {filler}D) AS {name}"
-    if isinstance(kind, DecimalType) or field.name in MONTHLY_COLUMNS:
+    if isinstance(kind, DecimalType) or field.name in (*MONTHLY_COLUMNS, *MONTHLY_MEASURES):
         return f"coalesce(double({name}), {filler}D) AS {name}"
     if isinstance(kind, NumericType):
         return f"coalesce({name}, {filler}) AS {name}"

@@ -127,6 +127,12 @@ def feature_tables(
     return [history.table(rows, spec) for spec in specs]
 
 
+def labelled_layouts(warehouse: Warehouse, as_of: date) -> dict[str, DataFrame]:
+    """Both training tables: ``overlap`` sees the label month, and ``holdout`` ends before it."""
+    specs = {"overlap": FeatureSpec.training(as_of), "holdout": FeatureSpec.holdout_train(as_of)}
+    return dict(zip(specs, feature_tables(warehouse, list(specs.values())), strict=True))
+
+
 def base_table(warehouse: Warehouse, spec: FeatureSpec) -> DataFrame:
     """The rows of :func:`feature_table` without the monthly columns or the cost of them."""
     history = _AccountHistory(warehouse, [spec], monthly_columns=False)
@@ -149,7 +155,8 @@ class _AccountHistory:
         self.slots = list(dict.fromkeys(slot for spec in specs for slot in spec.slots()))
         self.maps = self._monthly_maps(warehouse, window) if monthly_columns else None
 
-        rows = self.calendar.rows.join(opening_dates(warehouse.read(ACCOUNT_DAILY)), ACCOUNT, "left")
+        opened = opening_dates(warehouse.read(ACCOUNT_DAILY)).withColumn("has_daily", F.lit(True))
+        rows = self.calendar.rows.join(opened, ACCOUNT, "left")
         if self.maps:
             rows = rows.join(self.maps.rows, ACCOUNT, "left")
         self.rows = with_profiles(rows, warehouse.read(CUSTOMER_DIM))
@@ -163,7 +170,7 @@ class _AccountHistory:
         derived = {
             LAST_TRADE: last_trade,
             RECENCY: recency_days(last_trade, spec.window.end),
-            TENURE: tenure_years("open_date", spec.window.end),
+            TENURE: F.when(F.col("has_daily"), tenure_years("open_date", spec.window.end)),
             LABEL: label,
         }
         accounts = rows.where(self.calendar.traded(spec.window)).withColumns(derived)

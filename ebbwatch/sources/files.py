@@ -15,6 +15,12 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(configuration), hadoop_path
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents unless they exist, such as an inbox before any delivery."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Declare everything in the folder complete."""
     file_system, mark = _locate(spark, f"{folder}/{FINISHED_MARK}")

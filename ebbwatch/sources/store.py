@@ -1,11 +1,15 @@
 """Named results, kept as Parquet in one folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from ebbwatch.sources import files
 from ebbwatch.validation import InvalidInput
 
+Schema = StructType | str
+
 
 class TableStore:
     """Saves each table in a subfolder of its own and touches nothing else in the folder."""
@@ -24,22 +28,31 @@ class TableStore:
         """Whether a table of this name was written to the end."""
         return files.is_finished(self.spark, self.path(name))
 
-    def save(self, name: str, rows: DataFrame) -> DataFrame:
+    def names(self) -> list[str]:
+        """The names of all finished tables, sorted."""
+        return files.finished_subfolders(self.spark, self.folder)
+
+    def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store ``rows`` in place of an earlier table of that name, and read them back."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(name), partitionBy=partition_by)
         files.mark_finished(self.spark, self.path(name))
-        return self.load(name, rows.schema)
+        return self._reader(rows.schema).parquet(self.path(name))
 
-    def load(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+    def load(self, name: str, schema: Schema | None = None) -> DataFrame:
         """Read a finished table."""
         if not self.has(name):
             raise InvalidInput(f"{self.folder} holds no finished table named {name}")
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(name))
+        return self._reader(schema).parquet(self.path(name))
 
-    def load_partitions(self) -> DataFrame:
-        """Read all finished tables, which are named ``column=value``, as one partitioned table."""
-        names = files.finished_subfolders(self.spark, self.folder)
+    def load_partitions(
+        self, names: Sequence[str] | None = None, schema: Schema | None = None
+    ) -> DataFrame:
+        """Read tables named ``column=value`` as one, with that column; by default all finished."""
+        names = self.names() if names is None else names
         if not names:
             raise InvalidInput(f"{self.folder} holds no finished partition")
-        return self.spark.read.option("basePath", self.folder).parquet(*map(self.path, names))
+        return self._reader(schema).option("basePath", self.folder).parquet(*map(self.path, names))
+
+    def _reader(self, schema: Schema | None) -> DataFrameReader:
+        return self.spark.read if schema is None else self.spark.read.schema(schema)

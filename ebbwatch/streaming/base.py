@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ebbwatch.columns import ACCOUNT, BUSINESS_DATE, LOAD_DATE
+from ebbwatch.sources import files
 from ebbwatch.sources.tables import FactTable, Table
 from ebbwatch.sources.upsert_table import UpsertTable
 
@@ -30,6 +31,7 @@ def read_deliveries(
     spark: SparkSession, inbox: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear in a folder, oldest first. Facts come keyed."""
+    files.make_folder(spark, str(inbox))
     reader = spark.readStream.schema(table.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -62,9 +64,10 @@ class StoredStream(ABC):
         with _session_defaults(self.spark, _STATE_DEFAULTS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self) -> None:
-        """Process everything that has arrived, then stop."""
-        self.start(availableNow=True).awaitTermination()
+    def run(self, every: str | None = None) -> None:
+        """Process everything that has arrived and stop, or with an interval, keep going."""
+        query = self.start(processingTime=every) if every else self.start(availableNow=True)
+        query.awaitTermination()
 
 
 class UpsertStream(StoredStream):

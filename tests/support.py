@@ -100,6 +100,17 @@ def pairwise_auc(labels: Sequence[int] | pd.Series, scores: Sequence[float] | pd
     return float(np.mean(inactive > active) + np.mean(inactive == active) / 2)
 
 
+def newton_logistic(scores: pd.DataFrame, labels: pd.Series) -> np.ndarray:
+    """Intercept and weights that minimize the summed log loss plus half the squared weights."""
+    design = np.column_stack([np.ones(len(scores)), scores])
+    penalty, terms = np.diag([0.0] + [1.0] * scores.shape[1]), np.zeros(design.shape[1])
+    for _ in range(50):
+        fitted = 1 / (1 + np.exp(-design @ terms))
+        slope = design.T @ (fitted - labels) + penalty @ terms
+        terms -= np.linalg.solve((design.T * fitted * (1 - fitted)) @ design + penalty, slope)
+    return terms
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan that Spark will run, or did run."""
     return result._jdf.queryExecution().executedPlan().toString()

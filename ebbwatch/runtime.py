@@ -5,8 +5,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -66,6 +67,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute all of ``rows`` and keep them on the executors for the length of a block."""
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def broadcast_row_bytes(text_column: str) -> Column:
     """The memory that a narrow row keyed by this text column takes once broadcast."""
     return F.coalesce(F.octet_length(text_column), F.lit(0)) + _BROADCAST_ROW_OVERHEAD_BYTES

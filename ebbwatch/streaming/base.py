@@ -86,15 +86,12 @@ class UpsertStream(StoredStream):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _changes(self, batch: DataFrame, number: int) -> DataFrame:
-        """The table rows that a batch inserts, replaces or deletes."""
-        return batch
+    def _store(self, batch: DataFrame, number: int) -> None:
+        """Write the table rows that a batch inserts, replaces or deletes."""
+        self.table.apply(number, batch)
 
     def _writer(self) -> DataStreamWriter:
-        def upsert(batch: DataFrame, number: int) -> None:
-            self.table.apply(number, self._changes(batch, number))
-
-        return self.rows.writeStream.outputMode("update").foreachBatch(upsert)
+        return self.rows.writeStream.outputMode("update").foreachBatch(self._store)
 
 
 @contextmanager

@@ -14,6 +14,7 @@ from ebbwatch.operators.spells import (
     with_lapse_flag,
 )
 from ebbwatch.periods import Period
+from ebbwatch.runtime import cached
 from ebbwatch.sources.store import TableStore
 from ebbwatch.sources.upsert_table import DELETED
 from ebbwatch.streaming.base import UpsertStream, is_plausible
@@ -62,9 +63,12 @@ class ReactivationStream(UpsertStream):
             store.save("watch_list", inactive)
         self.watch_list = store.load("watch_list", inactive.schema)
 
-    def _changes(self, batch: DataFrame, number: int) -> DataFrame:
-        returned = self.watch_list.join(batch, ACCOUNT)
-        return returned.withColumn("days_away", F.datediff("return_date", LAST_TRADE))
+    def _store(self, batch: DataFrame, number: int) -> None:
+        # State is only committed if the whole batch is read, which a join does not guarantee.
+        with cached(batch):
+            returned = self.watch_list.join(batch, ACCOUNT)
+            days_away = F.datediff("return_date", LAST_TRADE)
+            self.table.apply(number, returned.withColumn("days_away", days_away))
 
 
 class TradingSpellStream(UpsertStream):
@@ -87,9 +91,9 @@ class TradingSpellStream(UpsertStream):
         """The stored spells, each marked with whether it has lapsed by ``today``."""
         return with_lapse_flag(self.read(), today, self.gap_days)
 
-    def _changes(self, batch: DataFrame, number: int) -> DataFrame:
+    def _store(self, batch: DataFrame, number: int) -> None:
         days = single_day_spells(batch)
         before = self.table.read(number - 1).join(days.select(ACCOUNT), ACCOUNT, "left_semi")
         after = merge_spells(before.unionByName(days), self.gap_days)
         both = after.join(before.select(*self.keys), list(self.keys), "full")
-        return both.withColumn(DELETED, F.col("spell_end").isNull())
+        self.table.apply(number, both.withColumn(DELETED, F.col("spell_end").isNull()))

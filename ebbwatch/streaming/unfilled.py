@@ -35,5 +35,5 @@ class UnfilledOrderStream(UpsertStream):
         )
         super().__init__(days, folder)
 
-    def _changes(self, batch: DataFrame, number: int) -> DataFrame:
-        return batch.where(F.col("order_events") > 0)
+    def _store(self, batch: DataFrame, number: int) -> None:
+        self.table.apply(number, batch.where(F.col("order_events") > 0))

@@ -15,8 +15,9 @@ from ebbwatch.jobs.daily_snapshots import DailySnapshots
 from ebbwatch.jobs.database_extract import extract_tables, table_sizes
 from ebbwatch.jobs.features import backfill_snapshots, store_features
 from ebbwatch.jobs.monthly_activity import MonthlyActivity
-from ebbwatch.jobs.monthly_run import run_forecast, run_monthly, score_with_model
+from ebbwatch.jobs.monthly_run import review_forecasts, run_forecast, run_monthly
 from ebbwatch.jobs.summary_export import export_account_summary
+from ebbwatch.jobs.training import score_with_model, train_stack
 from ebbwatch.ml.scoring import THRESHOLD
 from ebbwatch.ml.stacking import BASE_LEARNERS, STANDARD_STACK
 from ebbwatch.operators.features import FeatureSpec
@@ -29,7 +30,12 @@ from ebbwatch.sources.landing import LandedWarehouse
 from ebbwatch.sources.statements import run_statement_file
 from ebbwatch.sources.store import TableStore
 from ebbwatch.sources.tables import ACCOUNT_DAILY, FEATURES, ORDER_HISTORY, TRADES, Table
-from ebbwatch.sources.warehouse import CatalogWarehouse, ParquetWarehouse, Warehouse
+from ebbwatch.sources.warehouse import (
+    AsLoadedWarehouse,
+    CatalogWarehouse,
+    ParquetWarehouse,
+    Warehouse,
+)
 from ebbwatch.streaming.base import read_deliveries
 from ebbwatch.streaming.monthly import MonthlyBalanceStream, MonthlyOrderStream
 from ebbwatch.streaming.scoring import ScoringStream
@@ -62,6 +68,8 @@ _OPTIONS = {
     "--first": {"required": True, "help": "start of the range", **_DATE},
     "--last": {"required": True, "help": "end of the range", **_DATE},
     "--loaded-after": {"help": "last load date of the previous run; omit to rebuild", **_DATE},
+    "--loaded-through": {"help": "ignore facts that arrived after this day", **_DATE},
+    "--history-start": {"help": "roughly the first date of the daily account rows", **_DATE},
     "--tables": {"nargs": "+", "choices": FEATURE_TABLES, "default": ["train", "score"]},
     "--learner": {"choices": LEARNERS, "default": "stack"},
     "--threshold": {"type": float, "default": THRESHOLD, "help": "least probability to flag"},
@@ -69,7 +77,7 @@ _OPTIONS = {
     "--fresh": {"action": "store_true", "help": "rebuild this month's features and model"},
     "--every": {"help": "keep running at this interval, such as '1 hour'; omit to catch up once"},
 }
-_SOURCE = ("--input", "--landed")
+_SOURCE = ("--input", "--landed", "--loaded-through")
 _STREAM = ("--inbox", "--output", "--every")
 
 _commands: dict[Command, Sequence[str]] = {}
@@ -92,6 +100,12 @@ def forecast(spark: SparkSession, args: Namespace) -> None:
     run_forecast(warehouse, args.as_of, args.output, learner, args.threshold, not args.fresh)
 
 
+@command(*_SOURCE, "--as-of", "--output")
+def review(spark: SparkSession, args: Namespace) -> None:
+    """Show how the stored forecasts of past months turned out."""
+    review_forecasts(_warehouse(spark, args), args.output, args.as_of).sort("forecast_month").show()
+
+
 @command(*_SOURCE, "--as-of", "--model", "--output", "--learner", "--threshold")
 def monthly_run(spark: SparkSession, args: Namespace) -> None:
     """Train on thirteen months, the label month included, save the model and store its scores."""
@@ -107,6 +121,13 @@ def features(spark: SparkSession, args: Namespace) -> None:
     store_features(_warehouse(spark, args), specs, TableStore(spark, args.output), args.resume)
 
 
+@command(*_SOURCE, "--as-of", "--model", "--output")
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Train and save the stack, and store its out-of-fold probabilities."""
+    out_of_fold = train_stack(_warehouse(spark, args), args.as_of, args.model, LEARNERS["stack"])
+    TableStore(spark, args.output).save("out_of_fold", out_of_fold)
+
+
 @command("--features", "--model", "--output", "--threshold")
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score a stored feature table with a saved model."""
@@ -133,11 +154,14 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     TableStore(spark, args.output).save(args.statement.stem, rows)
 
 
-@command("--databases", "--as-of", "--output", "--resume")
+@command("--databases", "--as-of", "--output", "--history-start", "--resume")
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Copy a run's source tables out of their databases."""
     databases = [_database(entry) for entry in json.loads(args.databases.read_text())]
-    table_sizes(extract_tables(spark, databases, args.as_of, args.output, resume=args.resume)).show()
+    copy = extract_tables(
+        spark, databases, args.as_of, args.output, args.history_start, resume=args.resume
+    )
+    table_sizes(copy).show()
 
 
 @command("--input", "--output", "--resume")
@@ -236,8 +260,10 @@ def _source(spark: SparkSession, location: str) -> Warehouse:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    source = _source(spark, args.input)
-    return LandedWarehouse(source, args.landed) if args.landed else source
+    warehouse = _source(spark, args.input)
+    if args.landed:
+        warehouse = LandedWarehouse(warehouse, args.landed)
+    return AsLoadedWarehouse(warehouse, args.loaded_through) if args.loaded_through else warehouse
 
 
 def _arriving(spark: SparkSession, args: Namespace, table: Table) -> DataFrame:

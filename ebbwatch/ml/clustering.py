@@ -53,7 +53,9 @@ def assign(points: DataFrame, centres: Centres) -> DataFrame:
     def squared_distance(centre: Sequence[float]) -> str:
         return " + ".join(f"pow(point[{n}] - {value!r}D, 2)" for n, value in enumerate(centre))
 
-    nearest = " ".join(f"WHEN distances[{n}] <= least + {_TIE}D THEN {n}" for n in range(len(centres)))
+    nearest = " ".join(
+        f"WHEN distances[{n}] <= least + {_TIE}D THEN {n}" for n in range(len(centres))
+    )
     return (
         points.selectExpr("*", f"array({', '.join(map(squared_distance, centres))}) AS distances")
         .selectExpr("*", "array_min(distances) AS least")

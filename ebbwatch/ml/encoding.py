@@ -51,7 +51,8 @@ class CategoryCodes:
         counted = values.agg(F.count("*").alias("training_rows"))
         ranked = with_position(counted, ["column_name"], ["category_value"])
         code = F.col("position").cast("int").alias("code")
-        return cls(materialize(ranked.select("column_name", "category_value", code, "training_rows")))
+        table = ranked.select("column_name", "category_value", code, "training_rows")
+        return cls(materialize(table))
 
     @classmethod
     def load(cls, store: TableStore) -> CategoryCodes:

@@ -41,18 +41,19 @@ class Examples:
 
     @classmethod
     def of(cls, vectors: DataFrame, folds: int = 0, seed: int = SEED) -> Examples:
-        """Lay out labelled vectors for training. Fails unless the labels are 0 and 1, both."""
-        rows = materialize(vectors)
+        """Lay out labelled vectors for training. Fails unless the labels are 0 and 1, both.
+
+        Accounts and labels are read ahead of the vectors, so these should come from a stored table.
+        """
         label = F.col(LABEL)
-        totals = rows.agg(F.count("*"), F.count_if(label == 0), F.count_if(label == 1))
+        totals = vectors.agg(F.count("*"), F.count_if(label == 0), F.count_if(label == 1))
         count, active, inactive = totals.first()
         if not active or not inactive or active + inactive != count:
             raise InvalidInput(
                 "training needs both labels and no others:"
                 f" of {count} rows, {active} are active and {inactive} inactive"
             )
-        if folds:
-            rows = with_folds(rows, folds, seed)
+        rows = with_folds(vectors, folds, seed) if folds else vectors
         spread = rows.repartition(pass_partitions(rows, count), F.xxhash64(ACCOUNT, VECTOR))
         return cls(materialize(spread.sortWithinPartitions(ACCOUNT, VECTOR)), count, folds)
 

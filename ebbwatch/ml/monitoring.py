@@ -1,4 +1,4 @@
-"""Checks on the features themselves: whether one gives the label away, and whether they drift."""
+"""Checks on the features themselves: leaks of the label, drift, and changes after the fact."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -6,15 +6,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.columns import LABEL, NUMERIC_FEATURES
+from ebbwatch.columns import ACCOUNT, LABEL, MONTHLY_COLUMNS, NUMERIC_FEATURES, RECENCY, TENURE
 from ebbwatch.ml.evaluation import roc_auc
 from ebbwatch.operators.activity import identified
-from ebbwatch.operators.ranking import with_running_totals
-from ebbwatch.operators.reshape import feature_values, with_feature_names
+from ebbwatch.operators.ranking import with_running_total
+from ebbwatch.operators.reshape import feature_array, feature_values, with_feature_names
 
 # Added to every bin's rows, so that an empty bin has a logarithm.
 _SMOOTHING = 0.5
 
+_FACT_FEATURES = (RECENCY, TENURE, *MONTHLY_COLUMNS)
+
 
 def leakage_audit(
     layouts: Mapping[str, DataFrame], features: Sequence[str] = NUMERIC_FEATURES
@@ -62,6 +64,37 @@ def population_stability(
     return with_feature_names(measured, features).select("feature", *measured.columns[1:])
 
 
+def restatements(
+    earlier: DataFrame, later: DataFrame, features: Sequence[str] = _FACT_FEATURES
+) -> DataFrame:
+    """How much each feature changed between two builds of one table, with null counting as 0.
+
+    ``features`` must not depend on the customer profile. An account that only one build has
+    counts as all zeros in the other.
+    """
+
+    def per_account(table: DataFrame, name: str) -> DataFrame:
+        values = identified(table).selectExpr(ACCOUNT, f"{feature_array(features)} AS {name}")
+        return values.dropDuplicates([ACCOUNT])
+
+    both = per_account(earlier, "before").join(per_account(later, "after"), ACCOUNT, "full")
+    zeros = F.array_repeat(F.lit(0.0), len(features))
+    changes = F.zip_with(
+        F.coalesce("before", zeros), F.coalesce("after", zeros), lambda old, new: F.abs(new - old)
+    )
+    measured = (
+        both.select(F.posexplode(changes).alias("feature_index", "change"))
+        .groupBy("feature_index")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count_if(F.col("change") > 0).alias("changed_accounts"),
+            F.avg("change").alias("mean_change"),
+            F.max("change").alias("largest_change"),
+        )
+    )
+    return with_feature_names(measured, features).select("feature", *measured.columns[1:])
+
+
 def _quantile_bins(
     train: DataFrame, score: DataFrame, features: Sequence[str], bins: int
 ) -> DataFrame:
@@ -76,8 +109,8 @@ def _quantile_bins(
     counted = values.groupBy("feature_index", "value").agg(
         F.count_if("in_train").alias("train"), F.count_if(~F.col("in_train")).alias("score")
     )
-    placed = with_running_totals(counted, ["feature_index"], ["value"], {"train": F.col("train")})
-    number = F.expr(f"least({bins} * train_before div greatest(train_total, 1), {bins - 1}) AS bin")
+    placed = with_running_total(counted, ["feature_index"], ["value"], F.col("train"))
+    number = F.expr(f"least({bins} * total_before div greatest(group_total, 1), {bins - 1}) AS bin")
     filled = placed.groupBy("feature_index", number).agg(
         *[F.sum(role).alias(role) for role in ("train", "score")],
         *[F.sum(F.col(role) * F.col("value")).alias(f"{role}_sum") for role in ("train", "score")],

@@ -22,7 +22,9 @@ def inactive_probability(scored: DataFrame) -> Column:
     return F.col(PROBABILITY).cast("double")
 
 
-def with_probability(classifier: Transformer, rows: DataFrame, name: str = PROBABILITY) -> DataFrame:
+def with_probability(
+    classifier: Transformer, rows: DataFrame, name: str = PROBABILITY
+) -> DataFrame:
     """``rows`` and one more column: the classifier's probability of inactivity."""
     scored = classifier.transform(rows)
     return scored.select(*rows.columns, inactive_probability(scored).alias(name))

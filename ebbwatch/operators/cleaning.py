@@ -72,7 +72,7 @@ def clean(features: DataFrame) -> DataFrame:
     """
     require_columns(features, (TENURE, "customer_category"), "the feature table")
     present = set(features.columns)
-    rows = features.where(is_eligible() if "age" in present else is_open() & has_modelled_category())
+    kept = is_eligible() if "age" in present else is_open() & has_modelled_category()
     derived = {}
     if "gender" in present:
         derived["gender"] = map_values("gender", GENDER_CODES)
@@ -80,7 +80,7 @@ def clean(features: DataFrame) -> DataFrame:
         derived |= date_parts(LAST_TRADE, prefix="last_trading")
     if "age" in present:
         derived["age_group"] = F.coalesce(age_band("age"), F.lit(MISSING))
-    return impute(rows.withColumns(derived).drop(LAST_TRADE))
+    return impute(features.where(kept).withColumns(derived).drop(LAST_TRADE))
 
 
 def _imputed(field: StructField) -> str:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.columns import ACCOUNT, BUSINESS_DATE, LABEL, MONTH_START
 from ebbwatch.functions.dates import month_boundaries, month_start
+from ebbwatch.operators import monthly
 from ebbwatch.operators.activity import TradingCalendar, identified, inactivity_rate
 from ebbwatch.operators.profiles import opening_dates
 from ebbwatch.operators.reshape import stacked
@@ -68,21 +69,20 @@ def first_run_survival(trades: DataFrame, period: Period) -> DataFrame:
     """
     month_count = len(period.months())
     from_first = F.slice("flags", F.col("first_index") + 1, month_count)
-    runs = _activity_flags(trades, period).groupBy(
-        (F.array_position(F.array_append(from_first, False), False) - 1).cast("int").alias("length"),
-        (month_count - 1 - F.col("first_index")).alias("observed"),
-    )
+    length = F.array_position(F.array_append(from_first, False), False) - 1
+    observed = month_count - 1 - F.col("first_index")
     run_month = F.col("run_months")
+    ends_here = (run_month == F.col("length")).cast("int")
     table = (
-        runs.count()
+        _activity_flags(trades, period)
+        .groupBy(length.cast("int").alias("length"), observed.alias("observed"))
+        .agg(F.count("*").alias("runs"))
         .withColumn("run_months", F.explode(F.sequence(F.lit(1), "length")))
         .where(run_month <= F.col("observed"))
         .groupBy(run_month)
-        .agg(
-            F.sum("count").alias("at_risk"),
-            F.sum(F.when(run_month == F.col("length"), F.col("count")).otherwise(0)).alias("lapsed"),
-        )
+        .agg(F.sum("runs").alias("at_risk"), F.sum(F.col("runs") * ends_here).alias("lapsed"))
     )
+    # The window sees one row per month of the period.
     stays = 1 - F.col("lapsed") / F.col("at_risk")
     return table.withColumn("survival", F.product(stays).over(Window.orderBy(run_month)))
 
@@ -118,6 +118,38 @@ def lapses_by_outcome(trades: DataFrame, sales: DataFrame, period: Period) -> Da
     )
 
 
+def behaviour_around_lapses(
+    trades: DataFrame, daily: DataFrame, period: Period, reach: int = 3
+) -> DataFrame:
+    """Logins and cash movements in the months around a lapse, beside those of steady traders.
+
+    An event is an account and a month that follows one with a trade; it ``lapsed`` if that month
+    has none. Only events with ``reach`` months of the period on both sides count, so every offset
+    describes the same events. A month without daily rows counts as one without logins or cash.
+    """
+    index, last_index = F.col("index"), len(period.months()) - 1
+    events = (
+        _each_month(_activity_flags(trades, period))
+        .where(F.get("flags", index - 1) & index.between(reach, last_index - reach))
+        .withColumn("months_from_event", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+        .withColumn("index", index + F.col("months_from_event"))
+        .select(ACCOUNT, _month_at(period), (~F.col("active")).alias("lapsed"), "months_from_event")
+    )
+    balances = monthly.balances(daily.where(period.contains(BUSINESS_DATE)), month_start())
+    count = F.count("*")
+    cash_in, cash_out = (F.coalesce(name, F.lit(0)) for name in ("cash_in", "cash_out"))
+    return (
+        events.join(balances, [ACCOUNT, MONTH_START], "left")
+        .groupBy("lapsed", "months_from_event")
+        .agg(
+            count.alias("events"),
+            F.avg(F.coalesce("login_count", F.lit(0))).alias("mean_logins"),
+            (F.count_if(cash_in > cash_out) / count).alias("net_deposit_share"),
+            (F.count_if(cash_in < cash_out) / count).alias("net_withdrawal_share"),
+        )
+    )
+
+
 def _activity_flags(trades: DataFrame, period: Period) -> DataFrame:
     """Per account that traded: one of ``flags`` per month, and the index of the first true one."""
     calendar = TradingCalendar(identified(trades), period)

@@ -33,7 +33,7 @@ def source_quality(warehouse: Warehouse, tables: Sequence[FactTable] = FACT_TABL
         "repeated_rows": F.col("repeated_rows"),
     }
     # One blank row per table keeps an empty table in the report.
-    names = literal_rows(warehouse.spark, [(table.name,) for table in tables], "source_table string")
+    names = literal_rows(warehouse.spark, [(t.name,) for t in tables], "source_table string")
     return (
         stacked([per_account.join(known, ACCOUNT, "left"), names])
         .groupBy("source_table")

@@ -4,7 +4,7 @@ An ordered window moves a whole group to one task. Here the rows are cut into or
 even size instead. Windows run within a slice, and only the slices' totals are added up per group.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,40 +27,38 @@ def total_before(
     amount: Column | str, partition: Sequence[Column | str], order: Sequence[Column | str]
 ) -> Column:
     """The sum of ``amount`` over the earlier rows of a window partition; 0 for the first."""
-    earlier = Window.partitionBy(*partition).orderBy(*order)
-    return F.coalesce(F.sum(amount).over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    in_order = Window.partitionBy(*partition).orderBy(*order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
 
-def with_running_totals(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    amounts: Mapping[str, Column],
+def with_running_total(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], amount: Column
 ) -> DataFrame:
-    """Add ``NAME_before``, the sum over a group's earlier rows, and ``NAME_total`` per amount.
+    """Add ``total_before``, the sum of ``amount`` over a group's earlier rows, and ``group_total``.
 
     ``order`` must tell the rows of a group apart.
     """
-    slices = materialize(sliced(rows, group, order))
     # One struct as the join key makes null group values match each other.
     place = F.struct(*group, SLICE).alias("_place")
-    sums = slices.groupBy(*group, SLICE).agg(
-        *[F.sum(amount).alias(f"_{name}") for name, amount in amounts.items()]
-    )
-    offsets = sums.select(
+    slices = materialize(sliced(rows, group, order))
+    slice_totals = slices.groupBy(*group, SLICE).agg(F.sum(amount).alias("_total"))
+    offsets = slice_totals.select(
         place,
-        *[total_before(f"_{name}", group, [SLICE]).alias(f"_{name}_offset") for name in amounts],
-        *[F.sum(f"_{name}").over(Window.partitionBy(*group)).alias(f"{name}_total") for name in amounts],
+        total_before("_total", group, [SLICE]).alias("_offset"),
+        F.sum("_total").over(Window.partitionBy(*group)).alias("group_total"),
+    )
+    return (
+        slices.select("*", place)
+        .join(offsets, "_place")
+        .withColumn("total_before", F.col("_offset") + total_before(amount, ["_place"], order))
+        .drop("_place", "_offset", SLICE)
     )
-    running = {
-        f"{name}_before": F.col(f"_{name}_offset") + total_before(amount, ["_place"], order)
-        for name, amount in amounts.items()
-    }
-    placed = slices.select("*", place).join(offsets, "_place").withColumns(running)
-    return placed.drop("_place", SLICE, *[f"_{name}_offset" for name in amounts])
 
 
-def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def with_position(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     """Add each row's zero-based ``position`` within its group, and the ``group_size``."""
-    counted = with_running_totals(rows, group, order, {"rows": F.lit(1)})
-    return counted.withColumnsRenamed({"rows_before": "position", "rows_total": "group_size"})
+    counted = with_running_total(rows, group, order, F.lit(1))
+    return counted.withColumnsRenamed({"total_before": "position", "group_total": "group_size"})

@@ -76,10 +76,15 @@ def unpivot_months(wide: DataFrame, measures: Sequence[str] = MONTHLY_MEASURES)
     return wide.selectExpr(*others[:position], months, *others[position:])
 
 
+def feature_array(features: Sequence[str]) -> str:
+    """SQL for the features as an array of doubles, with null as 0."""
+    return f"array({', '.join(f'coalesce(double({quoted(name)}), 0D)' for name in features)})"
+
+
 def feature_values(wide: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """One row per input row and feature: ``feature_index``, and ``value`` with null as 0."""
-    values = ", ".join(f"coalesce(double({quoted(name)}), 0D)" for name in features)
-    return wide.selectExpr(*keep, f"posexplode(array({values})) AS (feature_index, value)")
+    """One row per input row and feature: the ``keep`` expressions, ``feature_index``, ``value``."""
+    cells = f"posexplode({feature_array(features)}) AS (feature_index, value)"
+    return wide.selectExpr(*keep, cells)
 
 
 def with_feature_names(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -7,11 +7,26 @@ reduced to one row per account before they meet it.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.columns import ACCOUNT, LABEL, LAST_TRADE, PREDICTION, PROBABILITY
+from ebbwatch.columns import (
+    ACCOUNT,
+    BUSINESS_DATE,
+    LABEL,
+    LAST_TRADE,
+    PREDICTION,
+    PROBABILITY,
+    PROFILE_COLUMNS,
+)
 from ebbwatch.functions.money import MONEY
 from ebbwatch.functions.recode import UNKNOWN, age_band_name
-from ebbwatch.operators.activity import distinct_days, inactivity_counts, inactivity_rate
+from ebbwatch.operators.activity import (
+    active_accounts,
+    distinct_days,
+    identified,
+    inactivity_counts,
+    inactivity_rate,
+)
 from ebbwatch.operators.profiles import with_branch
+from ebbwatch.periods import Period
 from ebbwatch.sources.tables import LOAN_TABLES
 
 CALLS_PER_BRANCH = 20
@@ -22,7 +37,7 @@ def by_segment(labels: DataFrame, customers: DataFrame) -> DataFrame:
 
     An account with several profiles counts once in every distinct segment that it has.
     """
-    segments = {name: F.col(name) for name in ("gender", "branch_code", "channel", "customer_category")}
+    segments = {name: F.col(name) for name in PROFILE_COLUMNS if name != "age"}
     segments |= {"age_group": age_band_name("age"), "all": F.lit("all")}
     pairs = [
         F.struct(F.lit(name).alias("attribute"), F.coalesce(value, F.lit(UNKNOWN)).alias("segment"))
@@ -54,6 +69,32 @@ def by_loan_mix(labels: DataFrame, loans: DataFrame) -> DataFrame:
     )
 
 
+def by_sub_account(trades: DataFrame, window: Period, label_month: Period) -> DataFrame:
+    """Inactivity per sub-account suffix, and how much of it the master account's label hides.
+
+    A silent sub-account is ``hidden`` if another one of the same master account still traded.
+    ``trades`` must cover both periods.
+    """
+    suffix = F.substr("account_code", F.length(ACCOUNT) + 1).alias("suffix")
+    sub_accounts = trades.groupBy(ACCOUNT, suffix).agg(
+        F.bool_or(window.contains(BUSINESS_DATE)).alias("in_window"),
+        F.bool_or(label_month.contains(BUSINESS_DATE)).alias("traded"),
+    )
+    masters = active_accounts(trades.where(label_month.contains(BUSINESS_DATE)))
+    silent = ~F.col("traded")
+    return (
+        identified(sub_accounts)
+        .where("in_window")
+        .join(masters.withColumn("master_traded", F.lit(True)), ACCOUNT, "left")
+        .groupBy("suffix")
+        .agg(
+            F.count("*").alias("sub_accounts"),
+            F.count_if(silent).alias("inactive"),
+            F.count_if(silent & F.col("master_traded")).alias("hidden"),
+        )
+    )
+
+
 def assets_by_branch(labels: DataFrame, customers: DataFrame, navs: DataFrame) -> DataFrame:
     """Per branch, the assets of all accounts and of the inactive ones; unknown assets are 0."""
     zero = F.lit(0).cast(MONEY)

@@ -114,7 +114,8 @@ def heavy_accounts(rows: DataFrame, share: float = 0.002) -> DataFrame:
     """The accounts that hold at least ``share`` of the rows, found in memory of size 1 / share.
 
     A first pass keeps candidates that include all such accounts (Karp, Shenker and
-    Papadimitriou, 2003). A second counts only those, with everybody else as one group.
+    Papadimitriou, 2003). A second counts only those, with everybody else as one group. The
+    broadcast and the window thus hold about 2 / share rows at most.
     """
     accounts = identified(rows).select(ACCOUNT)
     (candidates,) = accounts.freqItems([ACCOUNT], support=share / 2).first()

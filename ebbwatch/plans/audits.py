@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.ml import monitoring
 from ebbwatch.operators import quality
-from ebbwatch.operators.features import FeatureSpec, base_table, feature_tables, labelled_layouts
+from ebbwatch.operators.features import (
+    FeatureSpec,
+    base_table,
+    feature_table,
+    feature_tables,
+    labelled_layouts,
+)
 from ebbwatch.periods import RunDates
 from ebbwatch.plans.defaults import AS_OF
 from ebbwatch.sources.tables import ACCOUNT_DAILY, CUSTOMER_DIM, TRADES
-from ebbwatch.sources.warehouse import ParquetWarehouse
+from ebbwatch.sources.warehouse import AsLoadedWarehouse, ParquetWarehouse
 
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +66,10 @@ def feature_drift(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     specs = [FeatureSpec.holdout_train(as_of), FeatureSpec.holdout_score(as_of)]
     train, score = feature_tables(ParquetWarehouse(spark, data_dir), specs)
     return monitoring.population_stability(train, score)
+
+
+def feature_restatements(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How much late rows have changed each training feature since the first of the month."""
+    warehouse, spec = ParquetWarehouse(spark, data_dir), FeatureSpec.training(as_of)
+    on_run_day = AsLoadedWarehouse(warehouse, RunDates(as_of).forecast_month.start)
+    return monitoring.restatements(feature_table(on_run_day, spec), feature_table(warehouse, spec))

@@ -29,11 +29,14 @@ SOURCE_QUALITY_SQL = " UNION ALL ".join(
 
 EXTRACT_REPORT_SQL = f"""
 WITH extracts AS (
-    SELECT 'training' AS extract_name, DATE '2024-03-01' AS window_start, * FROM ({TRAINING_BASE_SQL})
+    SELECT 'training' AS extract_name, DATE '2024-03-01' AS window_start, *
+    FROM ({TRAINING_BASE_SQL})
     UNION ALL SELECT 'scoring', DATE '2024-04-01', * FROM ({SCORING_BASE_SQL}))
 SELECT extract_name, window_start, DATE '2025-03-31' AS window_end, count(*) AS row_count,
-       count(DISTINCT master_account) AS accounts, count(*) - count(master_account) AS null_key_rows,
-       sum(is_inactive)::BIGINT AS inactive_rows, count(*) FILTER ({IS_ELIGIBLE_SQL}) AS eligible_rows
+       count(DISTINCT master_account) AS accounts,
+       count(*) - count(master_account) AS null_key_rows,
+       sum(is_inactive)::BIGINT AS inactive_rows,
+       count(*) FILTER ({IS_ELIGIBLE_SQL}) AS eligible_rows
 FROM extracts GROUP BY 1, 2
 """
 
@@ -130,3 +133,20 @@ JOIN (
            avg(value) FILTER (role = 'score') AS score_mean
     FROM cells GROUP BY 1) USING (feature)
 """
+
+_AS_LOADED = ", ".join(
+    f"{table} AS (FROM main.{table} WHERE load_date <= DATE '2025-04-01')" for table in FACT_KEYS
+)
+_ACCOUNT_VALUES = f"""
+SELECT DISTINCT * FROM ({_numeric_values(TRAINING_FEATURES_SQL, "master_account")})
+WHERE feature <> 'age'
+"""
+
+FEATURE_RESTATEMENTS_SQL = f"""
+SELECT feature, count(*) AS accounts, count(*) FILTER (change > 0) AS changed_accounts,
+       avg(change) AS mean_change, max(change) AS largest_change
+FROM (SELECT feature, abs(coalesce(later.value, 0) - coalesce(earlier.value, 0)) AS change
+      FROM (WITH {_AS_LOADED} {_ACCOUNT_VALUES}) earlier
+      FULL JOIN ({_ACCOUNT_VALUES}) later USING (master_account, feature))
+GROUP BY 1
+"""

@@ -14,7 +14,9 @@ from ebbwatch.sources.tables import ACCOUNT_DAILY, ORDER_HISTORY, TRADES
 from ebbwatch.sources.warehouse import ParquetWarehouse
 
 
-def approx_active_accounts(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def approx_active_accounts(
+    spark: SparkSession, data_dir: str, period: Period = HISTORY
+) -> DataFrame:
     """Store a sketch per month; from those, estimate monthly and trailing-year active accounts."""
     trades = ParquetWarehouse(spark, data_dir).facts(TRADES, period)
     store = TableStore(spark, new_folder(spark, "sketches"))

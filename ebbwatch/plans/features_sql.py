@@ -103,7 +103,8 @@ FROM (SELECT DISTINCT * FROM customer_dim)
 
 LABEL_HISTORY_SQL = """
 WITH days AS (
-    SELECT DISTINCT left(account_code, 6) AS master_account, trading_date, start::DATE AS label_month,
+    SELECT DISTINCT left(account_code, 6) AS master_account, trading_date,
+           start::DATE AS label_month,
            date_diff('month', trading_date, label_month) AS months_before
     FROM trades, generate_series(DATE '2024-09-01', DATE '2025-04-01', INTERVAL 1 MONTH) s(start)
     WHERE account_code IS NOT NULL AND months_before BETWEEN 0 AND 12)

@@ -33,7 +33,8 @@ def dated_query_extract(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 def daily_snapshot_upsert(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Merge the daily rows loaded before, during and after last month into one row per day."""
-    daily, month = ParquetWarehouse(spark, data_dir).read(ACCOUNT_DAILY), RunDates(as_of).label_month
+    daily = ParquetWarehouse(spark, data_dir).read(ACCOUNT_DAILY)
+    month = RunDates(as_of).label_month
     snapshots = DailySnapshots(spark, new_folder(spark, "daily-snapshots"))
     snapshots.merge_all(
         {

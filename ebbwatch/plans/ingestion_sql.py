@@ -16,8 +16,10 @@ FACT_KEYS = {
 LANDING_INVENTORY_SQL = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS source_table,
-           CASE WHEN coalesce({account}, '') = '' THEN 'no_account' WHEN {day} IS NULL THEN 'no_date'
-                WHEN {day} > load_date THEN 'future_date' ELSE strftime({day}, '%Y%m') END AS folder,
+           CASE WHEN coalesce({account}, '') = '' THEN 'no_account'
+                WHEN {day} IS NULL THEN 'no_date'
+                WHEN {day} > load_date THEN 'future_date'
+                ELSE strftime({day}, '%Y%m') END AS folder,
            count(*) AS row_count, count(DISTINCT {account}) AS accounts
     FROM {table} GROUP BY 2"""
     for table, (account, day) in FACT_KEYS.items()

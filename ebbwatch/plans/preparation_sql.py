@@ -25,7 +25,8 @@ def _cleaned(features: str) -> str:
     SELECT master_account, last_trading_time, open_time, is_inactive, age,
            CASE gender WHEN 'F' THEN 0 WHEN 'M' THEN 1 ELSE -999 END AS gender,
            if(branch_code = 'unknown', '-999', branch_code) AS branch_code,
-           if(channel = 'unknown', '-999', channel) AS channel, customer_category, month, {measures},
+           if(channel = 'unknown', '-999', channel) AS channel, customer_category,
+           month, {measures},
            year(last_trading_date)::INT AS last_trading_year,
            month(last_trading_date)::INT AS last_trading_month,
            day(last_trading_date)::INT AS last_trading_day,
@@ -56,7 +57,8 @@ CLEAN_FEATURES_SQL = _cleaned(TRAINING_FEATURES_SQL)
 CLEAN_SCORING_SQL = _cleaned(SCORING_FEATURES_SQL)
 
 _MOMENTS = ", ".join(
-    f"struct_pack(mean := avg({name}), deviation := stddev_pop({name})) AS {name}" for name in _INPUTS
+    f"struct_pack(mean := avg({name}), deviation := stddev_pop({name})) AS {name}"
+    for name in _INPUTS
 )
 _FITTED = f"""
 WITH training AS MATERIALIZED ({CLEAN_FEATURES_SQL}),
@@ -102,7 +104,8 @@ WHERE name IN {MONTHLY_MEASURES} OR month = 1
 
 CATEGORY_CODES_SQL = f"""
 WITH sides AS (
-    SELECT true AS in_training, branch_code, channel FROM ({HOLDOUT_BASE_SQL}) WHERE {IS_ELIGIBLE_SQL}
+    SELECT true AS in_training, branch_code, channel
+    FROM ({HOLDOUT_BASE_SQL}) WHERE {IS_ELIGIBLE_SQL}
     UNION ALL SELECT false, branch_code, channel FROM ({SCORING_BASE_SQL}) WHERE {IS_ELIGIBLE_SQL}),
 counted AS (
     SELECT column_name, if(text = 'unknown', '-999', text) AS category_value,

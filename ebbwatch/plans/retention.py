@@ -8,7 +8,7 @@ from ebbwatch.columns import LABEL, RECENCY
 from ebbwatch.functions.dates import recency_days
 from ebbwatch.ml.adaboost import scorecard
 from ebbwatch.ml.clustering import trading_patterns
-from ebbwatch.operators import lifecycle, retention
+from ebbwatch.operators import lifecycle, retention, spells
 from ebbwatch.operators.activity import (
     TradingCalendar,
     identified,
@@ -42,6 +42,13 @@ def inactivity_by_loan_mix(spark: SparkSession, data_dir: str, as_of: date = AS_
     return retention.by_loan_mix(last_month_labels(warehouse, as_of), loans)
 
 
+def inactivity_by_sub_account(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Last month's silent sub-accounts by suffix, and how many an active master account hides."""
+    dates = RunDates(as_of)
+    trades = ParquetWarehouse(spark, data_dir).facts(TRADES, dates.training)
+    return retention.by_sub_account(trades, dates.holdout, dates.label_month)
+
+
 def inactive_assets_by_branch(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Per branch, the assets held by the accounts that did not trade last month."""
     warehouse = ParquetWarehouse(spark, data_dir)
@@ -80,7 +87,8 @@ def opening_cohort_retention(
 ) -> DataFrame:
     """For each opening month, the share of its accounts that trade in each later month."""
     warehouse = ParquetWarehouse(spark, data_dir)
-    return lifecycle.cohort_retention(warehouse.read(ACCOUNT_DAILY), warehouse.facts(TRADES), period)
+    daily, trades = warehouse.read(ACCOUNT_DAILY), warehouse.facts(TRADES)
+    return lifecycle.cohort_retention(daily, trades, period)
 
 
 def time_to_first_lapse(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
@@ -88,6 +96,20 @@ def time_to_first_lapse(spark: SparkSession, data_dir: str, period: Period = HIS
     return lifecycle.first_run_survival(ParquetWarehouse(spark, data_dir).facts(TRADES), period)
 
 
+def lapse_event_study(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+    """Whether logins fade and cash leaves in the three months before and after a lapse."""
+    warehouse = ParquetWarehouse(spark, data_dir)
+    return lifecycle.behaviour_around_lapses(
+        warehouse.facts(TRADES), warehouse.facts(ACCOUNT_DAILY), period
+    )
+
+
+def trading_spells(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+    """Each account's spells of trading, and whether more than thirty silent days ended them."""
+    trades = identified(ParquetWarehouse(spark, data_dir).facts(TRADES, period))
+    return spells.with_lapse_flag(spells.merge_spells(spells.single_day_spells(trades)), period.end)
+
+
 def trading_pattern_clusters(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Five groups of accounts, from occasional to steady traders, by their last twelve months."""
     trades = ParquetWarehouse(spark, data_dir).facts(TRADES)

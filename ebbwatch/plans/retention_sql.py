@@ -133,3 +133,51 @@ risks AS (
     FROM numbered WHERE run_months = age AND month_start < DATE '2025-04-01' GROUP BY 1)
 SELECT *, product(1 - lapsed / at_risk) OVER (ORDER BY run_months) AS survival FROM risks
 """
+
+TRADING_SPELLS_SQL = """
+WITH days AS (
+    SELECT left(account_code, 6) AS master_account, trading_date, count(*) AS n FROM trades
+    WHERE account_code IS NOT NULL AND trading_date BETWEEN DATE '2023-09-01' AND DATE '2025-04-30'
+    GROUP BY 1, 2),
+gaps AS (
+    SELECT *, trading_date - lag(trading_date) OVER (PARTITION BY master_account
+                                                     ORDER BY trading_date) AS gap FROM days),
+numbered AS (
+    SELECT *, count(*) FILTER (gap > 30) OVER (PARTITION BY master_account
+                                               ORDER BY trading_date) AS spell FROM gaps)
+SELECT master_account, min(trading_date) AS spell_start, max(trading_date) AS spell_end,
+       sum(n)::BIGINT AS trade_rows, DATE '2025-04-30' - spell_end > 30 AS has_lapsed
+FROM numbered GROUP BY master_account, spell
+"""
+
+INACTIVITY_BY_SUB_ACCOUNT_SQL = f"""
+WITH march AS (SELECT account_code AS code FROM trades WHERE trading_date {_IN_MARCH}),
+judged AS (
+    SELECT DISTINCT account_code, NOT EXISTS (FROM march WHERE code = account_code) AS silent,
+           EXISTS (FROM march WHERE left(code, 6) = left(account_code, 6)) AS master_traded
+    FROM trades WHERE account_code IS NOT NULL
+      AND trading_date BETWEEN DATE '2024-03-01' AND DATE '2025-02-28')
+SELECT substr(account_code, 7) AS suffix, count(*) AS sub_accounts,
+       count(*) FILTER (silent) AS inactive, count(*) FILTER (silent AND master_traded) AS hidden
+FROM judged GROUP BY 1
+"""
+
+LAPSE_EVENT_STUDY_SQL = f"""
+WITH active AS ({_ACTIVE_MONTHS}),
+moments AS (
+    SELECT master_account, step::INT AS months_from_event,
+           (month_start + to_months(step::INT + 1))::DATE AS observed,
+           NOT EXISTS (FROM active later WHERE later.master_account = this.master_account
+                       AND later.month_start = this.month_start + INTERVAL 1 MONTH) AS lapsed
+    FROM active this, range(-3, 4) steps(step)
+    WHERE month_start BETWEEN DATE '2023-11-01' AND DATE '2024-12-01'),
+months AS (
+    SELECT master_account, date_trunc('month', report_date)::DATE AS observed,
+           count(*) FILTER (is_login = 1) AS logins,
+           coalesce(sum(total_cash_in), 0) - coalesce(sum(total_cash_out), 0) AS net
+    FROM account_daily GROUP BY 1, 2)
+SELECT lapsed, months_from_event, count(*) AS events, avg(coalesce(logins, 0)) AS mean_logins,
+       count(*) FILTER (net > 0) / events AS net_deposit_share,
+       count(*) FILTER (net < 0) / events AS net_withdrawal_share
+FROM moments LEFT JOIN months USING (master_account, observed) GROUP BY 1, 2
+"""

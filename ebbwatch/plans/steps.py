@@ -59,7 +59,9 @@ def training_trades(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return training_facts(spark, data_dir, TRADES, as_of).select(*TRADES.schema.names)
 
 
-def margin_loans_since(spark: SparkSession, data_dir: str, since: date = SUMMARY_SINCE) -> DataFrame:
+def margin_loans_since(
+    spark: SparkSession, data_dir: str, since: date = SUMMARY_SINCE
+) -> DataFrame:
     """The margin loan-days that summaries look at."""
     return ParquetWarehouse(spark, data_dir).facts_since(MARGIN_LOANS, since).drop(BUSINESS_DATE)
 
@@ -86,7 +88,8 @@ def summary_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sub_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sub-account code that traded, with its master account."""
-    return ParquetWarehouse(spark, data_dir).facts(TRADES).select("account_code", ACCOUNT).distinct()
+    trades = ParquetWarehouse(spark, data_dir).facts(TRADES)
+    return trades.select("account_code", ACCOUNT).distinct()
 
 
 def trades_by_calendar_month(spark: SparkSession, data_dir: str) -> DataFrame:

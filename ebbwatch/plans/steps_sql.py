@@ -116,7 +116,8 @@ SELECT master_account, coalesce(age, -999) AS age,
 FROM customer_dim
 """
 CODED_CATEGORIES_SQL = _by_attribute(
-    "customer_category", "CASE customer_category WHEN 'KDS' THEN 1 WHEN 'SSG' THEN 0 ELSE 9 END AS code"
+    "customer_category",
+    "CASE customer_category WHEN 'KDS' THEN 1 WHEN 'SSG' THEN 0 ELSE 9 END AS code",
 )
 CODED_GENDERS_SQL = _by_attribute(
     "gender", "CASE gender WHEN 'F' THEN 0 WHEN 'M' THEN 1 ELSE -999 END AS code"

@@ -78,7 +78,7 @@ class LandedWarehouse(Warehouse):
             return self.landed(table).select(*table.schema.names)
         return self.source.read(table)
 
-    def _read_months(self, table: FactTable, first: date, last: date) -> DataFrame:
+    def read_months(self, table: FactTable, first: date, last: date) -> DataFrame:
         folder = F.col(FOLDER)
         in_months = folder.between(*[f"{day.year:04}{day.month:02}" for day in (first, last)])
         dated = self.landed(table).where(in_months | folder.isin(NO_ACCOUNT, FUTURE_DATE))

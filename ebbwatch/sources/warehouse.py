@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.columns import ACCOUNT, BUSINESS_DATE
+from ebbwatch.columns import ACCOUNT, BUSINESS_DATE, LOAD_DATE
 from ebbwatch.periods import Period
 from ebbwatch.runtime import map_concurrently
 from ebbwatch.sources.tables import LOAN_TABLES, SOURCE_TABLES, FactTable, Table
@@ -34,12 +34,12 @@ class Warehouse(ABC):
         """Keyed rows dated within ``period``, or all rows, undated ones included."""
         if period is None:
             return table.keyed(self.read(table))
-        rows = self._read_months(table, period.start, period.end)
+        rows = self.read_months(table, period.start, period.end)
         return table.keyed(rows.where(period.contains(table.date_column)))
 
     def facts_since(self, table: FactTable, since: date) -> DataFrame:
         """Keyed rows dated ``since`` or later."""
-        rows = self._read_months(table, since, date.max)
+        rows = self.read_months(table, since, date.max)
         return table.keyed(rows.where(F.col(table.date_column) >= since))
 
     def loans(self, period: Period | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ class Warehouse(ABC):
         ]
         return reduce(DataFrame.unionByName, products)
 
-    def _read_months(self, table: FactTable, first: date, last: date) -> DataFrame:
+    def read_months(self, table: FactTable, first: date, last: date) -> DataFrame:
         """At least the rows dated in these months. Layouts that can skip the rest override it."""
         return self.read(table)
 
@@ -91,3 +91,22 @@ class CatalogWarehouse(Warehouse):
     def read(self, table: Table) -> DataFrame:
         name = f"{self.namespace}.{table.name}" if self.namespace else table.name
         return table.conform(self.spark.table(name))
+
+
+class AsLoadedWarehouse(Warehouse):
+    """Another warehouse as it stood on a past day, without the facts that arrived later."""
+
+    def __init__(self, source: Warehouse, day: date) -> None:
+        super().__init__(source.spark)
+        self.source = source
+        self._had_arrived = F.col(LOAD_DATE) <= day
+
+    def read(self, table: Table) -> DataFrame:
+        rows = self.source.read(table)
+        return rows.where(self._had_arrived) if isinstance(table, FactTable) else rows
+
+    def read_months(self, table: FactTable, first: date, last: date) -> DataFrame:
+        return self.source.read_months(table, first, last).where(self._had_arrived)
+
+    def verify(self, tables: Iterable[Table] = SOURCE_TABLES) -> None:
+        self.source.verify(tables)

@@ -23,6 +23,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _settings_lock = threading.Lock()
 
@@ -45,7 +46,7 @@ def is_plausible() -> Column:
 
 
 class StoredStream(ABC):
-    """A stream whose result and progress live in one folder, so that it resumes where it stopped."""
+    """A stream that keeps result and progress in one folder, and resumes where it stopped."""
 
     def __init__(self, rows: DataFrame, folder: str) -> None:
         self.rows, self.folder, self.spark = rows, str(folder), rows.sparkSession

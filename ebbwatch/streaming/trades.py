@@ -23,7 +23,9 @@ from ebbwatch.streaming.base import UpsertStream, is_plausible
 class LastTradeStream(UpsertStream):
     """Each account's first and last trade date and its number of trades."""
 
-    schema = "master_account string, first_trade_date date, last_trading_date date, trade_rows bigint"
+    schema = (
+        "master_account string, first_trade_date date, last_trading_date date, trade_rows bigint"
+    )
     keys = (ACCOUNT,)
 
     def __init__(self, trades: DataFrame, folder: str) -> None:

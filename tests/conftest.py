@@ -27,7 +27,7 @@ ODD_ROWS = {
         (None, "2025-03-31"),
     ],
     "account_daily": [
-        ('a,"b\n ', "2024-03-01", "2025-03-31", None, "0.01", None, "-0.12", "0.01", "3.00", "0", 1),
+        ('a,"b\n ', "2024-03-01", "2025-03-31", None, "0.01", None, "-0.12", "0.01", "3", "0", 1),
         ('a,"b\n ', "2025-03-31", None, None, "0.02", None, "-0.13", "0.02", None, None, 2),
         ("😀😀😀😀😀😀", "2025-03-03", "2020-02-29", None, "-5.00", None, None, None, "1.00", "0"),
         ("ＺＺＺＺＺＺ", None, None),

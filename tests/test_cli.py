@@ -1,5 +1,6 @@
 """Each subcommand, run as a user would."""
 
+import re
 import shutil
 from pathlib import Path
 
@@ -8,8 +9,14 @@ import pytest
 from ebbwatch import cli
 from ebbwatch.jobs.daily_snapshots import DailySnapshots
 from ebbwatch.ml.learners import BoostedTrees
+from ebbwatch.ml.model import InactivityModel
+from ebbwatch.ml.scoring import SCORES_SCHEMA
+from ebbwatch.ml.stacking import Stack
 from ebbwatch.plans.ingestion_sql import CURRENT_DAILY_ROWS_SQL
 from ebbwatch.plans.steps_sql import TRAINING_TRADES_SQL
+from ebbwatch.runtime import literal_rows
+from ebbwatch.sources.store import TableStore
+from ebbwatch.validation import InvalidInput
 from tests.support import assert_matches_sql, assert_same_rows
 
 
@@ -47,6 +54,33 @@ def test_forecast_then_score_and_stream_with_its_model(run, read, tmp_path, monk
     assert_same_rows(read("live/scores"), forecast)
 
 
+@pytest.mark.parametrize(
+    ("name", "result"), [("train", "out_of_fold"), ("monthly-run", "monthly_scores")]
+)
+def test_training_commands_save_a_model(spark, run, read, tmp_path, monkeypatch, name, result):
+    monkeypatch.setitem(cli.LEARNERS, "stack", Stack({"trees": BoostedTrees(trees=2)}, folds=2))
+    run(name + " --input {data} --as-of 2025-04-15 --model {out} --output {out}")
+    assert InactivityModel.is_saved(spark, tmp_path) and read(result).count() > 0
+
+
+def test_review_measures_only_months_that_have_ended(spark, run, make_warehouse, tmp_path, capsys):
+    scores = literal_rows(spark, [("a", 1, 0.9), ("b", 1, 0.6), ("c", 0, 0.1)], SCORES_SCHEMA)
+    for month in ("2025-03-01", "2025-04-01"):
+        TableStore(spark, tmp_path / "scores").save(f"forecast_month={month}", scores)
+    trades = [("b", "2025-03-31", "2025-04-01"), ("c", "2025-03-03", "2025-04-09")]
+    line = f"review --input {make_warehouse(trades=trades).folder} --output {tmp_path}"
+
+    def printed_rows(options: str) -> list[str]:
+        run(f"{line} {options}")
+        return re.findall(r"2025.*\d", capsys.readouterr().out.replace(" ", ""))
+
+    assert printed_rows("--as-of 2025-04-15") == ["2025-03-01|3|1|0.5|1.0|1.0"]
+    early = printed_rows("--as-of 2025-04-15 --loaded-through 2025-04-01")
+    assert early == ["2025-03-01|3|2|0.5|0.5|0.5"]
+    with pytest.raises(InvalidInput, match="no forecast"):
+        printed_rows("--as-of 2025-03-31")
+
+
 def test_land_then_query_the_landed_tables(run, read, small_dir, tmp_path):
     statement = "SELECT * FROM trades WHERE trading_date BETWEEN :train_start AND :train_end"
     (tmp_path / "recent.sql").write_text(statement)

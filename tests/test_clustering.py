@@ -31,5 +31,5 @@ def test_clusters_match_a_direct_calculation(spark, awkward_dir):
 
 def test_ties_go_to_the_lower_centre_and_an_empty_centre_stays(spark):
     points = literal_rows(spark, [([1],), ([4],)], "point array<int>")
-    assert rows_of(assign(points, [[2.0], [0.0]]), "cluster_id", "squared_distance") == [(0, 1), (0, 4)]
+    assert rows_of(assign(points, [[2.0], [0.0]]).drop("point")) == [(0, 1), (0, 4)]
     assert fit_centres(points, [[0.0], [5.0], [-50.0]], steps=5) == [[1], [4], [-50]]

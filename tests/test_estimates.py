@@ -41,7 +41,8 @@ def test_active_accounts(spark, large_dir):
 
 def test_trailing_population_goes_by_months_not_rows(spark, make_warehouse):
     trades = [("a", "2023-09-01"), ("", "2024-08-31"), ("c", "2024-09-01"), (None, "2024-09-01")]
-    assert rows_of(estimates.approx_active_accounts(spark, make_warehouse(trades=trades).folder)) == [
+    warehouse = make_warehouse(trades=trades)
+    assert rows_of(estimates.approx_active_accounts(spark, warehouse.folder)) == [
         (day("2023-09-01"), 1, 1, 1),
         (day("2024-08-01"), 1, 1, 2),
         (day("2024-09-01"), 1, 1, 2),
@@ -74,7 +75,8 @@ def test_nav_percentiles(spark, large_dir):
                    EXISTS (FROM trades WHERE left(account_code, 6) = master_account
                            AND last_day(trading_date) = last_day(report_date)) AS traded
             FROM account_daily
-            WHERE master_account IS NOT NULL AND nav IS NOT NULL AND report_date {TRAINING_WINDOW}""",
+            WHERE master_account IS NOT NULL AND nav IS NOT NULL
+              AND report_date {TRAINING_WINDOW}""",
         large_dir,
     ).to_pandas()
     keys = ["month_start", "traded"]
@@ -92,7 +94,8 @@ def test_feature_percentiles(spark, large_dir):
     assert len(estimated) == 132 * 5
     for name, own in estimated.groupby("feature"):
         values = features[name].dropna().astype(float).to_numpy()
-        assert set(zip(own.value_count, own.null_count)) == {(len(values), len(features) - len(values))}
+        assert set(own.value_count) == {len(values)}
+        assert set(own.null_count) == {len(features) - len(values)}
         assert_percentiles(own.set_index("percent").estimate, values)
 
 

@@ -184,8 +184,9 @@ def test_both_cash_ratios(warehouse):
 
 
 def test_pivoting_first_equals_joining_first(spark):
-    left = literal_rows(spark, [("a", 1, 5), ("a", 2, 6)], "master_account string, month int, x int")
-    right = literal_rows(spark, [("a", 2, 7), ("a", 9, 8)], "master_account string, month int, y int")
+    keys = "master_account string, month int"
+    left = literal_rows(spark, [("a", 1, 5), ("a", 2, 6)], f"{keys}, x int")
+    right = literal_rows(spark, [("a", 2, 7), ("a", 9, 8)], f"{keys}, y int")
     fanned_out = left.join(right.withColumnRenamed("month", "other"), "master_account")
     cells = [
         F.max(F.when(F.col(month) == number, F.col(name)))

@@ -49,7 +49,7 @@ def test_holdout_window_ends_before_the_label_month():
 
 def test_period_lists_every_month_it_touches():
     months = Period(day("2023-12-31"), day("2024-02-01")).months()
-    assert [month.end for month in months] == [day("2023-12-31"), day("2024-01-31"), day("2024-02-29")]
+    assert [str(month.end) for month in months] == ["2023-12-31", "2024-01-31", "2024-02-29"]
 
 
 def test_period_cannot_end_before_it_starts():
@@ -70,7 +70,8 @@ def test_tenure_counts_month_boundaries(evaluate):
 
 
 def test_sessions_in_month(evaluate):
-    assert evaluate(dates.sessions_in_month(F.col("x")), "int", [1, 3, 12, None]) == [17, 21, 22, None]
+    sessions = dates.sessions_in_month(F.col("x"))
+    assert evaluate(sessions, "int", [1, 3, 12, None]) == [17, 21, 22, None]
 
 
 def test_year_month_has_six_digits(evaluate):

@@ -175,10 +175,12 @@ class TestDailySnapshots:
         table = DailySnapshots(spark, tmp_path)
         table.merge("first", deliveries["first"])
         before, mark = self.current(table), files.mark_finished
+
+        def stop_before_publishing(session, path):
+            return stop() if "/versions/" in path else mark(session, path)
+
         with monkeypatch.context() as patch, pytest.raises(Stopped):
-            patch.setattr(
-                files, "mark_finished", lambda s, path: (stop if "/versions/" in path else mark)(s, path)
-            )
+            patch.setattr(files, "mark_finished", stop_before_publishing)
             table.merge_all(deliveries)
         assert self.current(table) == before
 
@@ -196,7 +198,10 @@ def test_refresh_rewrites_only_touched_months_and_can_be_repeated(make_warehouse
             ("a", "2025-03-03", "2025-04-02"),
             ("b", "2025-03-04", "2025-04-01"),
         ],
-        order_history=[("a", "2025-03-03", "7", "2025-03-04"), ("a", "2025-03-09", "7", "2025-04-09")],
+        order_history=[
+            ("a", "2025-03-03", "7", "2025-03-04"),
+            ("a", "2025-03-09", "7", "2025-04-09"),
+        ],
     )
     table, run_day = MonthlyActivity(warehouse, tmp_path), day("2025-04-01")
     table.build(loaded_through=run_day)
@@ -220,13 +225,17 @@ class TestSummary:
         return make_warehouse(
             account_daily=[(key, "2025-03-03") for key in ("000123", "000124", "123", "")],
             trades=[("0001231", "2025-01-02")] * 3 + [("0009991", "2025-01-02")],
-            margin_loans=[("000123", "L", "2025-01-01", "R9"), ("000123", "L", "2025-02-01", "R10")],
+            margin_loans=[
+                ("000123", "L", "2025-01-01", "R9"),
+                ("000123", "L", "2025-02-01", "R10"),
+            ],
         )
 
     def test_export_matches_keys_exactly_and_replaces_its_output(self, warehouse, tmp_path):
         def export(*entries):
-            (tmp_path / "list.csv").write_text("\n".join(["master_account", *entries]))
-            return export_account_summary(warehouse, tmp_path / "list.csv", self.since, AS_OF, tmp_path)
+            path = tmp_path / "list.csv"
+            path.write_text("\n".join(["master_account", *entries]))
+            return export_account_summary(warehouse, path, self.since, AS_OF, tmp_path)
 
         summary = export("000123", "000123", "000124", "000999", '""', "nobody")
         columns = ("trading_days_jan", "trading_days_feb", "last_margin_date", "rate_type")
@@ -237,7 +246,8 @@ class TestSummary:
         assert export().isEmpty()
 
     def test_a_list_too_large_to_broadcast_gives_the_same_answer(self, spark, warehouse):
-        listed = literal_rows(spark, zip(["000123", "000123", "123", None]), "master_account string")
+        keys = ["000123", "000123", "123", None]
+        listed = literal_rows(spark, zip(keys), "master_account string")
         small = account_summary(warehouse, self.since, AS_OF, listed)
         assert small.count() == 2
         assert_same_rows(account_summary(warehouse, self.since, AS_OF, listed, 0), small)

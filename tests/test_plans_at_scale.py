@@ -1,6 +1,7 @@
 """The properties of the physical plans that the library's behaviour on large tables rests on."""
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ def warehouse(spark, small_dir):
 def shuffles_raw_rows(plan: str) -> bool:
     """Whether any scan reaches a shuffle or a join before it is aggregated."""
     steps = re.findall(r"Exchange|Join|Aggregate|FileScan", plan)
-    return any(above in ("Exchange", "Join") and step == "FileScan" for above, step in zip(steps, steps[1:]))
+    return bool({("Exchange", "FileScan"), ("Join", "FileScan")} & set(pairwise(steps)))
 
 
 def test_feature_table_reads_narrowly_and_aggregates_before_it_shuffles(warehouse, settings):
@@ -72,7 +73,8 @@ def test_one_shuffle_is_enough(spark, small_dir, query):
 )
 def test_reports_never_shuffle_raw_rows(spark, small_dir, query):
     plan = physical_plan(query(spark, small_dir))
-    assert not shuffles_raw_rows(plan) and not re.search("Cartesian|Broadcast|SinglePartition", plan)
+    assert not shuffles_raw_rows(plan)
+    assert not re.search("Cartesian|Broadcast|SinglePartition", plan)
 
 
 def test_a_large_account_list_meets_only_finished_summaries(warehouse):

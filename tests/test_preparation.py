@@ -14,7 +14,7 @@ from ebbwatch.ml.folds import stratified_folds, with_folds
 from ebbwatch.ml.preparation import Preparation
 from ebbwatch.ml.scaling import Scaling
 from ebbwatch.operators.cleaning import clean
-from ebbwatch.operators.ranking import with_running_totals
+from ebbwatch.operators.ranking import with_running_total
 from ebbwatch.plans import preparation as plans
 from ebbwatch.plans.features_sql import HOLDOUT_BASE_SQL
 from ebbwatch.plans.preparation_sql import IS_ELIGIBLE_SQL
@@ -130,14 +130,14 @@ def test_running_totals_cross_slices_and_null_groups(spark, like_a_cluster):
     random = Random(3)
     rows = [(random.choice(["a", "a", "b", None]), n, random.randrange(9)) for n in range(2000)]
     table = literal_rows(spark, rows, "g string, n int, amount int")
-    result = with_running_totals(table, ["g"], [F.desc("n")], {"sum": F.col("amount")})
+    result = with_running_total(table, ["g"], [F.desc("n")], F.col("amount"))
 
     running, before = Counter(), {}
     for group, n, amount in reversed(rows):
         before[n] = running[group]
         running[group] += amount
     expected = [(n, before[n], running[group]) for group, n, _ in rows]
-    assert rows_of(result, "n", "sum_before", "sum_total") == expected
+    assert rows_of(result, "n", "total_before", "group_total") == expected
 
 
 def test_folds_are_even_and_ignore_layout_and_repeats(spark, like_a_cluster):

@@ -60,6 +60,7 @@ QUERIES = [
     (audits.trade_turnover_reconciliation, audits_sql.TURNOVER_MISMATCHES_SQL),
     (audits.label_leakage_audit, audits_sql.LEAKAGE_AUDIT_SQL),
     (audits.feature_drift, audits_sql.FEATURE_DRIFT_SQL),
+    (audits.feature_restatements, audits_sql.FEATURE_RESTATEMENTS_SQL),
     (retention.inactivity_by_segment, retention_sql.INACTIVITY_BY_SEGMENT_SQL),
     (retention.inactivity_by_loan_mix, retention_sql.INACTIVITY_BY_LOAN_MIX_SQL),
     (retention.inactive_assets_by_branch, retention_sql.ASSETS_BY_BRANCH_SQL),
@@ -68,6 +69,9 @@ QUERIES = [
     (retention.monthly_activity_transitions, retention_sql.ACTIVITY_TRANSITIONS_SQL),
     (retention.opening_cohort_retention, retention_sql.COHORT_RETENTION_SQL),
     (retention.time_to_first_lapse, retention_sql.FIRST_RUN_SURVIVAL_SQL),
+    (retention.inactivity_by_sub_account, retention_sql.INACTIVITY_BY_SUB_ACCOUNT_SQL),
+    (retention.lapse_event_study, retention_sql.LAPSE_EVENT_STUDY_SQL),
+    (retention.trading_spells, retention_sql.TRADING_SPELLS_SQL),
     (steps.daily_rows, steps_sql.DAILY_ROWS_SQL),
     (steps.exported_book_summary, summaries_sql.BOOK_SUMMARY_SQL),
     (steps.stored_training_accounts, features_sql.TRAINING_BASE_SQL),

@@ -25,6 +25,7 @@ from ebbwatch.streaming.unfilled import UnfilledOrderStream
 from tests.support import AS_OF, arrow_rows, assert_same_rows, day, rows_of
 
 YEAR = Period(day("2025-01-01"), day("2025-12-31"))
+LABELS = "master_account string, is_inactive int, last_trading_date date"
 
 
 @pytest.fixture
@@ -103,7 +104,8 @@ def test_means_are_rounded_once_across_batches(arriving, deliver, tmp_path):
         rows = [{"master_account": "a", "report_date": "2025-01-02", "nav": nav} for nav in navs]
         deliver(ACCOUNT_DAILY, *rows)
     stream.run()
-    assert rows_of(stream.read(), "avg_nav", "cash_in", "login_count") == [(Decimal("0.01"), None, 0)]
+    stored = rows_of(stream.read(), "avg_nav", "cash_in", "login_count")
+    assert stored == [(Decimal("0.01"), None, 0)]
 
 
 def test_a_late_trade_joins_two_spells(arriving, deliver, run_with_a_stop, tmp_path):
@@ -126,8 +128,7 @@ def test_return_date_is_the_earliest_not_the_first_to_arrive(
     spark, arriving, deliver, run_with_a_stop, tmp_path
 ):
     def start(*labels):
-        schema = "master_account string, is_inactive int, last_trading_date date"
-        rows = literal_rows(spark, [(*label, day("2025-02-28")) for label in labels], schema)
+        rows = literal_rows(spark, [(*label, day("2025-02-28")) for label in labels], LABELS)
         return ReactivationStream(arriving(TRADES), rows, Period.of_months(AS_OF), tmp_path / "job")
 
     stream = start(("a", 1), ("b", 0), ("c", 1))
@@ -139,7 +140,7 @@ def test_return_date_is_the_earliest_not_the_first_to_arrive(
 
 
 def test_an_empty_watch_list_does_not_break_later_batches(spark, arriving, deliver, tmp_path):
-    nobody = literal_rows(spark, [], "master_account string, is_inactive int, last_trading_date date")
+    nobody = literal_rows(spark, [], LABELS)
     stream = ReactivationStream(arriving(TRADES), nobody, YEAR, tmp_path / "job")
     for account in "ab":
         deliver(TRADES, (account, "2025-04-20"))
@@ -147,7 +148,7 @@ def test_an_empty_watch_list_does_not_break_later_batches(spark, arriving, deliv
     assert stream.read().isEmpty()
 
 
-def test_a_trade_withdraws_its_day_whenever_it_arrives(arriving, deliver, run_with_a_stop, tmp_path):
+def test_a_trade_withdraws_its_day_early_or_late(arriving, deliver, run_with_a_stop, tmp_path):
     stream = UnfilledOrderStream(arriving(ORDER_HISTORY), arriving(TRADES), tmp_path / "job")
     deliver(ORDER_HISTORY, ("0000011", "2025-03-03", "7"), ("0000011", "2025-03-04", None))
     deliver(TRADES, ("0000016", "2025-03-05"))

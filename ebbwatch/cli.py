@@ -1,6 +1,7 @@
 """The command line: one subcommand per job. Any failure ends the process with an error."""
 
 import argparse
+import inspect
 import json
 import logging
 import os
@@ -14,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.jobs.daily_snapshots import DailySnapshots
 from ebbwatch.jobs.database_extract import extract_tables, table_sizes
 from ebbwatch.jobs.features import backfill_snapshots, store_features
+from ebbwatch.jobs.forecast import prepare_calls, review_forecasts, run_forecast
 from ebbwatch.jobs.monthly_activity import MonthlyActivity
-from ebbwatch.jobs.monthly_run import review_forecasts, run_forecast, run_monthly
+from ebbwatch.jobs.monthly_run import run_monthly
 from ebbwatch.jobs.summary_export import export_account_summary
 from ebbwatch.jobs.training import score_with_model, train_stack
 from ebbwatch.ml.scoring import THRESHOLD
 from ebbwatch.ml.stacking import BASE_LEARNERS, STANDARD_STACK
 from ebbwatch.operators.features import FeatureSpec
 from ebbwatch.periods import Period, RunDates
+from ebbwatch.plans.reports import REPORTS
 from ebbwatch.plans.retention import last_month_labels
 from ebbwatch.runtime import build_session
 from ebbwatch.sources import files
@@ -30,12 +33,7 @@ from ebbwatch.sources.landing import LandedWarehouse
 from ebbwatch.sources.statements import run_statement_file
 from ebbwatch.sources.store import TableStore
 from ebbwatch.sources.tables import ACCOUNT_DAILY, FEATURES, ORDER_HISTORY, TRADES, Table
-from ebbwatch.sources.warehouse import (
-    AsLoadedWarehouse,
-    CatalogWarehouse,
-    ParquetWarehouse,
-    Warehouse,
-)
+from ebbwatch.sources.warehouse import AsLoadedWarehouse, Warehouse, open_warehouse
 from ebbwatch.streaming.base import read_deliveries
 from ebbwatch.streaming.monthly import MonthlyBalanceStream, MonthlyOrderStream
 from ebbwatch.streaming.scoring import ScoringStream
@@ -70,6 +68,8 @@ _OPTIONS = {
     "--loaded-after": {"help": "last load date of the previous run; omit to rebuild", **_DATE},
     "--loaded-through": {"help": "ignore facts that arrived after this day", **_DATE},
     "--history-start": {"help": "roughly the first date of the daily account rows", **_DATE},
+    "--name": {"required": True, "choices": REPORTS, "metavar": "NAME", "help": "%(choices)s"},
+    "--months": {"type": int, "default": 18, "help": "whole months that reports on history cover"},
     "--tables": {"nargs": "+", "choices": FEATURE_TABLES, "default": ["train", "score"]},
     "--learner": {"choices": LEARNERS, "default": "stack"},
     "--threshold": {"type": float, "default": THRESHOLD, "help": "least probability to flag"},
@@ -100,10 +100,16 @@ def forecast(spark: SparkSession, args: Namespace) -> None:
     run_forecast(warehouse, args.as_of, args.output, learner, args.threshold, not args.fresh)
 
 
+@command(*_SOURCE, "--as-of", "--output")
+def calls(spark: SparkSession, args: Namespace) -> None:
+    """From this month's forecast, store each branch's call list with the reasons to call."""
+    prepare_calls(_warehouse(spark, args), args.as_of, args.output)
+
+
 @command(*_SOURCE, "--as-of", "--output")
 def review(spark: SparkSession, args: Namespace) -> None:
     """Show how the stored forecasts of past months turned out."""
-    review_forecasts(_warehouse(spark, args), args.output, args.as_of).sort("forecast_month").show()
+    review_forecasts(_warehouse(spark, args), args.as_of, args.output).sort("forecast_month").show()
 
 
 @command(*_SOURCE, "--as-of", "--model", "--output", "--learner", "--threshold")
@@ -147,11 +153,21 @@ def export_summary(spark: SparkSession, args: Namespace) -> None:
     export_account_summary(_warehouse(spark, args), args.list, args.since, args.as_of, args.output)
 
 
+@command(*_SOURCE, "--name", "--as-of", "--months", "--output")
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Store a ready-made report under its name."""
+    query, history = REPORTS[args.name], Period.months_before(args.as_of, args.months)
+    dates = {"as_of": args.as_of, "period": history, "since": history.start}
+    wanted = dates.keys() & inspect.signature(query).parameters
+    rows = query(spark, _warehouse(spark, args), **{name: dates[name] for name in wanted})
+    TableStore(spark, args.output).save(args.name, rows)
+
+
 @command(*_SOURCE, "--statement", "--as-of", "--output")
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a query with the run's dates as parameters, and store it under its file's name."""
+    """Run a query with the run's dates as parameters, and store it as query_<file name>."""
     rows = run_statement_file(_warehouse(spark, args), args.statement, args.as_of)
-    TableStore(spark, args.output).save(args.statement.stem, rows)
+    TableStore(spark, args.output).save(f"query_{args.statement.stem}", rows)
 
 
 @command("--databases", "--as-of", "--output", "--history-start", "--resume")
@@ -167,12 +183,12 @@ def extract(spark: SparkSession, args: Namespace) -> None:
 @command("--input", "--output", "--resume")
 def land(spark: SparkSession, args: Namespace) -> None:
     """Put the fact tables in monthly folders, setting unusable rows aside."""
-    LandedWarehouse(_source(spark, args.input), args.output).land(resume=args.resume)
+    LandedWarehouse(open_warehouse(spark, args.input), args.output).land(resume=args.resume)
 
 
 @command("--inbox", "--output")
 def merge_daily(spark: SparkSession, args: Namespace) -> None:
-    """Merge each new subfolder of daily account rows into the table of current rows."""
+    """Merge each new, complete subfolder of daily rows into the table of current rows."""
     reader = spark.read.schema(ACCOUNT_DAILY.schema)
     names = files.subfolders(spark, args.inbox)
     deliveries = {name: reader.parquet(f"{args.inbox}/{name}") for name in names}
@@ -253,14 +269,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(build_session(), args)
 
 
-def _source(spark: SparkSession, location: str) -> Warehouse:
-    if location.startswith("catalog:"):
-        return CatalogWarehouse(spark, location.removeprefix("catalog:"))
-    return ParquetWarehouse(spark, location)
-
-
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    warehouse = _source(spark, args.input)
+    warehouse = open_warehouse(spark, args.input)
     if args.landed:
         warehouse = LandedWarehouse(warehouse, args.landed)
     return AsLoadedWarehouse(warehouse, args.loaded_through) if args.loaded_through else warehouse

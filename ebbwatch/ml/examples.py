@@ -57,6 +57,15 @@ class Examples:
         spread = rows.repartition(pass_partitions(rows, count), F.xxhash64(ACCOUNT, VECTOR))
         return cls(materialize(spread.sortWithinPartitions(ACCOUNT, VECTOR)), count, folds)
 
+    @property
+    def fits_at_once(self) -> int:
+        """How many fits the cores can serve side by side.
+
+        Each fit caches a binned copy of the rows, so fits that fill the cluster take turns.
+        """
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return math.ceil(cores / pass_partitions(self.rows, self.count))
+
     def without(self, fold: int | None) -> DataFrame:
         """The rows outside a fold; all rows for ``None``."""
         return self.rows if fold is None else self.rows.where(F.col(FOLD) != fold)

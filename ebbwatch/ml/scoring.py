@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from ebbwatch.columns import ACCOUNT, PREDICTION, PROBABILITY
 from ebbwatch.validation import InvalidInput, require_columns
 
+# The least probability at which an account is predicted to go inactive.
 THRESHOLD = 0.45
+
 SCORES_SCHEMA = "master_account string, prediction int, probability double"
 
 

@@ -28,6 +28,7 @@ from ebbwatch.validation import require_columns
 MODELLED_CATEGORY = 1
 MODELLED_AGES = (16, 99)
 
+# The model's codes for gender; any other text counts as missing.
 GENDER_CODES = {"F": 0, "M": 1}
 
 

@@ -1,6 +1,7 @@
-"""Ready-made queries. Each takes a session and a folder of Parquet tables and returns a DataFrame.
+"""Ready-made queries. Each takes a session and a source of tables, and returns a DataFrame.
 
-Queries that store something do so in a new folder under ``spark.checkpoint.dir``; call the
-functions in :mod:`ebbwatch.jobs` to choose the location. The ``*_sql`` modules state the same
-results independently in DuckDB's SQL, and the tests compare the two.
+The source is anything that :func:`ebbwatch.sources.warehouse.open_warehouse` accepts. Queries that
+store something do so in a new folder under ``spark.checkpoint.dir``; call the functions in
+:mod:`ebbwatch.jobs` to choose the location. The ``*_sql`` modules state the same results
+independently in DuckDB's SQL, and the tests compare the two.
 """

@@ -16,17 +16,17 @@ from ebbwatch.operators.features import (
 from ebbwatch.periods import RunDates
 from ebbwatch.plans.defaults import AS_OF
 from ebbwatch.sources.tables import ACCOUNT_DAILY, CUSTOMER_DIM, TRADES
-from ebbwatch.sources.warehouse import AsLoadedWarehouse, ParquetWarehouse
+from ebbwatch.sources.warehouse import AsLoadedWarehouse, Source, open_warehouse
 
 
-def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """Missing and unknown accounts, bad dates, late arrivals and repeats per fact table."""
-    return quality.source_quality(ParquetWarehouse(spark, data_dir))
+    return quality.source_quality(open_warehouse(spark, source))
 
 
-def validate_extracts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def validate_extracts(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Describe the training and the scoring extract; fail if one is empty or a column missing."""
-    warehouse = ParquetWarehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, source)
     warehouse.verify([TRADES, ACCOUNT_DAILY, CUSTOMER_DIM])
     specs = [FeatureSpec.training(as_of), FeatureSpec.scoring(as_of)]
     tables = feature_tables(warehouse, specs, monthly_columns=False)
@@ -34,42 +34,42 @@ def validate_extracts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     return training.union(scoring)
 
 
-def eligibility_rejects(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def eligibility_rejects(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The trading accounts that are kept from being scored, and why."""
-    rows = base_table(ParquetWarehouse(spark, data_dir), FeatureSpec.scoring(as_of))
+    rows = base_table(open_warehouse(spark, source), FeatureSpec.scoring(as_of))
     return quality.rejected_accounts(rows)
 
 
-def late_trade_label_changes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def late_trade_label_changes(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Account-months that looked inactive on the day of the run only because trades came late."""
-    trades = ParquetWarehouse(spark, data_dir).facts(TRADES, RunDates(as_of).training)
+    trades = open_warehouse(spark, source).facts(TRADES, RunDates(as_of).training)
     return quality.late_trade_months(trades)
 
 
 def trade_turnover_reconciliation(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+    spark: SparkSession, source: Source, as_of: date = AS_OF
 ) -> DataFrame:
     """Account-days on which the trades, behind the label, and the turnover feature disagree."""
-    warehouse, window = ParquetWarehouse(spark, data_dir), RunDates(as_of).training
+    warehouse, window = open_warehouse(spark, source), RunDates(as_of).training
     return quality.turnover_mismatches(
         warehouse.facts(TRADES, window), warehouse.facts(ACCOUNT_DAILY, window)
     )
 
 
-def label_leakage_audit(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def label_leakage_audit(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """How well each feature alone tells the label, with the label month in the window or not."""
-    return monitoring.leakage_audit(labelled_layouts(ParquetWarehouse(spark, data_dir), as_of))
+    return monitoring.leakage_audit(labelled_layouts(open_warehouse(spark, source), as_of))
 
 
-def feature_drift(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def feature_drift(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """How far each feature's distribution has moved from the training to the scoring rows."""
     specs = [FeatureSpec.holdout_train(as_of), FeatureSpec.holdout_score(as_of)]
-    train, score = feature_tables(ParquetWarehouse(spark, data_dir), specs)
+    train, score = feature_tables(open_warehouse(spark, source), specs)
     return monitoring.population_stability(train, score)
 
 
-def feature_restatements(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def feature_restatements(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """How much late rows have changed each training feature since the first of the month."""
-    warehouse, spec = ParquetWarehouse(spark, data_dir), FeatureSpec.training(as_of)
+    warehouse, spec = open_warehouse(spark, source), FeatureSpec.training(as_of)
     on_run_day = AsLoadedWarehouse(warehouse, RunDates(as_of).forecast_month.start)
     return monitoring.restatements(feature_table(on_run_day, spec), feature_table(warehouse, spec))

@@ -11,39 +11,39 @@ from ebbwatch.plans.defaults import AS_OF, HISTORY
 from ebbwatch.runtime import new_folder
 from ebbwatch.sources.store import TableStore
 from ebbwatch.sources.tables import ACCOUNT_DAILY, ORDER_HISTORY, TRADES
-from ebbwatch.sources.warehouse import ParquetWarehouse
+from ebbwatch.sources.warehouse import Source, open_warehouse
 
 
 def approx_active_accounts(
-    spark: SparkSession, data_dir: str, period: Period = HISTORY
+    spark: SparkSession, source: Source, period: Period = HISTORY
 ) -> DataFrame:
     """Store a sketch per month; from those, estimate monthly and trailing-year active accounts."""
-    trades = ParquetWarehouse(spark, data_dir).facts(TRADES, period)
+    trades = open_warehouse(spark, source).facts(TRADES, period)
     store = TableStore(spark, new_folder(spark, "sketches"))
     stored = store.save("monthly_accounts", sketches.monthly_account_sketches(trades))
     return sketches.trailing_population(stored)
 
 
-def approx_monthly_orders(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def approx_monthly_orders(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Estimated distinct orders per account and month of the training window."""
-    orders = ParquetWarehouse(spark, data_dir).facts(ORDER_HISTORY, RunDates(as_of).training)
+    orders = open_warehouse(spark, source).facts(ORDER_HISTORY, RunDates(as_of).training)
     return sketches.estimated_order_counts(orders)
 
 
-def approx_nav_quantiles(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def approx_nav_quantiles(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Percentiles of daily net asset values per month, for trading and non-trading accounts."""
-    warehouse = ParquetWarehouse(spark, data_dir)
+    warehouse, window = open_warehouse(spark, source), RunDates(as_of).training
     return sketches.nav_percentiles(
-        warehouse.facts(ACCOUNT_DAILY), warehouse.facts(TRADES), RunDates(as_of).training
+        warehouse.facts(ACCOUNT_DAILY, window), warehouse.facts(TRADES, window), window
     )
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def approx_feature_quantiles(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Nulls and percentiles of the 132 monthly training columns, to spot outliers."""
-    training = feature_table(ParquetWarehouse(spark, data_dir), FeatureSpec.training(as_of))
+    training = feature_table(open_warehouse(spark, source), FeatureSpec.training(as_of))
     return sketches.feature_percentiles(training)
 
 
-def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """The accounts that hold at least 0.2% of all order events."""
-    return sketches.heavy_accounts(ParquetWarehouse(spark, data_dir).facts(ORDER_HISTORY))
+    return sketches.heavy_accounts(open_warehouse(spark, source).facts(ORDER_HISTORY))

@@ -13,63 +13,64 @@ from ebbwatch.plans.defaults import AS_OF
 from ebbwatch.runtime import new_folder
 from ebbwatch.sources.store import TableStore
 from ebbwatch.sources.tables import ACCOUNT_DAILY, CUSTOMER_DIM, TRADES
-from ebbwatch.sources.warehouse import ParquetWarehouse
+from ebbwatch.sources.warehouse import Source, open_warehouse
 
 
-def inactivity_label(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def inactivity_label(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Who traded in the training window, how long ago, and who sat out its last month."""
     dates = RunDates(as_of)
-    trades = ParquetWarehouse(spark, data_dir).facts(TRADES, dates.training)
+    trades = open_warehouse(spark, source).facts(TRADES, dates.training)
     return activity.inactivity_labels(trades, dates.training, dates.label_month)
 
 
 def inactivity_label_history(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, months: int = 8
+    spark: SparkSession, source: Source, as_of: date = AS_OF, months: int = 8
 ) -> DataFrame:
     """Labels for successive months up to that of ``as_of``, with recency and frequency."""
     label_months = Period.of_months(shift_month(as_of, 1 - months), months)
-    return activity.label_history(ParquetWarehouse(spark, data_dir).facts(TRADES), label_months)
+    period = RunDates(label_months.start).scoring.spanning(label_months)
+    return activity.label_history(open_warehouse(spark, source).facts(TRADES, period), label_months)
 
 
-def account_tenure(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def account_tenure(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Each account's earliest opening date, and its tenure at the end of last month."""
-    daily = ParquetWarehouse(spark, data_dir).read(ACCOUNT_DAILY)
+    daily = open_warehouse(spark, source).read(ACCOUNT_DAILY)
     return profiles.tenure(daily, RunDates(as_of).training.end)
 
 
-def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct customer rows with defaults filled in, and how many each account has."""
-    return profiles.counted_profiles(ParquetWarehouse(spark, data_dir).read(CUSTOMER_DIM))
+    return profiles.counted_profiles(open_warehouse(spark, source).read(CUSTOMER_DIM))
 
 
-def training_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def training_features(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Store the labelled table over thirteen months, the label month included."""
-    return unpivot_months(_stored(spark, data_dir, FeatureSpec.training(as_of)))
+    return unpivot_months(_stored(spark, source, FeatureSpec.training(as_of)))
 
 
-def scoring_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def scoring_features(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Store the table to be scored, over the last twelve whole months."""
-    return unpivot_months(_stored(spark, data_dir, FeatureSpec.scoring(as_of)))
+    return unpivot_months(_stored(spark, source, FeatureSpec.scoring(as_of)))
 
 
-def holdout_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def holdout_features(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Tables to train on and to score, told apart by ``role``, that never see their outcome."""
     specs = [FeatureSpec.holdout_train(as_of), FeatureSpec.holdout_score(as_of)]
-    train, score = feature_tables(ParquetWarehouse(spark, data_dir), specs)
+    train, score = feature_tables(open_warehouse(spark, source), specs)
     both = train.selectExpr("'train' AS role", "*").union(score.selectExpr("'score' AS role", "*"))
     return unpivot_months(both)
 
 
 def feature_snapshot_backfill(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, months: int = 3
+    spark: SparkSession, source: Source, as_of: date = AS_OF, months: int = 3
 ) -> DataFrame:
     """Store the training tables of the latest monthly runs, and return them by ``as_of_month``."""
-    warehouse, folder = ParquetWarehouse(spark, data_dir), new_folder(spark, "snapshots")
+    warehouse, folder = open_warehouse(spark, source), new_folder(spark, "snapshots")
     return unpivot_months(
         backfill_snapshots(warehouse, shift_month(as_of, 1 - months), as_of, folder)
     )
 
 
-def _stored(spark: SparkSession, data_dir: str, spec: FeatureSpec) -> DataFrame:
+def _stored(spark: SparkSession, source: Source, spec: FeatureSpec) -> DataFrame:
     store = TableStore(spark, new_folder(spark, "features"))
-    return store_features(ParquetWarehouse(spark, data_dir), [spec], store)[0]
+    return store_features(open_warehouse(spark, source), [spec], store)[0]

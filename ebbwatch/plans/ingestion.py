@@ -15,25 +15,25 @@ from ebbwatch.runtime import new_folder
 from ebbwatch.sources.landing import LandedWarehouse
 from ebbwatch.sources.statements import run_statement_file
 from ebbwatch.sources.tables import ACCOUNT_DAILY
-from ebbwatch.sources.warehouse import ParquetWarehouse
+from ebbwatch.sources.warehouse import Source, open_warehouse
 
 
-def land_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_fact_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Land the seven fact tables in monthly folders, and report what each folder holds."""
-    landed = LandedWarehouse(ParquetWarehouse(spark, data_dir), new_folder(spark, "landed"))
+    landed = LandedWarehouse(open_warehouse(spark, source), new_folder(spark, "landed"))
     landed.land()
     return landed.inventory()
 
 
-def dated_query_extract(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def dated_query_extract(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The book's accounts, logins and turnover per day, from a SQL file with date parameters."""
     with resources.as_file(resources.files(__package__) / "daily_book_activity.sql") as path:
-        return run_statement_file(ParquetWarehouse(spark, data_dir), path, as_of, [ACCOUNT_DAILY])
+        return run_statement_file(open_warehouse(spark, source), path, as_of, [ACCOUNT_DAILY])
 
 
-def daily_snapshot_upsert(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def daily_snapshot_upsert(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Merge the daily rows loaded before, during and after last month into one row per day."""
-    daily = ParquetWarehouse(spark, data_dir).read(ACCOUNT_DAILY)
+    daily = open_warehouse(spark, source).read(ACCOUNT_DAILY)
     month = RunDates(as_of).label_month
     snapshots = DailySnapshots(spark, new_folder(spark, "daily-snapshots"))
     snapshots.merge_all(
@@ -46,10 +46,10 @@ def daily_snapshot_upsert(spark: SparkSession, data_dir: str, as_of: date = AS_O
     return snapshots.read()
 
 
-def monthly_activity_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def monthly_activity_refresh(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Store monthly counts as known on the first of the month, then take in the later rows."""
     run_day = RunDates(as_of).forecast_month.start
-    table = MonthlyActivity(ParquetWarehouse(spark, data_dir), new_folder(spark, "activity"))
+    table = MonthlyActivity(open_warehouse(spark, source), new_folder(spark, "activity"))
     table.build(loaded_through=run_day)
     table.refresh(loaded_after=run_day)
     refreshed = (F.col("last_load_date") > run_day).alias("refreshed")

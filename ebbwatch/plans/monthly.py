@@ -11,60 +11,60 @@ from ebbwatch.operators import monthly
 from ebbwatch.periods import RunDates
 from ebbwatch.plans.defaults import AS_OF
 from ebbwatch.sources.tables import ACCOUNT_DAILY, ORDER_HISTORY, REALIZED_PNL, TRADES, FactTable
-from ebbwatch.sources.warehouse import ParquetWarehouse
+from ebbwatch.sources.warehouse import Source, open_warehouse
 
 
-def training_facts(spark: SparkSession, data_dir: str, table: FactTable, as_of: date) -> DataFrame:
+def training_facts(spark: SparkSession, source: Source, table: FactTable, as_of: date) -> DataFrame:
     """A fact table's keyed rows within the training window."""
-    return ParquetWarehouse(spark, data_dir).facts(table, RunDates(as_of).training)
+    return open_warehouse(spark, source).facts(table, RunDates(as_of).training)
 
 
-def monthly_trading_ratio(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def monthly_trading_ratio(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The share of each month's sessions on which each account traded."""
-    trades = training_facts(spark, data_dir, TRADES, as_of)
+    trades = training_facts(spark, source, TRADES, as_of)
     return monthly.trading_ratio(trades, RunDates(as_of).training)
 
 
-def monthly_balances(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def monthly_balances(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Turnover, mean assets, mean debt, logins and cash movements."""
-    daily = training_facts(spark, data_dir, ACCOUNT_DAILY, as_of)
+    daily = training_facts(spark, source, ACCOUNT_DAILY, as_of)
     balances = monthly.balances(daily, calendar_month())
     return balances.select(ACCOUNT, MONTH, *monthly.BALANCE_MEASURES)
 
 
-def monthly_cash_ratios(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def monthly_cash_ratios(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Net deposits, and their ratio to the exact and to the reported mean assets."""
-    daily = training_facts(spark, data_dir, ACCOUNT_DAILY, as_of)
+    daily = training_facts(spark, source, ACCOUNT_DAILY, as_of)
     balances = monthly.balances(daily, calendar_month())
     return balances.select(ACCOUNT, MONTH, "net_cash", "cash_slow", "cash_flow")
 
 
-def monthly_realized_pnl(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def monthly_realized_pnl(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The mean gain or loss per sale."""
-    sales = training_facts(spark, data_dir, REALIZED_PNL, as_of)
+    sales = training_facts(spark, source, REALIZED_PNL, as_of)
     return monthly.realized_pnl(sales, calendar_month())
 
 
-def monthly_order_frequency(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def monthly_order_frequency(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Distinct orders per month and per session."""
-    return monthly.order_frequency(training_facts(spark, data_dir, ORDER_HISTORY, as_of))
+    return monthly.order_frequency(training_facts(spark, source, ORDER_HISTORY, as_of))
 
 
-def monthly_loans(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def monthly_loans(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Distinct loans and loan-days across the three lending products."""
-    loans = ParquetWarehouse(spark, data_dir).loans(RunDates(as_of).training)
+    loans = open_warehouse(spark, source).loans(RunDates(as_of).training)
     return monthly.loan_counts(loans, calendar_month())
 
 
-def union_loans(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def union_loans(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The loan-days of the three lending products in one table, repeats kept."""
-    loans = ParquetWarehouse(spark, data_dir).loans(RunDates(as_of).training)
+    loans = open_warehouse(spark, source).loans(RunDates(as_of).training)
     return loans.select(ACCOUNT, "loan_code", F.col(BUSINESS_DATE).alias("report_date"))
 
 
-def account_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_month_panel(spark: SparkSession, source: Source) -> DataFrame:
     """All fact tables side by side per account and month, over the whole history."""
-    warehouse = ParquetWarehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, source)
     return monthly.account_month_panel(
         trades=warehouse.facts(TRADES),
         daily=warehouse.facts(ACCOUNT_DAILY),

@@ -15,46 +15,46 @@ from ebbwatch.operators.reshape import unpivot_months
 from ebbwatch.plans.defaults import AS_OF
 from ebbwatch.runtime import new_folder
 from ebbwatch.sources.store import TableStore
-from ebbwatch.sources.warehouse import ParquetWarehouse
+from ebbwatch.sources.warehouse import Source, open_warehouse
 
 
-def clean_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def clean_features(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The eligible training rows, imputed and recoded but not yet encoded or scaled."""
-    training = feature_table(ParquetWarehouse(spark, data_dir), FeatureSpec.training(as_of))
+    training = feature_table(open_warehouse(spark, source), FeatureSpec.training(as_of))
     return unpivot_months(clean(training))
 
 
-def category_codes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def category_codes(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The branch and channel codes that training yields, and the scoring values it never saw."""
     specs = [FeatureSpec.holdout_train(as_of), FeatureSpec.holdout_score(as_of)]
-    train, score = feature_tables(ParquetWarehouse(spark, data_dir), specs, monthly_columns=False)
+    train, score = feature_tables(open_warehouse(spark, source), specs, monthly_columns=False)
     return CategoryCodes.fit(clean(train), ["branch_code", "channel"]).coverage(clean(score))
 
 
-def scaler_statistics(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def scaler_statistics(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Store the mean and spread of each of the 143 inputs, and read them back."""
-    (training,) = feature_tables(ParquetWarehouse(spark, data_dir), [FeatureSpec.training(as_of)])
+    (training,) = feature_tables(open_warehouse(spark, source), [FeatureSpec.training(as_of)])
     store = TableStore(spark, new_folder(spark, "preparation"))
     Preparation.fit(training).scaling.save(store)
     return Scaling.load(store).to_table(spark)
 
 
-def prepare_training(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def prepare_training(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The training rows as standardized inputs; the codes and scaling are stored for scoring."""
-    (training,) = feature_tables(ParquetWarehouse(spark, data_dir), [FeatureSpec.training(as_of)])
+    (training,) = feature_tables(open_warehouse(spark, source), [FeatureSpec.training(as_of)])
     preparation = Preparation.fit(training)
     preparation.save(TableStore(spark, new_folder(spark, "preparation")))
     return unpivot_months(preparation.columns(training))
 
 
-def prepare_scoring(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def prepare_scoring(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The scoring rows as the same inputs, under the codes and scaling of the training rows."""
     specs = [FeatureSpec.training(as_of), FeatureSpec.scoring(as_of)]
-    training, scoring = feature_tables(ParquetWarehouse(spark, data_dir), specs)
+    training, scoring = feature_tables(open_warehouse(spark, source), specs)
     return unpivot_months(Preparation.fit(training).columns(scoring.drop(LABEL)))
 
 
-def stratified_folds(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def stratified_folds(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The eligible training accounts in five repeatable folds with equal shares of each label."""
-    rows = base_table(ParquetWarehouse(spark, data_dir), FeatureSpec.holdout_train(as_of))
+    rows = base_table(open_warehouse(spark, source), FeatureSpec.holdout_train(as_of))
     return folds.stratified_folds(rows.where(is_eligible()))

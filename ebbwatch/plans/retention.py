@@ -19,7 +19,7 @@ from ebbwatch.operators.profiles import latest_nav
 from ebbwatch.periods import Period, RunDates
 from ebbwatch.plans.defaults import AS_OF, HISTORY
 from ebbwatch.sources.tables import ACCOUNT_DAILY, CUSTOMER_DIM, ORDER_HISTORY, REALIZED_PNL, TRADES
-from ebbwatch.sources.warehouse import ParquetWarehouse, Warehouse
+from ebbwatch.sources.warehouse import Source, Warehouse, open_warehouse
 
 
 def last_month_labels(warehouse: Warehouse, as_of: date = AS_OF) -> DataFrame:
@@ -29,37 +29,41 @@ def last_month_labels(warehouse: Warehouse, as_of: date = AS_OF) -> DataFrame:
     return inactivity_labels(trades, dates.holdout, dates.label_month)
 
 
-def inactivity_by_segment(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def inactivity_by_segment(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Last month's inactivity by gender, branch, channel, category and age band."""
-    warehouse = ParquetWarehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, source)
     return retention.by_segment(last_month_labels(warehouse, as_of), warehouse.read(CUSTOMER_DIM))
 
 
-def inactivity_by_loan_mix(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def inactivity_by_loan_mix(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Last month's inactivity by the lending products used in the year before."""
-    warehouse = ParquetWarehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, source)
     loans = warehouse.loans(RunDates(as_of).holdout)
     return retention.by_loan_mix(last_month_labels(warehouse, as_of), loans)
 
 
-def inactivity_by_sub_account(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def inactivity_by_sub_account(
+    spark: SparkSession, source: Source, as_of: date = AS_OF
+) -> DataFrame:
     """Last month's silent sub-accounts by suffix, and how many an active master account hides."""
     dates = RunDates(as_of)
-    trades = ParquetWarehouse(spark, data_dir).facts(TRADES, dates.training)
+    trades = open_warehouse(spark, source).facts(TRADES, dates.training)
     return retention.by_sub_account(trades, dates.holdout, dates.label_month)
 
 
-def inactive_assets_by_branch(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def inactive_assets_by_branch(
+    spark: SparkSession, source: Source, as_of: date = AS_OF
+) -> DataFrame:
     """Per branch, the assets held by the accounts that did not trade last month."""
-    warehouse = ParquetWarehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, source)
     navs = latest_nav(warehouse.facts(ACCOUNT_DAILY), RunDates(as_of).label_month.end)
     labels = last_month_labels(warehouse, as_of)
     return retention.assets_by_branch(labels, warehouse.read(CUSTOMER_DIM), navs)
 
 
-def inactive_but_engaged(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def inactive_but_engaged(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Accounts that did not trade last month but still logged in, deposited or placed orders."""
-    warehouse, month = ParquetWarehouse(spark, data_dir), RunDates(as_of).label_month
+    warehouse, month = open_warehouse(spark, source), RunDates(as_of).label_month
     return retention.still_engaged(
         last_month_labels(warehouse, as_of),
         warehouse.facts(ACCOUNT_DAILY, month),
@@ -67,62 +71,63 @@ def inactive_but_engaged(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     )
 
 
-def inactivity_after_losses(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def inactivity_after_losses(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """How often accounts sit out the month after one of realized losses, and after one of gains."""
-    warehouse = ParquetWarehouse(spark, data_dir)
-    return lifecycle.lapses_by_outcome(
-        warehouse.facts(TRADES), warehouse.facts(REALIZED_PNL), RunDates(as_of).holdout
-    )
+    warehouse, dates = open_warehouse(spark, source), RunDates(as_of)
+    trades = warehouse.facts(TRADES, dates.training)
+    sales = warehouse.facts(REALIZED_PNL, dates.holdout)
+    return lifecycle.lapses_by_outcome(trades, sales, dates.holdout)
 
 
 def monthly_activity_transitions(
-    spark: SparkSession, data_dir: str, period: Period = HISTORY
+    spark: SparkSession, source: Source, period: Period = HISTORY
 ) -> DataFrame:
     """Per month, the accounts that started, kept up, resumed or stopped trading."""
-    return lifecycle.activity_transitions(ParquetWarehouse(spark, data_dir).facts(TRADES), period)
+    trades = open_warehouse(spark, source).facts(TRADES, period)
+    return lifecycle.activity_transitions(trades, period)
 
 
 def opening_cohort_retention(
-    spark: SparkSession, data_dir: str, period: Period = HISTORY
+    spark: SparkSession, source: Source, period: Period = HISTORY
 ) -> DataFrame:
     """For each opening month, the share of its accounts that trade in each later month."""
-    warehouse = ParquetWarehouse(spark, data_dir)
-    daily, trades = warehouse.read(ACCOUNT_DAILY), warehouse.facts(TRADES)
+    warehouse = open_warehouse(spark, source)
+    daily, trades = warehouse.read(ACCOUNT_DAILY), warehouse.facts(TRADES, period)
     return lifecycle.cohort_retention(daily, trades, period)
 
 
-def time_to_first_lapse(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def time_to_first_lapse(spark: SparkSession, source: Source, period: Period = HISTORY) -> DataFrame:
     """How many months in a row accounts keep trading before their first inactive one."""
-    return lifecycle.first_run_survival(ParquetWarehouse(spark, data_dir).facts(TRADES), period)
+    return lifecycle.first_run_survival(open_warehouse(spark, source).facts(TRADES, period), period)
 
 
-def lapse_event_study(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def lapse_event_study(spark: SparkSession, source: Source, period: Period = HISTORY) -> DataFrame:
     """Whether logins fade and cash leaves in the three months before and after a lapse."""
-    warehouse = ParquetWarehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, source)
     return lifecycle.behaviour_around_lapses(
-        warehouse.facts(TRADES), warehouse.facts(ACCOUNT_DAILY), period
+        warehouse.facts(TRADES, period), warehouse.facts(ACCOUNT_DAILY, period), period
     )
 
 
-def trading_spells(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def trading_spells(spark: SparkSession, source: Source, period: Period = HISTORY) -> DataFrame:
     """Each account's spells of trading, and whether more than thirty silent days ended them."""
-    trades = identified(ParquetWarehouse(spark, data_dir).facts(TRADES, period))
+    trades = identified(open_warehouse(spark, source).facts(TRADES, period))
     return spells.with_lapse_flag(spells.merge_spells(spells.single_day_spells(trades)), period.end)
 
 
-def trading_pattern_clusters(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def trading_pattern_clusters(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Five groups of accounts, from occasional to steady traders, by their last twelve months."""
-    trades = ParquetWarehouse(spark, data_dir).facts(TRADES)
-    return trading_patterns(trades, RunDates(as_of).scoring)
+    window = RunDates(as_of).scoring
+    return trading_patterns(open_warehouse(spark, source).facts(TRADES, window), window)
 
 
 def adaptive_boosting_scorecard(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+    spark: SparkSession, source: Source, as_of: date = AS_OF
 ) -> DataFrame:
     """The stumps, one by one, that adaptive boosting fits on recency and frequency alone."""
     dates = RunDates(as_of)
     window = dates.holdout
-    trades = identified(ParquetWarehouse(spark, data_dir).facts(TRADES))
+    trades = identified(open_warehouse(spark, source).facts(TRADES, dates.training))
     calendar = TradingCalendar(trades, dates.training)
     inputs = {
         RECENCY: recency_days(calendar.last_trade(window), window.end),

@@ -42,278 +42,279 @@ from ebbwatch.sources.tables import (
     REALIZED_PNL,
     TRADES,
 )
-from ebbwatch.sources.warehouse import ParquetWarehouse
+from ebbwatch.sources.warehouse import Source, open_warehouse
+from ebbwatch.validation import require_rows
 
 # Reading and writing
 
 
-def daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_rows(spark: SparkSession, source: Source) -> DataFrame:
     """All daily account rows, once their columns are checked against the declared schema."""
-    warehouse = ParquetWarehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, source)
     warehouse.verify([ACCOUNT_DAILY])
     return warehouse.read(ACCOUNT_DAILY)
 
 
-def training_trades(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def training_trades(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The trades of the training window."""
-    return training_facts(spark, data_dir, TRADES, as_of).select(*TRADES.schema.names)
+    return training_facts(spark, source, TRADES, as_of).select(*TRADES.schema.names)
 
 
 def margin_loans_since(
-    spark: SparkSession, data_dir: str, since: date = SUMMARY_SINCE
+    spark: SparkSession, source: Source, since: date = SUMMARY_SINCE
 ) -> DataFrame:
     """The margin loan-days that summaries look at."""
-    return ParquetWarehouse(spark, data_dir).facts_since(MARGIN_LOANS, since).drop(BUSINESS_DATE)
+    return open_warehouse(spark, source).facts_since(MARGIN_LOANS, since).drop(BUSINESS_DATE)
 
 
-def exported_book_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def exported_book_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The whole book's summary, written as CSV and read back."""
-    rows = book_summary(spark, data_dir)
+    rows = book_summary(spark, source)
     return read_csv(spark, write_csv(rows, new_folder(spark, "export"), "book"), rows.schema)
 
 
-def stored_training_accounts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def stored_training_accounts(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The base columns of the training table, stored under a name and read back."""
     store = TableStore(spark, new_folder(spark, "features"))
-    return store.save("training_accounts", _training_accounts(spark, data_dir, as_of))
+    return store.save("training_accounts", _training_accounts(spark, source, as_of))
 
 
-def summary_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_preview(spark: SparkSession, source: Source) -> DataFrame:
     """The first five accounts of the book's summary."""
-    return summary.preview(book_summary(spark, data_dir))
+    return summary.preview(book_summary(spark, source))
 
 
 # Keys and calendar
 
 
-def sub_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sub_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Each sub-account code that traded, with its master account."""
-    trades = ParquetWarehouse(spark, data_dir).facts(TRADES)
+    trades = open_warehouse(spark, source).facts(TRADES)
     return trades.select("account_code", ACCOUNT).distinct()
 
 
-def trades_by_calendar_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def trades_by_calendar_month(spark: SparkSession, source: Source) -> DataFrame:
     """Trades per month number, all years pooled."""
-    trades = ParquetWarehouse(spark, data_dir).facts(TRADES)
+    trades = open_warehouse(spark, source).facts(TRADES)
     return trades.groupBy(dates.calendar_month()).agg(F.count("*").alias("trade_rows"))
 
 
-def orders_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_by_year_month(spark: SparkSession, source: Source) -> DataFrame:
     """Order events per six-digit month."""
-    orders = ParquetWarehouse(spark, data_dir).facts(ORDER_HISTORY)
+    orders = open_warehouse(spark, source).facts(ORDER_HISTORY)
     months = orders.groupBy(dates.year_month().alias("year_month"))
     return months.agg(F.count("*").alias("order_events"))
 
 
-def last_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's last day, and its last day with a trade."""
-    trades = ParquetWarehouse(spark, data_dir).facts(TRADES)
+    trades = open_warehouse(spark, source).facts(TRADES)
     months = trades.groupBy(F.last_day(BUSINESS_DATE).alias("month_end"))
     return months.agg(F.max(BUSINESS_DATE).alias("last_session"))
 
 
-def session_calendar_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_calendar_check(spark: SparkSession, source: Source) -> DataFrame:
     """Per month, the days on which anybody traded beside the sessions that the features assume."""
-    trades = ParquetWarehouse(spark, data_dir).facts(TRADES)
+    trades = open_warehouse(spark, source).facts(TRADES)
     months = trades.groupBy(dates.month_start()).agg(activity.distinct_days().alias("observed"))
     return months.withColumn("assumed", dates.sessions_in_month(F.month(MONTH_START)))
 
 
-def windows_by_load_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def windows_by_load_date(spark: SparkSession, source: Source) -> DataFrame:
     """The windows of a run on each day that trades were loaded."""
-    days = ParquetWarehouse(spark, data_dir).read(TRADES).select(LOAD_DATE).distinct()
+    days = open_warehouse(spark, source).read(TRADES).select(LOAD_DATE).distinct()
     return days.withColumns(dates.run_windows(LOAD_DATE))
 
 
 # Population
 
 
-def last_trades(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def last_trades(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The population: each account's last trade within the training window."""
-    return activity.last_trades(training_facts(spark, data_dir, TRADES, as_of))
+    return activity.last_trades(training_facts(spark, source, TRADES, as_of))
 
 
-def label_month_traders(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def label_month_traders(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The accounts that traded in the label month."""
-    trades = ParquetWarehouse(spark, data_dir).facts(TRADES, RunDates(as_of).label_month)
+    trades = open_warehouse(spark, source).facts(TRADES, RunDates(as_of).label_month)
     return activity.active_accounts(trades)
 
 
-def listed_traders(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def listed_traders(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The part of the population that is on the account list."""
-    listed = ParquetWarehouse(spark, data_dir).read(ACCOUNT_LIST).distinct()
-    return last_trades(spark, data_dir, as_of).join(listed, ACCOUNT)
+    listed = open_warehouse(spark, source).read(ACCOUNT_LIST).distinct()
+    return last_trades(spark, source, as_of).join(listed, ACCOUNT)
 
 
-def accounts_by_recency(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def accounts_by_recency(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """How many accounts last traded each number of days before the end of the window."""
     recency = dates.recency_days(LAST_TRADE, RunDates(as_of).training.end).alias(RECENCY)
-    return last_trades(spark, data_dir, as_of).groupBy(recency).agg(F.count("*").alias("accounts"))
+    return last_trades(spark, source, as_of).groupBy(recency).agg(F.count("*").alias("accounts"))
 
 
-def accounts_by_tenure(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def accounts_by_tenure(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """How many accounts have each tenure."""
-    daily = ParquetWarehouse(spark, data_dir).read(ACCOUNT_DAILY)
+    daily = open_warehouse(spark, source).read(ACCOUNT_DAILY)
     tenures = profiles.tenure(daily, RunDates(as_of).training.end)
     return tenures.groupBy(TENURE).agg(F.count("*").alias("accounts"))
 
 
-def traders_with_tenure(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def traders_with_tenure(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The population with tenure."""
-    daily, end = ParquetWarehouse(spark, data_dir).read(ACCOUNT_DAILY), RunDates(as_of).training.end
-    return profiles.with_tenure(last_trades(spark, data_dir, as_of), daily, end)
+    daily, end = open_warehouse(spark, source).read(ACCOUNT_DAILY), RunDates(as_of).training.end
+    return profiles.with_tenure(last_trades(spark, source, as_of), daily, end)
 
 
-def traders_with_profiles(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def traders_with_profiles(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The population, once per distinct customer profile."""
-    return profiles.with_profiles(last_trades(spark, data_dir, as_of), _customers(spark, data_dir))
+    return profiles.with_profiles(last_trades(spark, source, as_of), _customers(spark, source))
 
 
-def open_retail_accounts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def open_retail_accounts(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The training rows that pass the tenure and category rules."""
-    rows = _training_accounts(spark, data_dir, as_of)
+    rows = _training_accounts(spark, source, as_of)
     return rows.where(cleaning.is_open() & cleaning.has_modelled_category())
 
 
-def accounts_of_known_age(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def accounts_of_known_age(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The training rows that pass the age rule."""
-    return _training_accounts(spark, data_dir, as_of).where(cleaning.has_modelled_age())
+    return _training_accounts(spark, source, as_of).where(cleaning.has_modelled_age())
 
 
 # Monthly measures
 
 
-def monthly_logins(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def monthly_logins(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Daily rows with a login, per account and month number."""
-    return monthly_balances(spark, data_dir, as_of).select(ACCOUNT, MONTH, "login_count")
+    return monthly_balances(spark, source, as_of).select(ACCOUNT, MONTH, "login_count")
 
 
-def last_month_logins(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def last_month_logins(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Whether each customer logged in last month."""
-    return summary_balances(spark, data_dir, as_of=as_of).select(ACCOUNT, "is_login")
+    return summary_balances(spark, source, as_of=as_of).select(ACCOUNT, "is_login")
 
 
-def monthly_orders(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def monthly_orders(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Distinct orders per account and month number."""
-    orders = training_facts(spark, data_dir, ORDER_HISTORY, as_of)
+    orders = training_facts(spark, source, ORDER_HISTORY, as_of)
     return monthly.order_counts(orders, dates.calendar_month())
 
 
-def mean_result_per_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_result_per_sale(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's mean realized result over all history, to the cent."""
-    sales = ParquetWarehouse(spark, data_dir).facts(REALIZED_PNL)
+    sales = open_warehouse(spark, source).facts(REALIZED_PNL)
     return sales.groupBy(ACCOUNT).agg(mean_amount("profit_loss_value").alias("mean_result"))
 
 
-def wide_balances(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def wide_balances(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The monthly balances with one column per measure and month number."""
-    return pivot_months([monthly_balances(spark, data_dir, as_of)])
+    return pivot_months([monthly_balances(spark, source, as_of)])
 
 
-def wide_order_frequency(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def wide_order_frequency(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Orders per session with one column per month number."""
-    return pivot_months([monthly_order_frequency(spark, data_dir, as_of).drop("order_quantity")])
+    return pivot_months([monthly_order_frequency(spark, source, as_of).drop("order_quantity")])
 
 
-def wide_training_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def wide_training_features(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The training table as the model gets it, 142 columns wide."""
-    return feature_table(ParquetWarehouse(spark, data_dir), FeatureSpec.training(as_of))
+    return feature_table(open_warehouse(spark, source), FeatureSpec.training(as_of))
 
 
 # Customer attributes
 
 
-def distinct_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """The customer rows without exact repeats."""
-    return profiles.distinct_profiles(_customers(spark, data_dir))
+    return profiles.distinct_profiles(_customers(spark, source))
 
 
-def customers_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_with_defaults(spark: SparkSession, source: Source) -> DataFrame:
     """The customer rows with the defaults that the feature table gives them."""
-    return profiles.with_defaults(_customers(spark, data_dir))
+    return profiles.with_defaults(_customers(spark, source))
 
 
-def imputed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def imputed_customers(spark: SparkSession, source: Source) -> DataFrame:
     """The customer rows with missing attributes marked for the model."""
-    return cleaning.impute(_customers(spark, data_dir))
+    return cleaning.impute(_customers(spark, source))
 
 
-def coded_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def coded_categories(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer category with its code and its rows."""
-    counts = _attribute_counts(spark, data_dir, "customer_category")
+    counts = _attribute_counts(spark, source, "customer_category")
     return counts.withColumn("code", accounts.category_code("customer_category"))
 
 
-def coded_genders(spark: SparkSession, data_dir: str) -> DataFrame:
+def coded_genders(spark: SparkSession, source: Source) -> DataFrame:
     """Each spelling of gender with its code and its rows."""
-    counts = _attribute_counts(spark, data_dir, "gender")
+    counts = _attribute_counts(spark, source, "gender")
     return counts.withColumn("code", recode.map_values("gender", cleaning.GENDER_CODES))
 
 
-def cleaned_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned_channels(spark: SparkSession, source: Source) -> DataFrame:
     """Each channel with the text that the encoder sees and its rows."""
-    counts = _attribute_counts(spark, data_dir, "channel")
+    counts = _attribute_counts(spark, source, "channel")
     return counts.withColumn("cleaned", recode.replace_unknown("channel"))
 
 
-def banded_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+def banded_ages(spark: SparkSession, source: Source) -> DataFrame:
     """Each age with its band and its rows."""
-    return _attribute_counts(spark, data_dir, "age").withColumn("age_group", recode.age_band("age"))
+    return _attribute_counts(spark, source, "age").withColumn("age_group", recode.age_band("age"))
 
 
 # Model inputs
 
 
-def balances_as_doubles(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def balances_as_doubles(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The monthly balances in floating point, nulls kept."""
-    return cleaning.decimals_as_doubles(monthly_balances(spark, data_dir, as_of))
+    return cleaning.decimals_as_doubles(monthly_balances(spark, source, as_of))
 
 
-def imputed_balances(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def imputed_balances(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The monthly balances in floating point, with 0 for null."""
-    return cleaning.impute(monthly_balances(spark, data_dir, as_of))
+    return cleaning.impute(monthly_balances(spark, source, as_of))
 
 
-def standardized_balances(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def standardized_balances(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The imputed monthly balances in standard deviations from their means."""
-    rows = materialize(imputed_balances(spark, data_dir, as_of))
+    rows = require_rows(materialize(imputed_balances(spark, source, as_of)), "the balance table")
     return Scaling.fit(rows, monthly.BALANCE_MEASURES).standardize(rows)
 
 
-def last_trade_parts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def last_trade_parts(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The year, month and day of each account's last trade."""
     parts = recode.date_parts(LAST_TRADE, prefix="last_trading")
-    return last_trades(spark, data_dir, as_of).withColumns(parts).drop(LAST_TRADE)
+    return last_trades(spark, source, as_of).withColumns(parts).drop(LAST_TRADE)
 
 
-def scoring_attributes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def scoring_attributes(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The key and the cleaned inputs of each scoring row, without label or monthly columns."""
-    rows = base_table(ParquetWarehouse(spark, data_dir), FeatureSpec.scoring(as_of))
+    rows = base_table(open_warehouse(spark, source), FeatureSpec.scoring(as_of))
     return cleaning.clean(rows).drop(LABEL)
 
 
-def encoded_attributes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def encoded_attributes(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The branch and channel code of each eligible training row."""
     texts = ["branch_code", "channel"]
-    rows = cleaning.clean(_training_accounts(spark, data_dir, as_of))
-    rows = materialize(rows.select(ACCOUNT, *texts))
+    rows = cleaning.clean(_training_accounts(spark, source, as_of))
+    rows = require_rows(materialize(rows.select(ACCOUNT, *texts)), "the eligible training table")
     return CategoryCodes.fit(rows, texts).encode(rows)
 
 
-def training_vector_entries(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def training_vector_entries(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Each training row's input vector, with one row per position."""
-    (training,) = feature_tables(ParquetWarehouse(spark, data_dir), [FeatureSpec.training(as_of)])
+    (training,) = feature_tables(open_warehouse(spark, source), [FeatureSpec.training(as_of)])
     entries = F.posexplode(vector_to_array(F.col(VECTOR))).alias("feature_index", "value")
     return Preparation.fit(training).vectors(training).select(ACCOUNT, entries)
 
 
-def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ParquetWarehouse(spark, data_dir).read(CUSTOMER_DIM)
+def _customers(spark: SparkSession, source: Source) -> DataFrame:
+    return open_warehouse(spark, source).read(CUSTOMER_DIM)
 
 
-def _attribute_counts(spark: SparkSession, data_dir: str, attribute: str) -> DataFrame:
-    return _customers(spark, data_dir).groupBy(attribute).agg(F.count("*").alias("customer_rows"))
+def _attribute_counts(spark: SparkSession, source: Source, attribute: str) -> DataFrame:
+    return _customers(spark, source).groupBy(attribute).agg(F.count("*").alias("customer_rows"))
 
 
-def _training_accounts(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    return base_table(ParquetWarehouse(spark, data_dir), FeatureSpec.training(as_of))
+def _training_accounts(spark: SparkSession, source: Source, as_of: date) -> DataFrame:
+    return base_table(open_warehouse(spark, source), FeatureSpec.training(as_of))

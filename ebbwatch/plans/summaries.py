@@ -8,42 +8,42 @@ from ebbwatch.operators import summary
 from ebbwatch.periods import Period, RunDates
 from ebbwatch.plans.defaults import AS_OF, SUMMARY_SINCE
 from ebbwatch.sources.tables import ACCOUNT_DAILY, ACCOUNT_LIST, MARGIN_LOANS, TRADES
-from ebbwatch.sources.warehouse import ParquetWarehouse
+from ebbwatch.sources.warehouse import Source, open_warehouse
 
 
 def summary_balances(
-    spark: SparkSession, data_dir: str, since: date = SUMMARY_SINCE, as_of: date = AS_OF
+    spark: SparkSession, source: Source, since: date = SUMMARY_SINCE, as_of: date = AS_OF
 ) -> DataFrame:
     """Peak assets, turnover, debt, first dates and whether the customer logged in last month."""
-    daily = ParquetWarehouse(spark, data_dir).facts_since(ACCOUNT_DAILY, since)
+    daily = open_warehouse(spark, source).facts_since(ACCOUNT_DAILY, since)
     return summary.balance_summary(daily, RunDates(as_of).label_month)
 
 
 def summary_trades(
-    spark: SparkSession, data_dir: str, since: date = SUMMARY_SINCE, as_of: date = AS_OF
+    spark: SparkSession, source: Source, since: date = SUMMARY_SINCE, as_of: date = AS_OF
 ) -> DataFrame:
     """The last trade, and the number of trades in each of the last three whole months."""
-    trades = ParquetWarehouse(spark, data_dir).facts_since(TRADES, since)
+    trades = open_warehouse(spark, source).facts_since(TRADES, since)
     return summary.trade_summary(trades, Period.months_before(as_of, summary.TRADE_MONTHS).months())
 
 
-def summary_margin(spark: SparkSession, data_dir: str, since: date = SUMMARY_SINCE) -> DataFrame:
+def summary_margin(spark: SparkSession, source: Source, since: date = SUMMARY_SINCE) -> DataFrame:
     """Each margin borrower's last day with a loan and greatest rate type."""
-    loans = ParquetWarehouse(spark, data_dir).facts_since(MARGIN_LOANS, since)
+    loans = open_warehouse(spark, source).facts_since(MARGIN_LOANS, since)
     return summary.margin_summary(loans)
 
 
 def book_summary(
-    spark: SparkSession, data_dir: str, since: date = SUMMARY_SINCE, as_of: date = AS_OF
+    spark: SparkSession, source: Source, since: date = SUMMARY_SINCE, as_of: date = AS_OF
 ) -> DataFrame:
     """The three summaries side by side, for every account with daily rows."""
-    return summary.account_summary(ParquetWarehouse(spark, data_dir), since, as_of)
+    return summary.account_summary(open_warehouse(spark, source), since, as_of)
 
 
 def listed_account_summary(
-    spark: SparkSession, data_dir: str, since: date = SUMMARY_SINCE, as_of: date = AS_OF
+    spark: SparkSession, source: Source, since: date = SUMMARY_SINCE, as_of: date = AS_OF
 ) -> DataFrame:
     """The same, for the accounts in the table ``account_list``."""
-    warehouse = ParquetWarehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, source)
     listed = warehouse.read(ACCOUNT_LIST).where("master_account != ''")
     return summary.account_summary(warehouse, since, as_of, listed)

@@ -6,7 +6,7 @@ SELECT master_account, max(nav) AS max_nav, max(margin_total) AS max_margin,
        ((sign(sum(turnover)) * ((abs(sum(turnover) * 2000000)::HUGEINT + count(turnover))
            // (2 * count(turnover))))::DECIMAL(30, 0) * 0.000001)::DECIMAL(22, 6)
            AS avg_total_trading_amount,
-       avg(loan_total::DOUBLE) AS avg_loan,
+       avg(loan_total) AS avg_loan,
        (count(*) FILTER (is_login = 1 AND strftime(report_date, '%Y%m') = '202503') > 0)::INT
            AS is_login,
        min(open_date) AS open_date, min(first_trading_date) AS first_trading_date

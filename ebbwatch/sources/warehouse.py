@@ -14,6 +14,8 @@ from ebbwatch.runtime import map_concurrently
 from ebbwatch.sources.tables import LOAN_TABLES, SOURCE_TABLES, FactTable, Table
 from ebbwatch.validation import require_columns
 
+_CATALOG_PREFIX = "catalog:"
+
 
 class Warehouse(ABC):
     """The source tables, each in its declared schema."""
@@ -110,3 +112,15 @@ class AsLoadedWarehouse(Warehouse):
 
     def verify(self, tables: Iterable[Table] = SOURCE_TABLES) -> None:
         self.source.verify(tables)
+
+
+Source = str | Warehouse
+
+
+def open_warehouse(spark: SparkSession, source: Source) -> Warehouse:
+    """The warehouse in a folder of Parquet tables, at ``catalog:<namespace>``, or as given."""
+    if isinstance(source, Warehouse):
+        return source
+    if str(source).startswith(_CATALOG_PREFIX):
+        return CatalogWarehouse(spark, source.removeprefix(_CATALOG_PREFIX))
+    return ParquetWarehouse(spark, source)

@@ -97,5 +97,10 @@ class TradingSpellStream(UpsertStream):
         days = single_day_spells(batch)
         before = self.table.read(number - 1).join(days.select(ACCOUNT), ACCOUNT, "left_semi")
         after = merge_spells(before.unionByName(days), self.gap_days)
-        both = after.join(before.select(*self.keys), list(self.keys), "full")
-        self.table.apply(number, both.withColumn(DELETED, F.col("spell_end").isNull()))
+        stored = before.select(*self.keys, F.col("trade_rows").alias("stored_rows"))
+        changes = (
+            after.join(stored, list(self.keys), "full")
+            .where(~F.col("trade_rows").eqNullSafe(F.col("stored_rows")))
+            .withColumn(DELETED, F.col("trade_rows").isNull())
+        )
+        self.table.apply(number, changes.drop("stored_rows"))

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from ebbwatch.runtime import SESSION_SETTINGS
 from ebbwatch.sources.warehouse import ParquetWarehouse
 from tests.support import ALL_TABLES, arrow_rows, write_tables
 
@@ -50,11 +51,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.checkpoint.dir", str(folder / "shared"))
         .config("spark.driver.memory", "8g")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -17,7 +17,7 @@ from ebbwatch.plans.steps_sql import TRAINING_TRADES_SQL
 from ebbwatch.runtime import literal_rows
 from ebbwatch.sources.store import TableStore
 from ebbwatch.validation import InvalidInput
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -41,7 +41,7 @@ def test_the_as_of_date_is_never_taken_from_the_clock(run, capsys):
     assert "--as-of" in capsys.readouterr().err
 
 
-def test_forecast_then_score_and_stream_with_its_model(run, read, tmp_path, monkeypatch):
+def test_forecast_then_score_call_and_stream_with_its_model(run, read, tmp_path, monkeypatch):
     monkeypatch.setitem(cli.LEARNERS, "gradient", BoostedTrees(trees=2))
     run("forecast --input {data} --as-of 2025-04-15 --output {out} --learner gradient")
     run("features --input {data} --as-of 2025-04-15 --output {out} --tables score")
@@ -49,6 +49,11 @@ def test_forecast_then_score_and_stream_with_its_model(run, read, tmp_path, monk
     forecast = read("scores/forecast_month=2025-04-01")
     assert_same_rows(read("model_scores"), forecast)
 
+    run("calls --input {data} --as-of 2025-04-15 --output {out}")
+    calls = read("calls").where("main_reason IS NOT NULL")
+    flagged = rows_of(forecast.where("prediction = 1"), "master_account")
+    assert rows_of(calls, "master_account") == sorted(set(flagged))
+
     shutil.copytree(tmp_path / "score", tmp_path / "inbox" / "features")
     run("stream-scores --inbox {out}/inbox --model {out}/runs/2025-04-01 --output {out}/live")
     assert_same_rows(read("live/scores"), forecast)
@@ -89,7 +94,7 @@ def test_land_then_query_the_landed_tables(run, read, small_dir, tmp_path):
         "sql --input {data} --landed {out}/landed --statement {out}/recent.sql"
         " --as-of 2025-04-15 --output {out}"
     )
-    assert_matches_sql(read("recent"), TRAINING_TRADES_SQL, small_dir)
+    assert_matches_sql(read("query_recent"), TRAINING_TRADES_SQL, small_dir)
 
 
 def test_merge_daily(spark, run, small_dir, tmp_path):
@@ -102,6 +107,8 @@ def test_merge_daily(spark, run, small_dir, tmp_path):
     ("line", "result"),
     [
         ("backfill --input {data} --first 2025-04-01 --last 2025-04-01", "as_of_month=2025-04-01"),
+        ("report --input {data} --as-of 2025-03-15 --name book_summary", "book_summary"),
+        ("report --input {data} --as-of 2025-03-15 --name trading_spells", "trading_spells"),
         ("refresh-activity --input {data}", "monthly_activity"),
         ("refresh-activity --input {data} --loaded-after 2025-04-01", "monthly_activity"),
         ("stream-last-trade --inbox {out}/inbox", "table/changes"),

@@ -9,8 +9,9 @@ import pytest
 
 from ebbwatch.jobs.daily_snapshots import DailySnapshots
 from ebbwatch.jobs.features import backfill_snapshots, rebuild_snapshot, store_features
+from ebbwatch.jobs.forecast import run_forecast
 from ebbwatch.jobs.monthly_activity import MonthlyActivity
-from ebbwatch.jobs.monthly_run import run_forecast, run_monthly
+from ebbwatch.jobs.monthly_run import run_monthly
 from ebbwatch.jobs.summary_export import export_account_summary
 from ebbwatch.ml.adaboost import AdaptiveBoosting
 from ebbwatch.ml.learners import BoostedTrees, RandomForest

@@ -1,5 +1,6 @@
 """A stored table with one current row per account and day, fed by deliveries with corrections."""
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,15 +63,25 @@ class DailySnapshots:
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The current rows of some months, given as in ``202503``; by default of all."""
-        newest = {}
-        for version in map(self._versions.path, self._versions.names()):
-            for folder in files.subfolders(self.spark, version):
-                newest[folder.partition("=")[2]] = f"{version}/{folder}"
-        paths = [path for month, path in newest.items() if months is None or month in months]
+        copies = self._copies()
+        paths = [copies[month][-1] for month in copies if months is None or month in months]
         if not paths:
             return literal_rows(self.spark, [], ACCOUNT_DAILY.schema.toDDL())
         return self.spark.read.schema(ACCOUNT_DAILY.schema).parquet(*paths)
 
     def quarantined(self) -> DataFrame:
         """The rows without account or date, each with the ``delivery`` that brought it."""
-        return self._quarantine.load_partitions()
+        schema = f"{ACCOUNT_DAILY.schema.toDDL()}, delivery string"
+        return self._quarantine.load_partitions(schema=schema)
+
+    def superseded(self) -> list[str]:
+        """Month folders that a later version has replaced, for a retention job to remove."""
+        return [path for paths in self._copies().values() for path in paths[:-1]]
+
+    def _copies(self) -> dict[str, list[str]]:
+        """Each month's folders in finished versions, oldest first."""
+        copies = defaultdict(list)
+        for version in map(self._versions.path, self._versions.names()):
+            for folder in files.subfolders(self.spark, version):
+                copies[folder.partition("=")[2]].append(f"{version}/{folder}")
+        return copies

@@ -6,24 +6,27 @@ tags whose number grows with the customers, so the codes are kept as a table her
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.columns import ACCOUNT
 from ebbwatch.functions.recode import map_values
 from ebbwatch.operators.ranking import with_position
-from ebbwatch.runtime import BROADCAST_LIMIT_BYTES, broadcast_row_bytes, literal_rows, materialize
+from ebbwatch.runtime import literal_rows
 from ebbwatch.sources.store import TableStore
 
-_TABLE = "category_codes"
-_SCHEMA = "column_name string, category_value string, code int, training_rows bigint"
-
+# How many of a column's most frequent values are looked up within the plan, without a join.
+COMMON_VALUES = 256
 
-def category_values(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
-    """One row per input row and column, as ``column_name`` and ``category_value``."""
-    return rows.unpivot(list(keep), list(columns), "column_name", "category_value")
+_TABLE = "category_codes"
+_SCHEMA = (
+    "column_name string, category_value string, code int, training_rows bigint, unseen_code int"
+)
+_KEYS = ["column_name", "category_value"]
 
 
 class CategoryCodes:
@@ -32,27 +35,27 @@ class CategoryCodes:
     A value that training never saw gets the number of training values, one past the last code.
     """
 
-    def __init__(self, table: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> None:
+    def __init__(self, table: DataFrame, common_values: int = COMMON_VALUES) -> None:
         self.table = table
-        self._broadcast_limit = broadcast_limit
-        sizes = table.groupBy("column_name").agg(
-            F.count("*").alias("values"),
-            F.sum(broadcast_row_bytes("category_value")).alias("bytes"),
-            F.sum("training_rows").alias("rows"),
-        )
-        self._sizes = {size.column_name: size for size in sizes.collect()}
+        # Spark keeps only each task's top rows for this window, so no column is gathered whole.
+        by_rows = Window.partitionBy("column_name").orderBy(F.desc("training_rows"), "code")
+        ranked = table.withColumn("rank", F.row_number().over(by_rows))
+        self._common: dict[str, dict[str, int]] = defaultdict(dict)
+        self._unseen_codes: dict[str, int] = {}
+        for row in ranked.where(F.col("rank") <= common_values).collect():
+            self._common[row.column_name][row.category_value] = row.code
+            self._unseen_codes[row.column_name] = row.unseen_code
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> CategoryCodes:
         """Number the distinct values of cleaned, and therefore non-null, text columns."""
         if not columns:
             return cls(literal_rows(rows.sparkSession, [], _SCHEMA))
-        values = category_values(rows, columns).groupBy("column_name", "category_value")
-        counted = values.agg(F.count("*").alias("training_rows"))
-        ranked = with_position(counted, ["column_name"], ["category_value"])
-        code = F.col("position").cast("int").alias("code")
-        table = ranked.select("column_name", "category_value", code, "training_rows")
-        return cls(materialize(table))
+        counts = _value_counts(rows, columns, "training_rows")
+        numbered = with_position(counts, ["column_name"], ["category_value"]).selectExpr(
+            *_KEYS, "int(position) AS code", "training_rows", "int(group_size) AS unseen_code"
+        )
+        return cls(numbered)
 
     @classmethod
     def load(cls, store: TableStore) -> CategoryCodes:
@@ -65,48 +68,38 @@ class CategoryCodes:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace each fitted column by its code. Works on streams too."""
-        for column, size in self._sizes.items():
-            codes = self.table.where(F.col("column_name") == column)
-            if size.bytes <= self._broadcast_limit:
-                rows = _look_up(rows, F.broadcast(codes), F.col(column), "_code")
-            else:
-                rows = self._look_up_large(rows, codes, column)
-            rows = rows.withColumn(column, F.coalesce("_code", F.lit(size["values"]))).drop("_code")
+        for column, unseen_code in self._unseen_codes.items():
+            common = self._common[column]
+            code = F.from_json(F.lit(json.dumps(common)), "map<string, int>")[F.col(column)]
+            if len(common) < unseen_code:
+                rows = self._with_rare_code(rows, column, is_common=code.isNotNull())
+                code = F.coalesce(code, "_rare_code")
+            rows = rows.withColumn(column, F.coalesce(code, F.lit(unseen_code))).drop("_rare_code")
         return rows
 
     def coverage(self, scoring_rows: DataFrame) -> DataFrame:
         """Every value of training or scoring with its code and its rows on either side."""
-        keys = ["column_name", "category_value"]
-        seen = category_values(scoring_rows, list(self._sizes)).groupBy(*keys).count()
-        unseen_code = map_values(
-            "column_name", {column: size["values"] for column, size in self._sizes.items()}
-        )
-        return self.table.join(seen, keys, "full").select(
-            *keys,
-            F.coalesce("code", unseen_code).alias("code"),
+        seen = _value_counts(scoring_rows, list(self._unseen_codes), "scoring_rows")
+        return self.table.join(seen, _KEYS, "full").select(
+            *_KEYS,
+            F.coalesce("code", map_values("column_name", self._unseen_codes)).alias("code"),
             F.coalesce("training_rows", F.lit(0)).alias("training_rows"),
-            F.coalesce("count", F.lit(0)).alias("scoring_rows"),
+            F.coalesce("scoring_rows", F.lit(0)).alias("scoring_rows"),
         )
 
-    def _look_up_large(self, rows: DataFrame, codes: DataFrame, column: str) -> DataFrame:
-        """Broadcast the common values and shuffle only for the rare ones, which cannot be hot.
+    def _with_rare_code(self, rows: DataFrame, column: str, is_common: Column) -> DataFrame:
+        """Join the table for the values that are not common, and so cannot be hot.
 
-        A value is common if its share of the training rows is at least its share of the broadcast
-        limit. The row shares add up to 1, so the common values always fit. Rows that found their
-        code are salted by account in the second join, where they would otherwise pile up.
+        Rows with a common value need no match. They are salted by account, or they would pile up.
         """
-        row_share = F.col("training_rows") / self._sizes[column].rows
-        is_common = row_share >= broadcast_row_bytes("category_value") / self._broadcast_limit
-        rows = _look_up(rows, F.broadcast(codes.where(is_common)), F.col(column), "_common")
-        rare = codes.where(~is_common).select(
-            F.struct("category_value", F.lit(0).alias("salt")).alias("category_value"), "code"
+        codes = self.table.where(F.col("column_name") == column).selectExpr(
+            "struct(category_value AS value, 0 AS salt) AS _key", "code AS _rare_code"
         )
-        salt = F.when(F.col("_common").isNull(), 0).otherwise(F.hash(ACCOUNT))
-        key = F.struct(F.col(column).alias("category_value"), salt.alias("salt"))
-        rows = _look_up(rows, rare, key, "_rare")
-        return rows.withColumn("_code", F.coalesce("_common", "_rare")).drop("_common", "_rare")
+        salt = F.when(is_common, F.hash(ACCOUNT)).otherwise(0)
+        key = F.struct(F.col(column).alias("value"), salt.alias("salt"))
+        return rows.join(codes, key == F.col("_key"), "left").drop("_key")
 
 
-def _look_up(rows: DataFrame, codes: DataFrame, key: Column, output: str) -> DataFrame:
-    entries = codes.select(F.col("category_value").alias("_value"), F.col("code").alias(output))
-    return rows.join(entries, key == F.col("_value"), "left").drop("_value")
+def _value_counts(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    values = rows.unpivot([], list(columns), *_KEYS)
+    return values.groupBy(*_KEYS).agg(F.count("*").alias(name))

@@ -1,4 +1,4 @@
-"""Session plumbing: the shared folder, lineage cuts, broadcast checks and concurrent actions."""
+"""Session plumbing: the shared folder, lineage cuts and concurrent actions."""
 
 import atexit
 import shutil
@@ -12,8 +12,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,8 +20,6 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_LIMIT_BYTES = 32 * 2**20
-_BROADCAST_ROW_OVERHEAD_BYTES = 48
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -81,11 +78,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def broadcast_row_bytes(text_column: str) -> Column:
-    """The memory that a narrow row keyed by this text column takes once broadcast."""
-    return F.coalesce(F.octet_length(text_column), F.lit(0)) + _BROADCAST_ROW_OVERHEAD_BYTES
-
-
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python rows, such as model parameters, as a table whose size Spark knows."""
     struct = StructType.fromDDL(schema)

@@ -188,7 +188,8 @@ class TestDailySnapshots:
         table.merge_all(deliveries)
         assert table.merged_deliveries() == list(deliveries)
         assert self.current(table) == self.expected
-        assert len(list(tmp_path.rglob("report_month=202412"))) == 1
+        rewritten = [Path(path).name for path in table.superseded()]
+        assert rewritten == ["report_month=202501", "report_month=202502"]
 
 
 def test_refresh_rewrites_only_touched_months_and_can_be_repeated(make_warehouse, tmp_path):

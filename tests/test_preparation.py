@@ -79,15 +79,15 @@ def test_codes_follow_code_points_and_unseen_values_get_the_next(spark, like_a_c
     assert [code for _, code in encoded] == [4, 4, 3, 1, 2, 0, 6, 5, 7]
 
 
-def test_codes_too_large_to_broadcast_give_the_same_answer(spark, like_a_cluster):
+def test_rare_values_are_joined_without_piling_up_the_common_ones(spark, like_a_cluster):
     rows = spark.range(3000).selectExpr(
         "string(id) AS master_account", "if(id % 3 = 0, 'APP', 'tag' || id) AS channel"
     )
     codes = CategoryCodes.fit(rows.where("master_account NOT LIKE '%1'"), ["channel"])
-    limited = CategoryCodes(codes.table, broadcast_limit=1000).encode(rows)
-    assert "SortMergeJoin" in physical_plan(limited)
-    assert_same_rows(limited, codes.encode(rows))
-    tasks = limited.select(F.spark_partition_id().alias("task"), "channel").toArrow()
+    joined, inline = codes.encode(rows), CategoryCodes(codes.table, common_values=3000).encode(rows)
+    assert "SortMergeJoin" in physical_plan(joined) and "Join" not in physical_plan(inline)
+    assert_same_rows(joined, inline)
+    tasks = joined.select(F.spark_partition_id().alias("task"), "channel").toArrow()
     assert max(Counter(tasks["task"].to_pylist()).values()) < 600
 
 

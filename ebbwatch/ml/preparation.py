@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ebbwatch.columns import ACCOUNT, LABEL, RECENCY, VECTOR
@@ -57,7 +58,10 @@ class Preparation:
     def vectors(self, features: DataFrame) -> DataFrame:
         """The eligible rows with the inputs as a vector, beside account, label and raw recency."""
         carried = [name for name in (ACCOUNT, LABEL, RECENCY) if name in features.columns]
-        return self._encoded(features).select(*carried, self.scaling.vector().alias(VECTOR))
+        # Spark pushes no filter through a generator. Without this one, a later filter on a score
+        # is rewritten in terms of every input, and planning it takes exponential time.
+        vector = F.explode(F.array(self.scaling.vector())).alias(VECTOR)
+        return self._encoded(features).select(*carried, vector)
 
     def _encoded(self, features: DataFrame) -> DataFrame:
         cleaned = require_columns(clean(features), [ACCOUNT, *self.inputs], "the feature table")

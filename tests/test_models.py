@@ -20,7 +20,7 @@ from ebbwatch.ml.scoring import predictions
 from ebbwatch.ml.stacking import BASE_LEARNERS, STANDARD_STACK, Stack, combiner_coefficients
 from ebbwatch.runtime import literal_rows
 from ebbwatch.validation import InvalidInput
-from tests.support import assert_same_rows, newton_logistic, pairwise_auc, rows_of
+from tests.support import assert_same_rows, newton_logistic, pairwise_auc, physical_plan, rows_of
 
 SHORT_LEARNERS = {
     name: replace(learner, stumps=10)
@@ -154,6 +154,13 @@ def test_a_model_without_probabilities_is_rejected(train, preparation):
         InactivityModel(preparation, margins_only).score(train)
 
 
+def test_a_filter_on_scores_is_not_pushed_into_the_inputs(preparation, fitted_stack, later):
+    scores = InactivityModel(preparation, fitted_stack.classifier).score(later)
+    plan = physical_plan(scores.where("prediction = 1"))
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("trading_days_1" in line for line in filters)
+
+
 def test_training_needs_both_labels(train, preparation):
     with pytest.raises(InvalidInput, match="both labels"):
         Examples.of(preparation.vectors(train.where("is_inactive = 1")))

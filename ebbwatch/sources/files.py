@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 FINISHED_MARK = "_FINISHED"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as that file system takes it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     configuration = spark._jsparkSession.sessionState().newHadoopConf()
     return hadoop_path.getFileSystem(configuration), hadoop_path
@@ -17,25 +18,25 @@ def _locate(spark: SparkSession, path: str):
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist, such as an inbox before any delivery."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Declare everything in the folder complete."""
-    file_system, mark = _locate(spark, f"{folder}/{FINISHED_MARK}")
+    file_system, mark = locate(spark, f"{folder}/{FINISHED_MARK}")
     file_system.create(mark, True).close()
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether the folder exists and was declared complete."""
-    file_system, mark = _locate(spark, f"{folder}/{FINISHED_MARK}")
+    file_system, mark = locate(spark, f"{folder}/{FINISHED_MARK}")
     return file_system.exists(mark)
 
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders directly inside ``folder``, sorted; none if it is absent."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
     entries = file_system.listStatus(path)

@@ -9,6 +9,7 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
+from ebbwatch.ml import examples as example_layout
 from ebbwatch.ml import selection
 from ebbwatch.ml.adaboost import AdaptiveBoosting
 from ebbwatch.ml.examples import Examples
@@ -16,11 +17,20 @@ from ebbwatch.ml.explanation import explain_scores, input_group, split_gain_impo
 from ebbwatch.ml.learners import BoostedTrees, Learner
 from ebbwatch.ml.model import InactivityModel
 from ebbwatch.ml.preparation import Preparation
-from ebbwatch.ml.scoring import predictions
+from ebbwatch.ml.scoring import predictions, with_probability
 from ebbwatch.ml.stacking import BASE_LEARNERS, STANDARD_STACK, Stack, combiner_coefficients
+from ebbwatch.operators.features import FeatureSpec, feature_tables
 from ebbwatch.runtime import literal_rows
+from ebbwatch.sources.warehouse import ParquetWarehouse
 from ebbwatch.validation import InvalidInput
-from tests.support import assert_same_rows, newton_logistic, pairwise_auc, physical_plan, rows_of
+from tests.support import (
+    AS_OF,
+    assert_same_rows,
+    newton_logistic,
+    pairwise_auc,
+    physical_plan,
+    rows_of,
+)
 
 SHORT_LEARNERS = {
     name: replace(learner, stumps=10)
@@ -77,8 +87,38 @@ def test_standard_settings():
         assert (learner.trees, learner.depth, learner.rate, learner.seed) == (150, 7, 0.05, 42)
 
 
-def test_large_leaves_hold_twenty_rows_however_few_there_are(spark):
-    assert BASE_LEARNERS["large_leaves"].estimator(10).getMinInstancesPerNode() == 20
+@pytest.fixture(scope="module")
+def small_book(spark, data_root):
+    """Some five hundred real training rows."""
+    warehouse = ParquetWarehouse(spark, data_root / "sf0.01")
+    return feature_tables(warehouse, [FeatureSpec.holdout_train(AS_OF)])[0]
+
+
+def test_trees_reach_depth_seven_on_a_small_table_and_keep_their_leaf_sizes(small_book):
+    examples = Examples.of(Preparation.fit(small_book).vectors(small_book))
+    for name, least in {"depthwise": 4, "large_leaves": 20, "gradient": 1}.items():
+        model = replace(BASE_LEARNERS[name], trees=5).fit(examples)
+        assert max(tree.depth for tree in model.trees) == 7
+        leaves = model.setLeafCol("leaves").transform(examples.rows).select("leaves").collect()
+        for tree in np.array([row.leaves.toArray() for row in leaves]).T:
+            assert least <= np.unique(tree, return_counts=True)[1].min() < 2 * least + 2
+
+
+def test_the_grids_depths_differ_on_a_small_table(small_book):
+    grid = selection.grid_search(small_book, trees=[3], rate_percents=[5])
+    (_, shallow), (_, deep) = rows_of(grid, "max_depth", "mean_auc")
+    assert shallow != pytest.approx(deep)
+
+
+@pytest.mark.parametrize("name", ["gradient", "adaptive"])
+def test_a_fit_on_several_partitions_equals_that_on_one(train, preparation, monkeypatch, name):
+    vectors = preparation.vectors(train)
+    together = Examples.of(vectors)
+    monkeypatch.setattr(example_layout, "_MOST_ROWS_PER_TASK", 400)
+    apart = Examples.of(vectors)
+    assert [one.rows.rdd.getNumPartitions() for one in (together, apart)] == [1, 5]
+    scores = [with_probability(SHORT_LEARNERS[name].fit(one), vectors) for one in (together, apart)]
+    assert_same_rows(*[rows.select("master_account", "probability") for rows in scores])
 
 
 def test_every_learner_beats_recency_on_later_rows(train, later):

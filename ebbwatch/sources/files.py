@@ -1,12 +1,21 @@
-"""Listing folders and marking them finished, on any file system that Spark can read.
+"""Listing, marking and replacing folders, on any file system that Spark can read.
 
 A job marks a folder only after everything in it is written. Readers and resumed runs go by that
 mark, so work that was cut off is never mistaken for a result.
 """
 
+import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import SparkSession
 
 FINISHED_MARK = "_FINISHED"
+# What Spark and Hadoop writers leave in a folder once all its files are there.
+SUCCESS_MARK = "_SUCCESS"
+
+# Spark's readers pass over folders whose names begin with an underscore.
+_STAGED, _REPLACED = "_staged", "_replaced"
 
 
 def locate(spark: SparkSession, path: str):
@@ -22,27 +31,93 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def mark_finished(spark: SparkSession, folder: str) -> None:
-    """Declare everything in the folder complete."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, located = locate(spark, path)
+    return file_system.exists(located)
+
+
+def mark_finished(spark: SparkSession, folder: str, stamp: str = "") -> None:
+    """Declare everything in the folder complete. The ``stamp`` is by default a unique one."""
     file_system, mark = locate(spark, f"{folder}/{FINISHED_MARK}")
-    file_system.create(mark, True).close()
+    stream = file_system.create(mark, True)
+    try:
+        stream.write((stamp or uuid.uuid4().hex).encode())
+    finally:
+        stream.close()
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether the folder exists and was declared complete."""
+    return exists(spark, f"{folder}/{FINISHED_MARK}")
+
+
+def stamp_of(spark: SparkSession, folder: str) -> str | None:
+    """What the folder was stamped with when it was declared complete; ``None`` if it never was."""
+    if not is_finished(spark, folder):
+        return None
     file_system, mark = locate(spark, f"{folder}/{FINISHED_MARK}")
-    return file_system.exists(mark)
+    stream = file_system.open(mark)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str, name: str, stamp: str = "") -> Iterator[str]:
+    """Give a new path to write to, which becomes the finished ``folder/name`` if the block succeeds.
+
+    Until then, and after any failure, the earlier copy stays as it was. On success it is set aside,
+    not removed: see :func:`replaced`.
+    """
+    unique = f"{name}-{uuid.uuid4().hex}"
+    staged, target = f"{folder}/{_STAGED}/{unique}", f"{folder}/{name}"
+    try:
+        yield staged
+        aside = [(target, f"{folder}/{_REPLACED}/{unique}")] if exists(spark, target) else []
+        with ExitStack() as undo:
+            for source, destination in [*aside, (staged, target)]:
+                _move(spark, source, destination)
+                undo.callback(_move, spark, destination, source)
+            mark_finished(spark, target, stamp)
+            undo.pop_all()
+    finally:
+        file_system, own_leftovers = locate(spark, staged)
+        file_system.delete(own_leftovers, True)
+
+
+def replaced(spark: SparkSession, folder: str) -> list[str]:
+    """The earlier copies that were set aside in a folder, for a retention job to remove."""
+    return [f"{folder}/{_REPLACED}/{name}" for name in subfolders(spark, f"{folder}/{_REPLACED}")]
 
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the folders directly inside ``folder``, sorted; none if it is absent."""
+    """The names of the visible folders directly inside ``folder``, sorted; none if it is absent."""
     file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
     entries = file_system.listStatus(path)
-    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the complete folders directly inside ``folder``, sorted."""
     return [name for name in subfolders(spark, folder) if is_finished(spark, f"{folder}/{name}")]
+
+
+def delivered_subfolders(spark: SparkSession, inbox: str) -> list[str]:
+    """The names of the folders in an inbox that their writer has marked, in either way, sorted."""
+    return [
+        name
+        for name in subfolders(spark, inbox)
+        if any(exists(spark, f"{inbox}/{name}/{mark}") for mark in (SUCCESS_MARK, FINISHED_MARK))
+    ]
+
+
+def _move(spark: SparkSession, source: str, destination: str) -> None:
+    file_system, target = locate(spark, destination)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(locate(spark, source)[1], target):
+        raise OSError(f"could not move {source} to {destination}")

@@ -32,12 +32,16 @@ class TableStore:
         """The names of all finished tables, sorted."""
         return files.finished_subfolders(self.spark, self.folder)
 
+    def stamp(self, name: str) -> str | None:
+        """A value that is new after each save of the table; ``None`` without a finished one."""
+        return files.stamp_of(self.spark, self.path(name))
+
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Store ``rows`` in place of an earlier table of that name, and read them back."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), partitionBy=partition_by)
-        files.mark_finished(self.spark, self.path(name))
-        return self._reader(rows.schema).parquet(self.path(name))
+        """Store ``rows`` and read them back. An earlier table gives way only once they are whole."""
+        path = self.path(name)
+        with files.replacing(self.spark, self.folder, name) as staged:
+            rows.write.parquet(staged, partitionBy=partition_by)
+        return self._reader(rows.schema).parquet(path)
 
     def load(self, name: str, schema: Schema | None = None) -> DataFrame:
         """Read a finished table."""

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
 
 from ebbwatch.jobs.daily_snapshots import DailySnapshots
 from ebbwatch.jobs.features import backfill_snapshots, rebuild_snapshot, store_features
@@ -68,21 +69,25 @@ def test_monthly_run_stops_on_an_empty_extract(make_warehouse, tmp_path):
 def folder(tmp_path_factory):
     return tmp_path_factory.mktemp("forecast")
 
+
 @pytest.fixture(scope="module")
 def april(spark, small_dir, folder):
     return run_forecast(ParquetWarehouse(spark, small_dir), AS_OF, folder, SMALL_FOREST).toArrow()
 
+
 def test_forecast_scores_every_eligible_row_for_the_month(april, small_dir):
     accounts = rows_of(run_sql(ELIGIBLE_SQL, small_dir), "master_account")
     assert april.schema.names == ["forecast_month", "master_account", "prediction", "probability"]
     assert [row[:2] for row in rows_of(april)] == [(day("2025-04-01"), *key) for key in accounts]
 
+
 def test_a_repeated_forecast_reuses_features_and_model(spark, april, folder):
     before = data_files(folder / "runs")
     no_tables = ParquetWarehouse(spark, folder / "nowhere")
     assert_same_rows(run_forecast(no_tables, AS_OF, folder, SMALL_FOREST), april)
     assert data_files(folder / "runs") == before
 
+
 def test_a_stopped_forecast_resumes_and_leaves_other_months(
     spark, small_dir, april, folder, monkeypatch
 ):
@@ -96,6 +101,7 @@ def test_a_stopped_forecast_resumes_and_leaves_other_months(
     assert set(rows_of(stored, "forecast_month")) == {(day("2025-03-01"),), (day("2025-04-01"),)}
     assert before < data_files(folder)
 
+
 def test_trades_of_the_forecast_month_have_no_influence(spark, small_dir, april, tmp_path):
     for table in SOURCE_TABLES:
         rows = pq.read_table(f"{small_dir}/{table.name}.parquet")
@@ -106,6 +112,22 @@ def test_trades_of_the_forecast_month_have_no_influence(spark, small_dir, april,
     assert_same_rows(run_forecast(warehouse, AS_OF, tmp_path / "out", SMALL_FOREST), april)
 
 
+def test_another_learner_or_rebuilt_features_force_a_refit(spark, small_dir, tmp_path, monkeypatch):
+    warehouse, run = ParquetWarehouse(spark, small_dir), tmp_path / "runs" / "2025-04-01"
+    boosting = BoostedTrees(trees=2)
+    run_forecast(warehouse, AS_OF, tmp_path, SMALL_FOREST)
+    run_forecast(warehouse, AS_OF, tmp_path, boosting)
+    (classifier,) = InactivityModel.load(spark, run).classifier.stages
+    assert isinstance(classifier, GBTClassificationModel)
+
+    before = data_files(run / "inactivity_model")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(InactivityModel, "fit", stop)
+        run_forecast(warehouse, AS_OF, tmp_path, boosting, resume=False)
+    run_forecast(warehouse, AS_OF, tmp_path, boosting)
+    assert before and before.isdisjoint(data_files(run / "inactivity_model"))
+
+
 def test_an_empty_extract_does_not_replace_a_stored_table(spark, make_warehouse, tmp_path):
     store = TableStore(spark, tmp_path / "features")
     store.save("training", spark.range(3))
@@ -177,8 +199,8 @@ class TestDailySnapshots:
         table.merge("first", deliveries["first"])
         before, mark = self.current(table), files.mark_finished
 
-        def stop_before_publishing(session, path):
-            return stop() if "/versions/" in path else mark(session, path)
+        def stop_before_publishing(session, path, stamp):
+            return stop() if "/versions/" in path else mark(session, path, stamp)
 
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             patch.setattr(files, "mark_finished", stop_before_publishing)

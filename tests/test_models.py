@@ -182,6 +182,19 @@ def test_saved_stack_scores_the_same_and_replaces_an_earlier_model(
     assert pairwise_auc(scored.is_inactive, scored.probability) > 0.83
 
 
+def test_a_failed_save_leaves_the_earlier_model(spark, preparation, later, tmp_path, monkeypatch):
+    def constant(value: float) -> InactivityModel:
+        statement = f"SELECT *, {value}D AS probability FROM __THIS__"
+        return InactivityModel(preparation, SQLTransformer(statement=statement))
+
+    constant(0.25).save(spark, tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Preparation, "save", lambda *_: 1 / 0)
+        constant(0.75).save(spark, tmp_path)
+    scores = InactivityModel.load(spark, tmp_path).score(later)
+    assert set(rows_of(scores, "probability")) == {(0.25,)}
+
+
 def test_an_unfinished_model_is_not_loaded(spark, tmp_path):
     (tmp_path / "inactivity_model" / "metadata").mkdir(parents=True)
     with pytest.raises(InvalidInput, match="no finished model"):

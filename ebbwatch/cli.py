@@ -76,9 +76,10 @@ _OPTIONS = {
     "--resume": {"action": "store_true", "help": "keep the tables that a stopped run finished"},
     "--fresh": {"action": "store_true", "help": "rebuild this month's features and model"},
     "--every": {"help": "keep running at this interval, such as '1 hour'; omit to catch up once"},
+    "--files-per-batch": {"type": int, "default": 1000, "help": "most files that one batch takes"},
 }
 _SOURCE = ("--input", "--landed", "--loaded-through")
-_STREAM = ("--inbox", "--output", "--every")
+_STREAM = ("--inbox", "--output", "--every", "--files-per-batch")
 
 _commands: dict[Command, Sequence[str]] = {}
 
@@ -188,9 +189,9 @@ def land(spark: SparkSession, args: Namespace) -> None:
 
 @command("--inbox", "--output")
 def merge_daily(spark: SparkSession, args: Namespace) -> None:
-    """Merge each new, complete subfolder of daily rows into the table of current rows."""
+    """Merge each new subfolder of daily rows, once it holds a _SUCCESS or _FINISHED file."""
     reader = spark.read.schema(ACCOUNT_DAILY.schema)
-    names = files.subfolders(spark, args.inbox)
+    names = files.delivered_subfolders(spark, args.inbox)
     deliveries = {name: reader.parquet(f"{args.inbox}/{name}") for name in names}
     DailySnapshots(spark, args.output).merge_all(deliveries)
 
@@ -277,7 +278,7 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _arriving(spark: SparkSession, args: Namespace, table: Table) -> DataFrame:
-    return read_deliveries(spark, f"{args.inbox}/{table.name}", table)
+    return read_deliveries(spark, f"{args.inbox}/{table.name}", table, args.files_per_batch)
 
 
 def _database(entry: dict) -> Database:

@@ -4,6 +4,7 @@ import re
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ebbwatch import cli
@@ -97,12 +98,26 @@ def test_land_then_query_the_landed_tables(run, read, small_dir, tmp_path):
     assert_matches_sql(read("query_recent"), TRAINING_TRADES_SQL, small_dir)
 
 
-def test_merge_daily(spark, run, small_dir, tmp_path):
-    drop_off(f"{small_dir}/account_daily.parquet", tmp_path / "inbox" / "monday")
+def test_merge_daily_waits_until_a_delivery_is_complete(spark, run, small_dir, tmp_path):
+    rows, delivery = pq.read_table(f"{small_dir}/account_daily.parquet"), tmp_path / "inbox/monday"
+    delivery.mkdir(parents=True)
+    pq.write_table(rows[:100], delivery / "first.parquet")
+    run("merge-daily --inbox {out}/inbox --output {out}")
+    assert DailySnapshots(spark, tmp_path).merged_deliveries() == []
+
+    pq.write_table(rows[100:], delivery / "second.parquet")
+    (delivery / "_SUCCESS").touch()
     run("merge-daily --inbox {out}/inbox --output {out}")
     assert_matches_sql(DailySnapshots(spark, tmp_path).read(), CURRENT_DAILY_ROWS_SQL, small_dir)
 
 
+def test_a_backlog_is_taken_in_batches(spark, run, small_dir, tmp_path):
+    drop_off(f"{small_dir}/trades.parquet", tmp_path / "inbox" / "trades")
+    shutil.copy(f"{small_dir}/trades.parquet", tmp_path / "inbox" / "trades")
+    run("stream-last-trade --inbox {out}/inbox --output {out} --files-per-batch 1")
+    assert TableStore(spark, tmp_path / "table" / "changes").names() == ["version=0", "version=1"]
+
+
 @pytest.mark.parametrize(
     ("line", "result"),
     [

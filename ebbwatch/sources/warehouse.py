@@ -18,7 +18,7 @@ _CATALOG_PREFIX = "catalog:"
 
 
 class Warehouse(ABC):
-    """The source tables, each in its declared schema."""
+    """The source tables, each in its declared schema. Reading one that lacks a column fails."""
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
@@ -29,8 +29,7 @@ class Warehouse(ABC):
 
     def verify(self, tables: Iterable[Table] = SOURCE_TABLES) -> None:
         """Fail, naming table and column, unless every declared column is there."""
-        for table in tables:
-            self.read(table)
+        map_concurrently(self.spark, self.read, tables)
 
     def facts(self, table: FactTable, period: Period | None = None) -> DataFrame:
         """Keyed rows dated within ``period``, or all rows, undated ones included."""
@@ -65,22 +64,25 @@ class ParquetWarehouse(Warehouse):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark)
         self.folder = str(folder).rstrip("/")
+        self._checked: set[str] = set()
 
     def path(self, table: Table) -> str:
         """Where the table lies."""
         return f"{self.folder}/{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
+        self._check(table)
         return self.spark.read.schema(table.schema).parquet(self.path(table))
 
     def verify(self, tables: Iterable[Table] = SOURCE_TABLES) -> None:
-        """Check the files' own schemas: under a declared one, a missing column reads as null."""
+        map_concurrently(self.spark, self._check, tables)
 
-        def check(table: Table) -> None:
+    def _check(self, table: Table) -> None:
+        """Look at the files' own schema once: under the declared one, a missing column is null."""
+        if table.name not in self._checked:
             stored = self.spark.read.parquet(self.path(table))
             require_columns(stored, table.schema.names, table.name)
-
-        map_concurrently(self.spark, check, tables)
+            self._checked.add(table.name)
 
 
 class CatalogWarehouse(Warehouse):

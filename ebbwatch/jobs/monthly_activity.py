@@ -1,6 +1,8 @@
 """A stored table of monthly trade and order counts that follows late rows month by month."""
 
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +11,12 @@ from ebbwatch.columns import ACCOUNT, BUSINESS_DATE, LOAD_DATE, MONTH_START
 from ebbwatch.functions.dates import month_start
 from ebbwatch.operators.activity import distinct_days, identified
 from ebbwatch.operators.reshape import stacked
-from ebbwatch.sources.tables import ORDER_HISTORY, TRADES
+from ebbwatch.periods import Period
+from ebbwatch.sources.store import TableStore
+from ebbwatch.sources.tables import ORDER_HISTORY, TRADES, FactTable
 from ebbwatch.sources.warehouse import Warehouse
 
+_NAME = "monthly_activity"
 _SCHEMA = (
     "master_account string, trade_rows bigint, trade_dates bigint, order_quantity bigint,"
     " last_load_date date, month_start date"
@@ -27,43 +32,54 @@ class MonthlyActivity:
 
     def __init__(self, warehouse: Warehouse, folder: str) -> None:
         self.warehouse = warehouse
-        self.path = f"{folder}/monthly_activity"
+        self._store = TableStore(warehouse.spark, folder)
 
     def build(self, loaded_through: date = date.max) -> None:
         """Count all months afresh from the rows loaded up to a day."""
-        self._write(self._events(loaded_through), "static")
+        events = _events(self.warehouse.facts, loaded_through)
+        self._store.save(_NAME, _counts(events), partition_by=MONTH_START)
 
     def refresh(self, loaded_after: date, loaded_through: date = date.max) -> list[date]:
         """Rewrite the months that rows loaded in between belong to, and return those months."""
-        events = self._events(loaded_through)
-        arrivals = events.where(F.col(LOAD_DATE) > loaded_after)
+        first = loaded_after + timedelta(days=1)
+        arrivals = _events(lambda table: self.warehouse.arrivals(table, first), loaded_through)
         months = sorted(row[0] for row in arrivals.select(month_start()).distinct().collect())
         if months:
-            # Plain date ranges, unlike a test of the month, reach the scan.
-            ranges = [
-                f"{BUSINESS_DATE} BETWEEN DATE '{month}' AND last_day(DATE '{month}')"
-                for month in months
-            ]
-            self._write(events.where(" OR ".join(ranges)), "dynamic")
+            writer = self.recount(months, loaded_through).write.partitionBy(MONTH_START)
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self._path, "overwrite")
         return months
 
+    def recount(self, months: Sequence[date], loaded_through: date = date.max) -> DataFrame:
+        """The counts of some months, for which only the facts of those months are read."""
+
+        def facts(table: FactTable) -> DataFrame:
+            periods = Period.covering(months)
+            return reduce(DataFrame.union, [self.warehouse.facts(table, one) for one in periods])
+
+        return _counts(_events(facts, loaded_through))
+
     def read(self) -> DataFrame:
         """The counts, each with the ``last_load_date`` among the rows behind it."""
-        return self.warehouse.spark.read.schema(_SCHEMA).parquet(self.path)
-
-    def _events(self, loaded_through: date) -> DataFrame:
-        shared = (ACCOUNT, BUSINESS_DATE, LOAD_DATE)
-        trades = self.warehouse.facts(TRADES).select(*shared, F.lit(True).alias("is_trade"))
-        orders = self.warehouse.facts(ORDER_HISTORY).select(*shared, "c_order_no")
-        usable = F.col(BUSINESS_DATE).isNotNull() & (F.col(LOAD_DATE) <= loaded_through)
-        return identified(stacked([trades, orders])).where(usable)
-
-    def _write(self, events: DataFrame, overwrite_mode: str) -> None:
-        counts = events.groupBy(ACCOUNT, month_start()).agg(
-            F.count("is_trade").alias("trade_rows"),
-            distinct_days(F.col("is_trade")).alias("trade_dates"),
-            F.count_distinct("c_order_no").alias("order_quantity"),
-            F.max(LOAD_DATE).alias("last_load_date"),
-        )
-        writer = counts.hint("rebalance", MONTH_START).write.partitionBy(MONTH_START)
-        writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
+        return self.warehouse.spark.read.schema(_SCHEMA).parquet(self._path)
+
+    @property
+    def _path(self) -> str:
+        return self._store.path(_NAME)
+
+
+def _events(facts: Callable[[FactTable], DataFrame], loaded_through: date) -> DataFrame:
+    shared = (ACCOUNT, BUSINESS_DATE, LOAD_DATE)
+    trades = facts(TRADES).select(*shared, F.lit(True).alias("is_trade"))
+    orders = facts(ORDER_HISTORY).select(*shared, "c_order_no")
+    usable = F.col(BUSINESS_DATE).isNotNull() & (F.col(LOAD_DATE) <= loaded_through)
+    return identified(stacked([trades, orders])).where(usable)
+
+
+def _counts(events: DataFrame) -> DataFrame:
+    counts = events.groupBy(ACCOUNT, month_start()).agg(
+        F.count("is_trade").alias("trade_rows"),
+        distinct_days(F.col("is_trade")).alias("trade_dates"),
+        F.count_distinct("c_order_no").alias("order_quantity"),
+        F.max(LOAD_DATE).alias("last_load_date"),
+    )
+    return counts.hint("rebalance", MONTH_START)

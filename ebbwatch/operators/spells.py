@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.columns import ACCOUNT, BUSINESS_DATE
 from ebbwatch.functions.dates import recency_days
+from ebbwatch.periods import Period
 
 LONGEST_GAP_DAYS = 30
 
@@ -18,6 +19,28 @@ def single_day_spells(trades: DataFrame) -> DataFrame:
     )
 
 
+def spells_by_stretch(trades: DataFrame, period: Period, gap_days: int) -> DataFrame:
+    """One row per account with ``spells``: an array of its trading in each stretch of the period.
+
+    A stretch is too short to hold a gap, so its first and last trade and their number say all
+    about it. That makes this an aggregate of fixed width, which a stream can keep as its state.
+    """
+    stretch = f"datediff({BUSINESS_DATE}, DATE '{period.start}') div {gap_days + 1}"
+    spells = [
+        f"""struct(min(if(stretch = {n}, {BUSINESS_DATE}, NULL)) AS spell_start,
+                   max(if(stretch = {n}, {BUSINESS_DATE}, NULL)) AS spell_end,
+                   count_if(stretch = {n}) AS trade_rows)"""
+        for n in range((period.end - period.start).days // (gap_days + 1) + 1)
+    ]
+    return (
+        trades.where(period.contains(BUSINESS_DATE))
+        .withColumn("stretch", F.expr(stretch))
+        .groupBy(ACCOUNT)
+        .agg(F.expr(f"array({', '.join(spells)}) AS spells"))
+        .withColumn("spells", F.filter("spells", lambda spell: spell.trade_rows > 0))
+    )
+
+
 def merge_spells(spells: DataFrame, gap_days: int = LONGEST_GAP_DAYS) -> DataFrame:
     """Join an account's spells that overlap or lie at most ``gap_days`` apart.
 

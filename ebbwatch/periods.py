@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -36,6 +37,15 @@ class Period:
         """The ``count`` whole months that precede the month of ``day``."""
         return cls.of_months(shift_month(day, -count), count)
 
+    @classmethod
+    def covering(cls, days: Iterable[date]) -> list[Period]:
+        """The fewest periods that hold exactly the months of these days, oldest first."""
+        periods = []
+        for month in map(cls.of_months, sorted(days)):
+            follows = periods and month.start <= periods[-1].end + timedelta(days=1)
+            periods.append(periods.pop().spanning(month) if follows else month)
+        return periods
+
     @property
     def is_whole_months(self) -> bool:
         """Whether the period starts on a month's first day and ends on a month's last."""

@@ -1,5 +1,6 @@
 """Fact tables in monthly folders, so that a run reads only the months that it needs."""
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -10,14 +11,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ebbwatch.columns import ACCOUNT, BUSINESS_DATE, LOAD_DATE
 from ebbwatch.functions.dates import year_month
-from ebbwatch.runtime import map_concurrently
+from ebbwatch.runtime import literal_rows, map_concurrently
+from ebbwatch.sources import files
 from ebbwatch.sources.store import TableStore
 from ebbwatch.sources.tables import FACT_TABLES, FactTable, Table
 from ebbwatch.sources.warehouse import Warehouse
+from ebbwatch.validation import InvalidInput
 
 FOLDER = "folder"
 NO_ACCOUNT, NO_DATE, FUTURE_DATE = "no_account", "no_date", "future_date"
 
+_BATCH = "loaded_from"
+
 
 def landing_folder() -> Column:
     """A keyed row's month, or the first reason to set it aside."""
@@ -30,36 +35,45 @@ def landing_folder() -> Column:
 
 
 class LandedWarehouse(Warehouse):
-    """Reads facts from ``<folder>/<table>/folder=<month or reason>``, and the rest from ``source``.
+    """Reads facts from ``<table>/loaded_from=<day>/folder=<month or reason>`` under a folder.
 
-    Rows that were set aside stay part of their table, so results equal those on the raw tables.
+    Each batch holds the rows loaded from its day until that of the next batch. Other tables come
+    from ``source``. Rows that were set aside stay part of their table, so results equal those on
+    the raw tables.
     """
 
     def __init__(self, source: Warehouse, folder: str) -> None:
         super().__init__(source.spark)
         self.source = source
-        self.store = TableStore(source.spark, folder)
+        self.folder = str(folder)
 
     def land(self, tables: Sequence[FactTable] = FACT_TABLES, resume: bool = False) -> None:
-        """Copy the tables in from ``source``, each replacing its earlier copy.
+        """Take in what ``source`` has loaded since the last landing; older files stay untouched.
 
+        The latest load day may not be over, so it gets a batch of its own, with which the next
+        landing starts afresh. A repeated or stopped run thus neither loses nor repeats a row.
         Facts arrive in load order, so each task holds few months and no shuffle is needed.
-        With ``resume``, tables that were already landed to the end are left alone.
+        With ``resume``, only tables that were never landed to the end are looked at.
         """
         self.source.verify(tables)
+        pending = [table for table in tables if not (resume and self._is_landed(table))]
+        map_concurrently(self.spark, self._land_table, pending)
 
-        def land_table(table: FactTable) -> None:
-            rows = self.source.facts(table).withColumn(FOLDER, landing_folder())
-            self.store.save(table.name, rows.drop(BUSINESS_DATE), partition_by=FOLDER)
-
-        pending = [table for table in tables if not (resume and self.store.has(table.name))]
-        map_concurrently(self.spark, land_table, pending)
+    def landed(self, table: FactTable, loaded_from: date = date.min) -> DataFrame:
+        """A table as stored: its own columns, the master account and the folder.
 
-    def landed(self, table: FactTable) -> DataFrame:
-        """A table as stored: its own columns, the master account and the folder."""
+        The batches that ended before ``loaded_from`` are not opened.
+        """
+        if not self._is_landed(table):
+            raise InvalidInput(f"{self.folder} holds no landed table named {table.name}")
         added = [name for name in (ACCOUNT, FOLDER) if name not in table.schema.names]
-        fields = [*table.schema, *[StructField(name, StringType()) for name in added]]
-        return self.store.load(table.name, StructType(fields))
+        schema = StructType([*table.schema, *[StructField(name, StringType()) for name in added]])
+        days = self._batch_days(table)
+        if not days:
+            return literal_rows(self.spark, [], schema.toDDL())
+        first = max(bisect_right(days, loaded_from) - 1, 0)
+        names = [f"{_BATCH}={day}" for day in days[first:]]
+        return self._batches(table).load_partitions(names, schema).select(*schema.names)
 
     def inventory(self, tables: Sequence[FactTable] = FACT_TABLES) -> DataFrame:
         """The rows and distinct accounts that each table's folders hold."""
@@ -74,12 +88,36 @@ class LandedWarehouse(Warehouse):
         )
 
     def read(self, table: Table) -> DataFrame:
-        if isinstance(table, FactTable):
-            return self.landed(table).select(*table.schema.names)
-        return self.source.read(table)
+        if table not in FACT_TABLES:
+            return self.source.read(table)
+        return self.landed(table).select(*table.schema.names)
 
     def read_months(self, table: FactTable, first: date, last: date) -> DataFrame:
         folder = F.col(FOLDER)
         in_months = folder.between(*[f"{day.year:04}{day.month:02}" for day in (first, last)])
         dated = self.landed(table).where(in_months | folder.isin(NO_ACCOUNT, FUTURE_DATE))
         return dated.select(*table.schema.names)
+
+    def read_loads(self, table: FactTable, first: date) -> DataFrame:
+        return self.landed(table, loaded_from=first).select(*table.schema.names)
+
+    def _land_table(self, table: FactTable) -> None:
+        batches, days = self._batches(table), self._batch_days(table)
+        rows = self.source.arrivals(table, days[-1]) if days else self.source.facts(table)
+        rows = rows.withColumn(FOLDER, landing_folder()).drop(BUSINESS_DATE)
+        oldest, newest = rows.agg(F.min(LOAD_DATE), F.max(LOAD_DATE)).first()
+        if newest:
+            start, loaded = days[-1] if days else oldest, F.col(LOAD_DATE)
+            if start < newest:
+                batches.save(f"{_BATCH}={start}", rows.where(loaded < newest), FOLDER)
+            batches.save(f"{_BATCH}={newest}", rows.where(loaded == newest), FOLDER)
+        files.mark_finished(self.spark, batches.folder)
+
+    def _is_landed(self, table: FactTable) -> bool:
+        return files.is_finished(self.spark, self._batches(table).folder)
+
+    def _batches(self, table: FactTable) -> TableStore:
+        return TableStore(self.spark, f"{self.folder}/{table.name}")
+
+    def _batch_days(self, table: FactTable) -> list[date]:
+        return [date.fromisoformat(name.partition("=")[2]) for name in self._batches(table).names()]

@@ -43,6 +43,10 @@ class Warehouse(ABC):
         rows = self.read_months(table, since, date.max)
         return table.keyed(rows.where(F.col(table.date_column) >= since))
 
+    def arrivals(self, table: FactTable, first: date) -> DataFrame:
+        """Keyed rows loaded on the day ``first`` or later."""
+        return table.keyed(self.read_loads(table, first).where(F.col(LOAD_DATE) >= first))
+
     def loans(self, period: Period | None = None) -> DataFrame:
         """The loan-days of all lending products in one table, repeats kept."""
         products = [
@@ -57,6 +61,10 @@ class Warehouse(ABC):
         """At least the rows dated in these months. Layouts that can skip the rest override it."""
         return self.read(table)
 
+    def read_loads(self, table: FactTable, first: date) -> DataFrame:
+        """At least the rows loaded from this day on. Layouts that can skip the rest override it."""
+        return self.read(table)
+
 
 class ParquetWarehouse(Warehouse):
     """A folder that holds one file or folder ``<table>.parquet`` per table."""
@@ -112,6 +120,9 @@ class AsLoadedWarehouse(Warehouse):
     def read_months(self, table: FactTable, first: date, last: date) -> DataFrame:
         return self.source.read_months(table, first, last).where(self._had_arrived)
 
+    def read_loads(self, table: FactTable, first: date) -> DataFrame:
+        return self.source.read_loads(table, first).where(self._had_arrived)
+
     def verify(self, tables: Iterable[Table] = SOURCE_TABLES) -> None:
         self.source.verify(tables)
 

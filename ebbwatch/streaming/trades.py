@@ -10,13 +10,12 @@ from ebbwatch.operators.activity import identified
 from ebbwatch.operators.spells import (
     LONGEST_GAP_DAYS,
     merge_spells,
-    single_day_spells,
+    spells_by_stretch,
     with_lapse_flag,
 )
 from ebbwatch.periods import Period
 from ebbwatch.runtime import cached
 from ebbwatch.sources.store import TableStore
-from ebbwatch.sources.upsert_table import DELETED
 from ebbwatch.streaming.base import UpsertStream, is_plausible
 
 
@@ -76,31 +75,30 @@ class ReactivationStream(UpsertStream):
 class TradingSpellStream(UpsertStream):
     """Each account's spells of trading within ``period``; a late trade may extend or join them.
 
-    The stored spells are the only state. A batch is reduced to account-days and merged with the
-    spells of just its accounts, so no task receives a busy account's raw trades.
+    The state is one short row per account, into which trades are summed before they are shuffled.
+    A batch replaces the spells of just its accounts, and never reads the stored table.
     """
 
-    schema = "master_account string, spell_start date, spell_end date, trade_rows bigint"
-    keys = (ACCOUNT, "spell_start")
+    schema = (
+        "master_account string,"
+        " spells array<struct<spell_start: date, spell_end: date, trade_rows: bigint>>"
+    )
+    keys = (ACCOUNT,)
 
     def __init__(
         self, trades: DataFrame, period: Period, folder: str, gap_days: int = LONGEST_GAP_DAYS
     ) -> None:
-        super().__init__(identified(trades).where(period.contains(BUSINESS_DATE)), folder)
+        super().__init__(spells_by_stretch(identified(trades), period, gap_days), folder)
         self.gap_days = gap_days
 
+    def read(self) -> DataFrame:
+        return self.table.read().select(ACCOUNT, F.inline("spells"))
+
     def read_on(self, today: date) -> DataFrame:
         """The stored spells, each marked with whether it has lapsed by ``today``."""
         return with_lapse_flag(self.read(), today, self.gap_days)
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        days = single_day_spells(batch)
-        before = self.table.read(number - 1).join(days.select(ACCOUNT), ACCOUNT, "left_semi")
-        after = merge_spells(before.unionByName(days), self.gap_days)
-        stored = before.select(*self.keys, F.col("trade_rows").alias("stored_rows"))
-        changes = (
-            after.join(stored, list(self.keys), "full")
-            .where(~F.col("trade_rows").eqNullSafe(F.col("stored_rows")))
-            .withColumn(DELETED, F.col("trade_rows").isNull())
-        )
-        self.table.apply(number, changes.drop("stored_rows"))
+        merged = merge_spells(batch.select(ACCOUNT, F.inline("spells")), self.gap_days)
+        spells = F.collect_list(F.struct("spell_start", "spell_end", "trade_rows"))
+        self.table.apply(number, merged.groupBy(ACCOUNT).agg(spells.alias("spells")))

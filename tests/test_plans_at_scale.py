@@ -6,6 +6,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from ebbwatch.jobs.monthly_activity import MonthlyActivity
 from ebbwatch.ml.evaluation import roc_auc
 from ebbwatch.operators import retention, sketches
 from ebbwatch.operators.features import FeatureSpec, feature_table
@@ -14,9 +15,10 @@ from ebbwatch.operators.summary import account_summary
 from ebbwatch.periods import RunDates
 from ebbwatch.plans import audits, features, monthly
 from ebbwatch.plans import retention as retention_plans
-from ebbwatch.sources.tables import ACCOUNT_DAILY, ACCOUNT_LIST, CUSTOMER_DIM, TRADES
+from ebbwatch.sources.landing import LandedWarehouse
+from ebbwatch.sources.tables import ACCOUNT_DAILY, ACCOUNT_LIST, CUSTOMER_DIM, ORDER_HISTORY, TRADES
 from ebbwatch.sources.warehouse import ParquetWarehouse
-from tests.support import AS_OF, day, physical_plan
+from tests.support import AS_OF, assert_same_rows, day, physical_plan
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -90,6 +92,16 @@ def test_call_list_trims_each_branch_before_the_shuffle(warehouse):
     assert re.search(r"WindowGroupLimit .*, 20, Partial", physical_plan(calls))
 
 
+def test_a_recount_opens_only_the_folders_of_its_months(warehouse, tmp_path):
+    landed = LandedWarehouse(warehouse, tmp_path)
+    landed.land([TRADES, ORDER_HISTORY])
+    months = [day("2024-06-01"), day("2025-02-01"), day("2025-03-01")]
+    counts = MonthlyActivity(landed, tmp_path).recount(months)
+    scans = [line for line in physical_plan(counts).splitlines() if "FileScan" in line]
+    assert len(scans) == 4 and all("PartitionFilters: [(((folder" in scan for scan in scans)
+    assert_same_rows(counts, MonthlyActivity(warehouse, tmp_path).recount(months))
+
+
 def test_a_hot_account_month_is_split_in_the_join(spark, warehouse, settings):
     settings(
         {

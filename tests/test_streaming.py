@@ -124,6 +124,18 @@ def test_a_late_trade_joins_two_spells(arriving, deliver, run_with_a_stop, tmp_p
     ]
 
 
+def test_a_batch_touches_only_the_spells_of_its_accounts(
+    spark, arriving, deliver, tmp_path, monkeypatch
+):
+    monkeypatch.delattr(UpsertTable, "read")
+    stream = TradingSpellStream(arriving(TRADES), YEAR, tmp_path / "job")
+    for accounts in ("ab", "b"):
+        deliver(TRADES, *[(account, "2025-03-31") for account in accounts])
+        stream.run()
+    written = spark.read.parquet(str(tmp_path / "job" / "table" / "changes"))
+    assert rows_of(written, "version", "master_account") == [(0, "a"), (0, "b"), (1, "b")]
+
+
 def test_return_date_is_the_earliest_not_the_first_to_arrive(
     spark, arriving, deliver, run_with_a_stop, tmp_path
 ):

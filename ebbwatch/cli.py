@@ -2,9 +2,7 @@
 
 import argparse
 import inspect
-import json
 import logging
-import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -28,7 +26,7 @@ from ebbwatch.plans.reports import REPORTS
 from ebbwatch.plans.retention import last_month_labels
 from ebbwatch.runtime import build_session
 from ebbwatch.sources import files
-from ebbwatch.sources.database import Database
+from ebbwatch.sources.database import DatabaseWarehouse, read_databases
 from ebbwatch.sources.landing import LandedWarehouse
 from ebbwatch.sources.statements import run_statement_file
 from ebbwatch.sources.store import TableStore
@@ -52,7 +50,10 @@ FEATURE_TABLES = {
 
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
-    "--input": {"required": True, "help": "folder of <table>.parquet, or catalog:<namespace>"},
+    "--input": {
+        "required": True,
+        "help": "folder of <table>.parquet, catalog:<namespace> or databases:<JSON file>",
+    },
     "--landed": {"help": "read the facts from this output of 'land' instead"},
     "--output": {"required": True, "help": "folder in which results get subfolders of their own"},
     "--inbox": {"required": True, "help": "folder in whose subfolders deliveries arrive"},
@@ -67,7 +68,6 @@ _OPTIONS = {
     "--last": {"required": True, "help": "end of the range", **_DATE},
     "--loaded-after": {"help": "last load date of the previous run; omit to rebuild", **_DATE},
     "--loaded-through": {"help": "ignore facts that arrived after this day", **_DATE},
-    "--history-start": {"help": "roughly the first date of the daily account rows", **_DATE},
     "--name": {"required": True, "choices": REPORTS, "metavar": "NAME", "help": "%(choices)s"},
     "--months": {"type": int, "default": 18, "help": "whole months that reports on history cover"},
     "--tables": {"nargs": "+", "choices": FEATURE_TABLES, "default": ["train", "score"]},
@@ -171,20 +171,17 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     TableStore(spark, args.output).save(f"query_{args.statement.stem}", rows)
 
 
-@command("--databases", "--as-of", "--output", "--history-start", "--resume")
+@command("--databases", "--as-of", "--output", "--resume")
 def extract(spark: SparkSession, args: Namespace) -> None:
-    """Copy a run's source tables out of their databases."""
-    databases = [_database(entry) for entry in json.loads(args.databases.read_text())]
-    copy = extract_tables(
-        spark, databases, args.as_of, args.output, args.history_start, resume=args.resume
-    )
-    table_sizes(copy).show()
+    """Copy the thirteen months that a monthly run needs out of the databases."""
+    databases = read_databases(args.databases)
+    table_sizes(extract_tables(spark, databases, args.as_of, args.output, resume=args.resume)).show()
 
 
 @command("--input", "--output", "--resume")
 def land(spark: SparkSession, args: Namespace) -> None:
-    """Put the fact tables in monthly folders, setting unusable rows aside."""
-    LandedWarehouse(open_warehouse(spark, args.input), args.output).land(resume=args.resume)
+    """Put newly loaded facts in monthly folders, setting unusable rows aside."""
+    LandedWarehouse(_input(spark, args), args.output).land(resume=args.resume)
 
 
 @command("--inbox", "--output")
@@ -270,8 +267,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(build_session(), args)
 
 
+def _input(spark: SparkSession, args: Namespace) -> Warehouse:
+    kind, _, settings = args.input.partition(":")
+    if kind == "databases":
+        return DatabaseWarehouse(spark, read_databases(settings))
+    return open_warehouse(spark, args.input)
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    warehouse = open_warehouse(spark, args.input)
+    warehouse = _input(spark, args)
     if args.landed:
         warehouse = LandedWarehouse(warehouse, args.landed)
     return AsLoadedWarehouse(warehouse, args.loaded_through) if args.loaded_through else warehouse
@@ -279,9 +283,3 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 def _arriving(spark: SparkSession, args: Namespace, table: Table) -> DataFrame:
     return read_deliveries(spark, f"{args.inbox}/{table.name}", table, args.files_per_batch)
-
-
-def _database(entry: dict) -> Database:
-    """One entry of the settings file. ``secrets`` maps options to the variables that hold them."""
-    secrets = {option: os.environ[name] for option, name in entry.pop("secrets", {}).items()}
-    return Database(options=entry.pop("options") | secrets, **entry)

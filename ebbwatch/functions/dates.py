@@ -49,9 +49,9 @@ def sessions_in_month(month: Column, sessions: Sequence[int] = SESSIONS) -> Colu
     return F.get(F.lit(list(sessions)), month - 1)
 
 
-def per_session(count: Column, sessions: Column | int) -> Column:
-    """A count divided by a number of sessions, to two places."""
-    return F.round(count / sessions, 2)
+def per_session(count: str, sessions: str | int) -> str:
+    """A count divided by a number of sessions, to two places, as SQL text for wide projections."""
+    return f"round(({count}) / {sessions}, 2)"
 
 
 def run_windows(as_of: Column | str) -> dict[str, Column]:

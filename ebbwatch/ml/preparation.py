@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 from ebbwatch.columns import ACCOUNT, LABEL, RECENCY, VECTOR
 from ebbwatch.ml.encoding import CategoryCodes
 from ebbwatch.ml.scaling import Scaling
-from ebbwatch.operators.cleaning import clean
+from ebbwatch.operators.cleaning import clean, input_columns
 from ebbwatch.sources.store import TableStore
 from ebbwatch.validation import require_columns, require_rows
 
@@ -25,16 +25,13 @@ class Preparation:
 
     @classmethod
     def fit(cls, features: DataFrame) -> Preparation:
-        """Fit on the eligible rows of a stored feature table, which is read several times.
-
-        Every cleaned column but account and label becomes an input, in table order.
-        """
+        """Fit on the eligible rows of a stored feature table, which is read several times."""
         require_columns(features, [ACCOUNT], "the training table")
         cleaned = require_rows(clean(features), "the eligible part of the training table")
-        fields = [field for field in cleaned.schema if field.name not in (ACCOUNT, LABEL)]
-        texts = [field.name for field in fields if isinstance(field.dataType, StringType)]
+        inputs = input_columns(cleaned)
+        texts = [name for name in inputs if isinstance(cleaned.schema[name].dataType, StringType)]
         codes = CategoryCodes.fit(cleaned, texts)
-        return cls(codes, Scaling.fit(codes.encode(cleaned), [field.name for field in fields]))
+        return cls(codes, Scaling.fit(codes.encode(cleaned), inputs))
 
     @classmethod
     def load(cls, store: TableStore) -> Preparation:

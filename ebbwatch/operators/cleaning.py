@@ -21,7 +21,7 @@ from ebbwatch.columns import (
     TENURE,
     quoted,
 )
-from ebbwatch.functions.recode import MISSING, UNKNOWN, age_band, date_parts, map_values
+from ebbwatch.functions.recode import MISSING, age_band, date_parts, map_values, replace_unknown
 from ebbwatch.validation import require_columns
 
 # Who is modelled: the code of the retail category, and the youngest and oldest plausible age.
@@ -54,8 +54,9 @@ def is_eligible() -> Column:
 
 def decimals_as_doubles(rows: DataFrame) -> DataFrame:
     """Cast every decimal column to double."""
-    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(quoted(name)).cast("double") for name in decimals})
+    kinds = {quoted(field.name): field.dataType for field in rows.schema}
+    casts = {name for name, kind in kinds.items() if isinstance(kind, DecimalType)}
+    return rows.selectExpr(*[f"double({name}) AS {name}" if name in casts else name for name in kinds])
 
 
 def impute(features: DataFrame) -> DataFrame:
@@ -63,7 +64,8 @@ def impute(features: DataFrame) -> DataFrame:
 
     Account, label and dates stay as they are. Decimals and monthly measures become doubles.
     """
-    return features.selectExpr(*map(_imputed, features.schema))
+    rows = decimals_as_doubles(features)
+    return rows.select(*map(_imputed, rows.schema))
 
 
 def clean(features: DataFrame) -> DataFrame:
@@ -84,17 +86,22 @@ def clean(features: DataFrame) -> DataFrame:
     return impute(features.where(kept).withColumns(derived).drop(LAST_TRADE))
 
 
-def _imputed(field: StructField) -> str:
+def input_columns(cleaned: DataFrame) -> list[str]:
+    """What a model learns from: every cleaned column but account and label, in table order."""
+    return [name for name in cleaned.columns if name not in (ACCOUNT, LABEL)]
+
+
+def _imputed(field: StructField) -> Column:
     name, kind = quoted(field.name), field.dataType
     filler = MISSING if field.name in PROFILE_COLUMNS else 0
     if field.name in (ACCOUNT, LABEL, LAST_TRADE):
-        return name
+        return F.col(name)
     if isinstance(kind, StringType):
-        return f"if({name} != '{UNKNOWN}', {name}, '{filler}') AS {name}"
+        return replace_unknown(name, filler).alias(field.name)
     if isinstance(kind, (DoubleType, FloatType)):
-        return f"coalesce(nanvl({name}, {filler}D), {filler}D) AS {name}"
-    if isinstance(kind, DecimalType) or field.name in (*MONTHLY_COLUMNS, *MONTHLY_MEASURES):
-        return f"coalesce(double({name}), {filler}D) AS {name}"
+        return F.expr(f"coalesce(nanvl({name}, {filler}D), {filler}D) AS {name}")
+    if field.name in (*MONTHLY_COLUMNS, *MONTHLY_MEASURES):
+        return F.expr(f"coalesce(double({name}), {filler}D) AS {name}")
     if isinstance(kind, NumericType):
-        return f"coalesce({name}, {filler}) AS {name}"
-    return name
+        return F.expr(f"coalesce({name}, {filler}) AS {name}")
+    return F.col(name)

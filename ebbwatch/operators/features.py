@@ -22,10 +22,10 @@ from ebbwatch.columns import (
     SUFFIXES,
     TENURE,
 )
-from ebbwatch.functions.dates import SCORING_TRADE_SESSIONS, SESSIONS, recency_days, tenure_years
+from ebbwatch.functions.dates import SCORING_TRADE_SESSIONS, SESSIONS, per_session, recency_days
 from ebbwatch.operators import monthly
 from ebbwatch.operators.activity import TradingCalendar, inactivity_flag
-from ebbwatch.operators.profiles import opening_dates, with_profiles
+from ebbwatch.operators.profiles import known_tenure, with_opening, with_profiles
 from ebbwatch.operators.reshape import MonthlyMaps
 from ebbwatch.periods import Period, RunDates, shift_month
 from ebbwatch.runtime import materialize
@@ -155,8 +155,7 @@ class _AccountHistory:
         self.slots = list(dict.fromkeys(slot for spec in specs for slot in spec.slots()))
         self.maps = self._monthly_maps(warehouse, window) if monthly_columns else None
 
-        opened = opening_dates(warehouse.read(ACCOUNT_DAILY)).withColumn("has_daily", F.lit(True))
-        rows = self.calendar.rows.join(opened, ACCOUNT, "left")
+        rows = with_opening(self.calendar.rows, warehouse.read(ACCOUNT_DAILY))
         if self.maps:
             rows = rows.join(self.maps.rows, ACCOUNT, "left")
         self.rows = with_profiles(rows, warehouse.read(CUSTOMER_DIM))
@@ -170,7 +169,7 @@ class _AccountHistory:
         derived = {
             LAST_TRADE: last_trade,
             RECENCY: recency_days(last_trade, spec.window.end),
-            TENURE: F.when(F.col("has_daily"), tenure_years("open_date", spec.window.end)),
+            TENURE: known_tenure(spec.window.end),
             LABEL: label,
         }
         accounts = rows.where(self.calendar.traded(spec.window)).withColumns(derived)
@@ -212,9 +211,9 @@ class _AccountHistory:
         number, calendar_index = self.slots.index(slot), slot[0].start.month - 1
         if measure == "trading_days":
             dates = self.calendar.trade_dates_sql(*slot)
-            share = f"round(({dates}) / {spec.trade_sessions[calendar_index]}, 2)"
+            share = per_session(dates, spec.trade_sessions[calendar_index])
             return f"if({ACCOUNT} IS NOT NULL AND {dates} > 0, {share}, NULL)"
         if measure == "order_frequency":
             orders = self.maps.cell("order_quantity", number)
-            return f"round({orders} / {spec.order_sessions[calendar_index]}, 2)"
+            return per_session(orders, spec.order_sessions[calendar_index])
         return self.maps.cell(measure, number)

@@ -43,13 +43,12 @@ def trading_ratio(
     """
     years = range(window.start.year, window.end.year + 1)
     dates = sum(distinct_days(F.year(BUSINESS_DATE) == year) for year in years)
-    share = per_session(F.col("trade_dates"), sessions_in_month(F.col(MONTH), sessions))
-    return (
+    counts = (
         trades.where(window.contains(BUSINESS_DATE))
         .groupBy(ACCOUNT, calendar_month())
         .agg(dates.alias("trade_dates"))
-        .withColumn("trading_days", share)
     )
+    return _with_rate(counts, "trading_days", "trade_dates", sessions)
 
 
 def balances(daily: DataFrame, by: Column) -> DataFrame:
@@ -90,8 +89,8 @@ def order_counts(orders: DataFrame, by: Column) -> DataFrame:
 
 def order_frequency(orders: DataFrame, sessions: Sequence[int] = SESSIONS) -> DataFrame:
     """Distinct orders per calendar month, and per session of that month."""
-    frequency = per_session(F.col("order_quantity"), sessions_in_month(F.col(MONTH), sessions))
-    return order_counts(orders, calendar_month()).withColumn("order_frequency", frequency)
+    counts = order_counts(orders, calendar_month())
+    return _with_rate(counts, "order_frequency", "order_quantity", sessions)
 
 
 def loan_counts(loans: DataFrame, by: Column) -> DataFrame:
@@ -125,3 +124,9 @@ def account_month_panel(
             *[F.max(name).alias(name) for name in amounts],
         )
     )
+
+
+def _with_rate(rows: DataFrame, name: str, count: str, sessions: Sequence[int]) -> DataFrame:
+    """Add the column ``count`` per session of each row's calendar month."""
+    counted = rows.withColumn("sessions", sessions_in_month(F.col(MONTH), sessions))
+    return counted.withColumn(name, F.expr(per_session(count, "sessions"))).drop("sessions")

@@ -48,9 +48,19 @@ def tenure(daily: DataFrame, end: date) -> DataFrame:
     return opening_dates(daily).withColumn(TENURE, tenure_years("open_date", end))
 
 
+def with_opening(accounts: DataFrame, daily: DataFrame) -> DataFrame:
+    """Add what :func:`known_tenure` needs: the ``open_date``, and whether the account ``has_daily``."""
+    return accounts.join(opening_dates(daily).withColumn("has_daily", F.lit(True)), ACCOUNT, "left")
+
+
+def known_tenure(end: date) -> Column:
+    """The years from opening to ``end``, which are null for an account without daily rows."""
+    return F.when(F.col("has_daily"), tenure_years("open_date", end))
+
+
 def with_tenure(accounts: DataFrame, daily: DataFrame, end: date) -> DataFrame:
-    """Add the tenure, which is null for an account without daily rows."""
-    return accounts.join(tenure(daily, end).select(ACCOUNT, TENURE), ACCOUNT, "left")
+    """Add the tenure alone."""
+    return with_opening(accounts, daily).select(*accounts.columns, known_tenure(end).alias(TENURE))
 
 
 def with_branch(accounts: DataFrame, customers: DataFrame) -> DataFrame:

@@ -287,10 +287,14 @@ def last_trade_parts(spark: SparkSession, source: Source, as_of: date = AS_OF) -
     return last_trades(spark, source, as_of).withColumns(parts).drop(LAST_TRADE)
 
 
-def scoring_attributes(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
-    """The key and the cleaned inputs of each scoring row, without label or monthly columns."""
-    rows = base_table(open_warehouse(spark, source), FeatureSpec.scoring(as_of))
-    return cleaning.clean(rows).drop(LABEL)
+def model_inputs(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+    """Each eligible row's role, key and 143 cleaned inputs; only training rows have a label."""
+    specs = [FeatureSpec.training(as_of), FeatureSpec.scoring(as_of)]
+    training, scoring = map(cleaning.clean, feature_tables(open_warehouse(spark, source), specs))
+    inputs = cleaning.input_columns(training)
+    labelled = training.select(F.lit("training").alias("role"), ACCOUNT, LABEL, *inputs)
+    unlabelled = scoring.select(F.lit("scoring").alias("role"), ACCOUNT, *inputs)
+    return labelled.unionByName(unlabelled, allowMissingColumns=True)
 
 
 def encoded_attributes(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:

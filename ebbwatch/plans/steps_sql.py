@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from ebbwatch.columns import MONTHLY_MEASURES
+from ebbwatch.columns import MONTHLY_MEASURES, PROFILE_COLUMNS
 from ebbwatch.operators.monthly import BALANCE_MEASURES
 from ebbwatch.plans.features_sql import (
     ACCOUNT_TENURE_SQL,
@@ -17,17 +17,24 @@ from ebbwatch.plans.monthly_sql import (
     TRAINING_WINDOW,
     mean_sql,
 )
-from ebbwatch.plans.preparation_sql import CLEAN_SCORING_SQL, ENCODED_FEATURES_SQL
+from ebbwatch.plans.preparation_sql import (
+    CLEAN_FEATURES_SQL,
+    CLEAN_SCORING_SQL,
+    ENCODED_FEATURES_SQL,
+)
 from ebbwatch.plans.summaries_sql import BALANCE_SUMMARY_SQL, BOOK_SUMMARY_SQL
 
 
-def _wide(long: str, measures: Sequence[str]) -> str:
-    cells = [
+def _cells(measures: Sequence[str]) -> str:
+    return ", ".join(
         f"any_value({name}) FILTER (month = {month}) AS {name}_{month}"
         for name in measures
         for month in range(1, 13)
-    ]
-    return f"SELECT master_account, {', '.join(cells)} FROM ({long}) GROUP BY 1"
+    )
+
+
+def _wide(long: str, measures: Sequence[str]) -> str:
+    return f"SELECT master_account, {_cells(measures)} FROM ({long}) GROUP BY 1"
 
 
 def _each_balance(template: str, table: str = MONTHLY_BALANCES_SQL) -> str:
@@ -145,9 +152,16 @@ SELECT master_account, year(last_trading_date)::INT AS last_trading_year,
        day(last_trading_date)::INT AS last_trading_day
 FROM ({LAST_TRADES_SQL})
 """
-SCORING_ATTRIBUTES_SQL = f"""
-SELECT * EXCLUDE (is_inactive, month, {", ".join(MONTHLY_MEASURES)})
-FROM ({CLEAN_SCORING_SQL}) WHERE month = 1
+MODEL_INPUTS_SQL = f"""
+SELECT role, master_account, is_inactive, last_trading_time, open_time,
+       {", ".join(PROFILE_COLUMNS)}, {_cells(MONTHLY_MEASURES)},
+       last_trading_year, last_trading_month, last_trading_day, age_group
+FROM (SELECT *, row_number() OVER (
+                    PARTITION BY role, master_account, {", ".join(PROFILE_COLUMNS)}, month) AS copy
+      FROM (SELECT 'training' AS role, * FROM ({CLEAN_FEATURES_SQL})
+            UNION ALL SELECT 'scoring', * REPLACE (NULL AS is_inactive) FROM ({CLEAN_SCORING_SQL})))
+GROUP BY role, master_account, is_inactive, last_trading_time, open_time, copy, age_group,
+         {", ".join(PROFILE_COLUMNS)}, last_trading_year, last_trading_month, last_trading_day
 """
 ENCODED_ATTRIBUTES_SQL = f"""
 SELECT master_account, branch_code, channel FROM ({ENCODED_FEATURES_SQL}) WHERE month = 1

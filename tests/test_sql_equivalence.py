@@ -79,7 +79,7 @@ QUERIES = [
     (steps.margin_loans_since, steps_sql.MARGIN_LOANS_SINCE_SQL),
     (steps.open_retail_accounts, steps_sql.OPEN_RETAIL_ACCOUNTS_SQL),
     (steps.accounts_of_known_age, steps_sql.ACCOUNTS_OF_KNOWN_AGE_SQL),
-    (steps.scoring_attributes, steps_sql.SCORING_ATTRIBUTES_SQL),
+    (steps.model_inputs, steps_sql.MODEL_INPUTS_SQL),
     (steps.traders_with_tenure, steps_sql.TRADERS_WITH_TENURE_SQL),
     (steps.traders_with_profiles, steps_sql.TRADERS_WITH_PROFILES_SQL),
     (steps.wide_training_features, steps_sql.WIDE_TRAINING_FEATURES_SQL),

@@ -28,7 +28,7 @@ from ebbwatch.operators.activity import TradingCalendar, inactivity_flag
 from ebbwatch.operators.profiles import known_tenure, with_opening, with_profiles
 from ebbwatch.operators.reshape import MonthlyMaps
 from ebbwatch.periods import Period, RunDates, shift_month
-from ebbwatch.runtime import materialize
+from ebbwatch.runtime import stored
 from ebbwatch.sources.tables import ACCOUNT_DAILY, CUSTOMER_DIM, ORDER_HISTORY, REALIZED_PNL, TRADES
 from ebbwatch.sources.warehouse import Warehouse
 from ebbwatch.validation import require_rows
@@ -121,7 +121,7 @@ def feature_tables(
     folder, and each table is a plain projection of them.
     """
     history = _AccountHistory(warehouse, specs, monthly_columns)
-    rows = materialize(history.rows)
+    rows = stored(history.rows, "account-history")
     for spec in specs:
         require_rows(rows.where(history.calendar.traded(spec.window)), f"the {spec.name} extract")
     return [history.table(rows, spec) for spec in specs]

@@ -2,13 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.columns import ACCOUNT, BUSINESS_DATE, LOAD_DATE, PROFILE_COLUMNS, TENURE
 from ebbwatch.functions.accounts import ATTRIBUTE_DEFAULTS, attribute_or_default, category_code
 from ebbwatch.functions.dates import tenure_years
 
+_PROFILE_SALTS = 1024
+
 
 def distinct_profiles(customers: DataFrame) -> DataFrame:
     """Customer rows without exact repeats. An account whose rows differ keeps them all."""
@@ -29,13 +31,14 @@ def with_profiles(accounts: DataFrame, customers: DataFrame) -> DataFrame:
 def counted_profiles(customers: DataFrame) -> DataFrame:
     """Distinct profiles with defaults, each with the number of profiles that its account has.
 
-    The counts are joined back, because a window would bring all rows without an account, however
-    many, to one task.
+    The counts are taken and joined back per salt, because a window or a plain join would bring all
+    profiles of one account, or all without one, to a single task.
     """
-    profiles = distinct_profiles(customers)
-    counts = profiles.groupBy(F.col(ACCOUNT).alias("owner")).agg(F.count("*").alias("profiles"))
-    counted = profiles.join(counts, F.col(ACCOUNT).eqNullSafe(F.col("owner")))
-    return with_defaults(counted.drop("owner"))
+    salt = F.pmod(F.xxhash64(*PROFILE_COLUMNS), F.lit(_PROFILE_SALTS)).alias("salt")
+    profiles = distinct_profiles(customers).withColumn("part", F.struct(ACCOUNT, salt))
+    total = F.sum("count").over(Window.partitionBy(f"part.{ACCOUNT}")).alias("profiles")
+    counts = profiles.groupBy("part").count().select("part", total)
+    return with_defaults(profiles.join(counts, "part").drop("part"))
 
 
 def opening_dates(daily: DataFrame) -> DataFrame:
@@ -71,7 +74,12 @@ def with_branch(accounts: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def latest_nav(daily: DataFrame, through: date) -> DataFrame:
-    """Each account's last known net asset value; of several for one day, the latest loaded."""
+    """Each account's last known net asset value; of several for one day, the latest loaded.
+
+    Day, load date and value are ranked as one number. Spark aggregates that in a hash table,
+    whereas the maximum of a struct would sort all daily rows.
+    """
     known = daily.where(F.col("nav").isNotNull() & (F.col(BUSINESS_DATE) <= through))
-    latest = F.max(F.struct(BUSINESS_DATE, LOAD_DATE, "nav"))
-    return known.groupBy(ACCOUNT).agg(latest["nav"].alias("nav"))
+    moment = F.unix_date(BUSINESS_DATE) * 2**32 + F.unix_date(LOAD_DATE)
+    rank = moment.cast("decimal(19, 0)") * 10**17 + F.col("nav")
+    return known.groupBy(ACCOUNT).agg(F.max_by("nav", rank).alias("nav"))

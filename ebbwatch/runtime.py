@@ -67,6 +67,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so that later reads skip columns and rows."""
+    spark = rows.sparkSession
+    path = new_folder(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute all of ``rows`` and keep them on the executors for the length of a block."""

@@ -6,11 +6,12 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from ebbwatch.columns import PROFILE_COLUMNS
 from ebbwatch.jobs.monthly_activity import MonthlyActivity
 from ebbwatch.ml.evaluation import roc_auc
 from ebbwatch.operators import retention, sketches
 from ebbwatch.operators.features import FeatureSpec, feature_table
-from ebbwatch.operators.profiles import latest_nav
+from ebbwatch.operators.profiles import counted_profiles, latest_nav
 from ebbwatch.operators.summary import account_summary
 from ebbwatch.periods import RunDates
 from ebbwatch.plans import audits, features, monthly
@@ -18,7 +19,7 @@ from ebbwatch.plans import retention as retention_plans
 from ebbwatch.sources.landing import LandedWarehouse
 from ebbwatch.sources.tables import ACCOUNT_DAILY, ACCOUNT_LIST, CUSTOMER_DIM, ORDER_HISTORY, TRADES
 from ebbwatch.sources.warehouse import ParquetWarehouse
-from tests.support import AS_OF, assert_same_rows, day, physical_plan
+from tests.support import AS_OF, assert_same_rows, day, physical_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -92,6 +93,17 @@ def test_call_list_trims_each_branch_before_the_shuffle(warehouse):
     assert re.search(r"WindowGroupLimit .*, 20, Partial", physical_plan(calls))
 
 
+def test_the_latest_assets_are_found_without_a_sort(warehouse):
+    assert "Sort" not in physical_plan(latest_nav(warehouse.facts(ACCOUNT_DAILY), AS_OF))
+
+
+def test_the_profiles_without_an_account_are_counted_by_all_tasks(spark):
+    texts = [f"'x' AS {name}" for name in PROFILE_COLUMNS[1:]]
+    customers = spark.range(800).selectExpr("string(NULL) master_account", "int(id) age", *texts)
+    tasks = rows_of(counted_profiles(customers).groupBy("profiles", F.spark_partition_id()).count())
+    assert len(tasks) == 8 and all(total == 800 and rows < 200 for total, _, rows in tasks)
+
+
 def test_a_recount_opens_only_the_folders_of_its_months(warehouse, tmp_path):
     landed = LandedWarehouse(warehouse, tmp_path)
     landed.land([TRADES, ORDER_HISTORY])

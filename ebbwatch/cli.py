@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.jobs.customer_periods import CustomerPeriods
 from ebbwatch.jobs.daily_snapshots import DailySnapshots
 from ebbwatch.jobs.database_extract import extract_tables, table_sizes
 from ebbwatch.jobs.features import backfill_snapshots, store_features
@@ -22,6 +23,7 @@ from ebbwatch.ml.scoring import THRESHOLD
 from ebbwatch.ml.stacking import BASE_LEARNERS, STANDARD_STACK
 from ebbwatch.operators.features import FeatureSpec
 from ebbwatch.periods import Period, RunDates
+from ebbwatch.plans.models import point_in_time_backtest
 from ebbwatch.plans.reports import REPORTS
 from ebbwatch.plans.retention import last_month_labels
 from ebbwatch.runtime import build_session
@@ -30,7 +32,14 @@ from ebbwatch.sources.database import DatabaseWarehouse, read_databases
 from ebbwatch.sources.landing import LandedWarehouse
 from ebbwatch.sources.statements import run_statement_file
 from ebbwatch.sources.store import TableStore
-from ebbwatch.sources.tables import ACCOUNT_DAILY, FEATURES, ORDER_HISTORY, TRADES, Table
+from ebbwatch.sources.tables import (
+    ACCOUNT_DAILY,
+    CUSTOMER_HISTORY,
+    FEATURES,
+    ORDER_HISTORY,
+    TRADES,
+    Table,
+)
 from ebbwatch.sources.warehouse import AsLoadedWarehouse, Warehouse, open_warehouse
 from ebbwatch.streaming.base import read_deliveries
 from ebbwatch.streaming.monthly import MonthlyBalanceStream, MonthlyOrderStream
@@ -59,6 +68,7 @@ _OPTIONS = {
     "--inbox": {"required": True, "help": "folder in whose subfolders deliveries arrive"},
     "--model": {"required": True, "help": "folder of the saved model"},
     "--features": {"required": True, "help": "a stored feature table"},
+    "--scores": {"help": "stored forecasts; by default the input's table forecast_scores"},
     "--list": {"required": True, "help": "CSV file with a master_account column"},
     "--statement": {"required": True, "type": Path, "help": "file with one SQL query"},
     "--databases": {"required": True, "type": Path, "help": "JSON file of connection settings"},
@@ -107,10 +117,18 @@ def calls(spark: SparkSession, args: Namespace) -> None:
     prepare_calls(_warehouse(spark, args), args.as_of, args.output)
 
 
-@command(*_SOURCE, "--as-of", "--output")
+@command(*_SOURCE, "--as-of", "--output", "--threshold")
 def review(spark: SparkSession, args: Namespace) -> None:
     """Show how the stored forecasts of past months turned out."""
-    review_forecasts(_warehouse(spark, args), args.as_of, args.output).sort("forecast_month").show()
+    months = review_forecasts(_warehouse(spark, args), args.as_of, args.output, args.threshold)
+    months.sort("forecast_month").show()
+
+
+@command(*_SOURCE, "--first", "--last", "--output")
+def backtest(spark: SparkSession, args: Namespace) -> None:
+    """Replay the forecasts of a range of months from what each run day could know."""
+    replayed = point_in_time_backtest(spark, _warehouse(spark, args), args.first, args.last)
+    TableStore(spark, args.output).save("backtest", replayed)
 
 
 @command(*_SOURCE, "--as-of", "--model", "--output", "--learner", "--threshold")
@@ -154,13 +172,14 @@ def export_summary(spark: SparkSession, args: Namespace) -> None:
     export_account_summary(_warehouse(spark, args), args.list, args.since, args.as_of, args.output)
 
 
-@command(*_SOURCE, "--name", "--as-of", "--months", "--output")
+@command(*_SOURCE, "--name", "--as-of", "--months", "--scores", "--threshold", "--output")
 def report(spark: SparkSession, args: Namespace) -> None:
     """Store a ready-made report under its name."""
     query, history = REPORTS[args.name], Period.months_before(args.as_of, args.months)
-    dates = {"as_of": args.as_of, "period": history, "since": history.start}
-    wanted = dates.keys() & inspect.signature(query).parameters
-    rows = query(spark, _warehouse(spark, args), **{name: dates[name] for name in wanted})
+    offered = {"as_of": args.as_of, "period": history, "since": history.start}
+    offered |= {"scores": args.scores, "threshold": args.threshold}
+    wanted = offered.keys() & inspect.signature(query).parameters
+    rows = query(spark, _warehouse(spark, args), **{name: offered[name] for name in wanted})
     TableStore(spark, args.output).save(args.name, rows)
 
 
@@ -187,10 +206,13 @@ def land(spark: SparkSession, args: Namespace) -> None:
 @command("--inbox", "--output")
 def merge_daily(spark: SparkSession, args: Namespace) -> None:
     """Merge each new subfolder of daily rows, once it holds a _SUCCESS or _FINISHED file."""
-    reader = spark.read.schema(ACCOUNT_DAILY.schema)
-    names = files.delivered_subfolders(spark, args.inbox)
-    deliveries = {name: reader.parquet(f"{args.inbox}/{name}") for name in names}
-    DailySnapshots(spark, args.output).merge_all(deliveries)
+    DailySnapshots(spark, args.output).merge_all(_delivered(spark, args, ACCOUNT_DAILY))
+
+
+@command("--inbox", "--output")
+def merge_customers(spark: SparkSession, args: Namespace) -> None:
+    """Merge each new subfolder of customer changes, once it holds a _SUCCESS or _FINISHED file."""
+    CustomerPeriods(spark, args.output).merge_all(_delivered(spark, args, CUSTOMER_HISTORY))
 
 
 @command(*_SOURCE, "--output", "--loaded-after")
@@ -281,5 +303,10 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return AsLoadedWarehouse(warehouse, args.loaded_through) if args.loaded_through else warehouse
 
 
+def _delivered(spark: SparkSession, args: Namespace, table: Table) -> dict[str, DataFrame]:
+    reader, names = spark.read.schema(table.schema), files.delivered_subfolders(spark, args.inbox)
+    return {name: reader.parquet(f"{args.inbox}/{name}") for name in names}
+
+
 def _arriving(spark: SparkSession, args: Namespace, table: Table) -> DataFrame:
     return read_deliveries(spark, f"{args.inbox}/{table.name}", table, args.files_per_batch)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.columns import ACCOUNT, LOAD_DATE
 from ebbwatch.functions.dates import year_month
+from ebbwatch.operators.validity import current_rows
 from ebbwatch.runtime import literal_rows
 from ebbwatch.sources import files
 from ebbwatch.sources.store import TableStore
@@ -17,16 +18,6 @@ _KEYS = [ACCOUNT, ACCOUNT_DAILY.date_column]
 _MONTH = "report_month"
 
 
-def current_rows(daily: DataFrame) -> DataFrame:
-    """One whole row per account and day: the latest loaded, then the greatest, null being least.
-
-    As this order is total, the result does not depend on the order or repetition of the rows.
-    """
-    values = [name for name in daily.columns if name not in (*_KEYS, LOAD_DATE)]
-    winners = daily.groupBy(*_KEYS).agg(F.max(F.struct(LOAD_DATE, *values)).alias("winner"))
-    return winners.select(*_KEYS, "winner.*").select(*daily.columns)
-
-
 class DailySnapshots:
     """The table, kept by month. A merge writes the months that it touches as a new version.
 
@@ -58,7 +49,7 @@ class DailySnapshots:
 
         usable, month = rows.where(has_key), year_month(ACCOUNT_DAILY.date_column)
         touched = {row[0] for row in usable.select(month).distinct().collect()}
-        merged = current_rows(self.read(touched).union(usable)).withColumn(_MONTH, month)
+        merged = current_rows(self.read(touched).union(usable), _KEYS).withColumn(_MONTH, month)
         self._versions.save(f"{len(self._versions.names()):06}-{name}", merged, partition_by=_MONTH)
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:

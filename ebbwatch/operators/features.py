@@ -27,9 +27,18 @@ from ebbwatch.operators import monthly
 from ebbwatch.operators.activity import TradingCalendar, inactivity_flag
 from ebbwatch.operators.profiles import known_tenure, with_opening, with_profiles
 from ebbwatch.operators.reshape import MonthlyMaps
+from ebbwatch.operators.validity import profiles_on
 from ebbwatch.periods import Period, RunDates, shift_month
 from ebbwatch.runtime import stored
-from ebbwatch.sources.tables import ACCOUNT_DAILY, CUSTOMER_DIM, ORDER_HISTORY, REALIZED_PNL, TRADES
+from ebbwatch.sources.tables import (
+    ACCOUNT_DAILY,
+    CUSTOMER_DIM,
+    CUSTOMER_HISTORY,
+    FACT_TABLES,
+    ORDER_HISTORY,
+    REALIZED_PNL,
+    TRADES,
+)
 from ebbwatch.sources.warehouse import Warehouse
 from ebbwatch.validation import require_rows
 
@@ -109,7 +118,7 @@ class FeatureSpec:
 def feature_table(warehouse: Warehouse, spec: FeatureSpec) -> DataFrame:
     """All 142 columns, with one row per trading account and distinct customer profile."""
     history = _AccountHistory(warehouse, [spec])
-    return history.table(history.rows, spec)
+    return history.table(with_profiles(history.rows, warehouse.read(CUSTOMER_DIM)), spec)
 
 
 def feature_tables(
@@ -121,10 +130,20 @@ def feature_tables(
     folder, and each table is a plain projection of them.
     """
     history = _AccountHistory(warehouse, specs, monthly_columns)
-    rows = stored(history.rows, "account-history")
-    for spec in specs:
-        require_rows(rows.where(history.calendar.traded(spec.window)), f"the {spec.name} extract")
-    return [history.table(rows, spec) for spec in specs]
+    rows = stored(with_profiles(history.rows, warehouse.read(CUSTOMER_DIM)), "account-history")
+    return [history.checked_table(rows, spec) for spec in specs]
+
+
+def dated_feature_tables(warehouse: Warehouse, specs: Sequence[FeatureSpec]) -> list[DataFrame]:
+    """Like :func:`feature_tables`, with the customer attributes that held as each window ended."""
+    history, changes = _AccountHistory(warehouse, specs), warehouse.read(CUSTOMER_HISTORY)
+    accounts = stored(history.rows, "account-history")
+
+    def table(spec: FeatureSpec) -> DataFrame:
+        rows = with_profiles(accounts, profiles_on(changes, spec.window.end))
+        return history.checked_table(stored(rows, "account-history"), spec)
+
+    return [table(spec) for spec in specs]
 
 
 def labelled_layouts(warehouse: Warehouse, as_of: date) -> dict[str, DataFrame]:
@@ -136,11 +155,11 @@ def labelled_layouts(warehouse: Warehouse, as_of: date) -> dict[str, DataFrame]:
 def base_table(warehouse: Warehouse, spec: FeatureSpec) -> DataFrame:
     """The rows of :func:`feature_table` without the monthly columns or the cost of them."""
     history = _AccountHistory(warehouse, [spec], monthly_columns=False)
-    return history.table(history.rows, spec)
+    return history.table(with_profiles(history.rows, warehouse.read(CUSTOMER_DIM)), spec)
 
 
 class _AccountHistory:
-    """Everything that some feature tables need, in one row per account and profile.
+    """Everything that some feature tables need from the facts, in one row per account.
 
     Each source is reduced to one row per account before any join. The joins are therefore
     one-to-one and share one partitioning, whatever an account's share of the raw rows.
@@ -155,13 +174,17 @@ class _AccountHistory:
         self.slots = list(dict.fromkeys(slot for spec in specs for slot in spec.slots()))
         self.maps = self._monthly_maps(warehouse, window) if monthly_columns else None
 
-        rows = with_opening(self.calendar.rows, warehouse.read(ACCOUNT_DAILY))
+        self.rows = with_opening(self.calendar.rows, warehouse.read(ACCOUNT_DAILY))
         if self.maps:
-            rows = rows.join(self.maps.rows, ACCOUNT, "left")
-        self.rows = with_profiles(rows, warehouse.read(CUSTOMER_DIM))
+            self.rows = self.rows.join(self.maps.rows, ACCOUNT, "left")
+
+    def checked_table(self, rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+        """The :meth:`table` of stored rows. Fails if it is empty."""
+        require_rows(rows.where(self.calendar.traded(spec.window)), f"the {spec.name} extract")
+        return self.table(rows, spec)
 
     def table(self, rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-        """Project :attr:`rows`, or a stored copy of them, to one feature table."""
+        """Project :attr:`rows`, with customer profiles added, to one feature table."""
         last_trade = self.calendar.last_trade(spec.window)
         label = F.lit(None).cast("int")
         if spec.label_period:
@@ -177,6 +200,7 @@ class _AccountHistory:
 
     def _monthly_maps(self, warehouse: Warehouse, window: Period) -> MonthlyMaps:
         """Balances, sales, orders and loans per slot. A row counts in each slot with its month."""
+        warehouse.verify(FACT_TABLES)
         cases = []
         for month in window.months():
             numbers = ", ".join(str(n) for n, slot in enumerate(self.slots) if month in slot)

@@ -5,5 +5,6 @@ from datetime import date
 from ebbwatch.periods import Period
 
 AS_OF = date(2025, 4, 15)
+FIRST_REPLAYED = date(2025, 2, 1)
 SUMMARY_SINCE = date(2023, 10, 1)
 HISTORY = Period(date(2023, 9, 1), date(2025, 4, 30))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.columns import ACCOUNT, LOAD_DATE, MONTH_START
+from ebbwatch.jobs.customer_periods import CustomerPeriods
 from ebbwatch.jobs.daily_snapshots import DailySnapshots
 from ebbwatch.jobs.monthly_activity import MonthlyActivity
 from ebbwatch.periods import RunDates
@@ -14,7 +15,7 @@ from ebbwatch.plans.defaults import AS_OF
 from ebbwatch.runtime import new_folder
 from ebbwatch.sources.landing import LandedWarehouse
 from ebbwatch.sources.statements import run_statement_file
-from ebbwatch.sources.tables import ACCOUNT_DAILY
+from ebbwatch.sources.tables import ACCOUNT_DAILY, CUSTOMER_HISTORY
 from ebbwatch.sources.warehouse import Source, open_warehouse
 
 
@@ -33,19 +34,20 @@ def dated_query_extract(spark: SparkSession, source: Source, as_of: date = AS_OF
 
 def daily_snapshot_upsert(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Merge the daily rows loaded before, during and after last month into one row per day."""
-    daily = open_warehouse(spark, source).read(ACCOUNT_DAILY)
-    month = RunDates(as_of).label_month
     snapshots = DailySnapshots(spark, new_folder(spark, "daily-snapshots"))
-    snapshots.merge_all(
-        {
-            "history": daily.where(F.col(LOAD_DATE) < month.start),
-            "last_month": daily.where(month.contains(LOAD_DATE)),
-            "since": daily.where(F.col(LOAD_DATE) > month.end),
-        }
-    )
+    snapshots.merge_all(_deliveries(open_warehouse(spark, source).read(ACCOUNT_DAILY), as_of))
     return snapshots.read()
 
 
+def customer_validity_periods(
+    spark: SparkSession, source: Source, as_of: date = AS_OF
+) -> DataFrame:
+    """Merge the customer changes loaded before, during and after last month into periods."""
+    periods = CustomerPeriods(spark, new_folder(spark, "customer-periods"))
+    periods.merge_all(_deliveries(open_warehouse(spark, source).read(CUSTOMER_HISTORY), as_of))
+    return periods.read()
+
+
 def monthly_activity_refresh(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Store monthly counts as known on the first of the month, then take in the later rows."""
     run_day = RunDates(as_of).forecast_month.start
@@ -56,3 +58,12 @@ def monthly_activity_refresh(spark: SparkSession, source: Source, as_of: date =
     return table.read().select(
         ACCOUNT, MONTH_START, "trade_rows", "trade_dates", "order_quantity", refreshed
     )
+
+
+def _deliveries(rows: DataFrame, as_of: date) -> dict[str, DataFrame]:
+    month = RunDates(as_of).label_month
+    return {
+        "history": rows.where(F.col(LOAD_DATE) < month.start),
+        "last_month": rows.where(month.contains(LOAD_DATE)),
+        "since": rows.where(F.col(LOAD_DATE) > month.end),
+    }

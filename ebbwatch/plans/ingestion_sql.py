@@ -43,6 +43,23 @@ QUALIFY row_number() OVER (
              total_cash_out DESC NULLS LAST, is_login DESC NULLS LAST) = 1
 """
 
+CUSTOMER_PERIODS_SQL = """
+WITH days AS (
+    SELECT DISTINCT ON (master_account, valid_from)
+           *, (age, gender, branch_code, channel, customer_category) AS profile
+    FROM customer_history WHERE master_account IS NOT NULL AND valid_from IS NOT NULL
+    ORDER BY load_date DESC, age DESC NULLS LAST, gender DESC NULLS LAST,
+             branch_code DESC NULLS LAST, channel DESC NULLS LAST,
+             customer_category DESC NULLS LAST),
+starts AS (
+    FROM days QUALIFY profile IS DISTINCT FROM
+        lag(profile) OVER (PARTITION BY master_account ORDER BY valid_from))
+SELECT master_account, valid_from,
+       lead(valid_from) OVER (PARTITION BY master_account ORDER BY valid_from) - 1 AS valid_to,
+       age, gender, branch_code, channel, customer_category
+FROM starts
+"""
+
 MONTHLY_ACTIVITY_SQL = """
 WITH events AS (
     SELECT account_code AS code, trading_date AS day, trading_date, NULL AS c_order_no, load_date

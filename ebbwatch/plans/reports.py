@@ -1,6 +1,15 @@
 """The ready-made queries that the command line offers as reports."""
 
-from ebbwatch.plans import audits, estimates, features, models, monthly, retention, summaries
+from ebbwatch.plans import (
+    audits,
+    estimates,
+    features,
+    forecasts,
+    models,
+    monthly,
+    retention,
+    summaries,
+)
 
 _QUERIES = (
     audits.source_quality_report,
@@ -28,6 +37,10 @@ _QUERIES = (
     models.boosting_grid_search,
     models.rolling_backtest,
     models.feature_importance,
+    forecasts.forecast_review,
+    forecasts.forecast_calibration,
+    forecasts.forecast_flag_changes,
+    forecasts.explained_call_list,
     features.inactivity_label_history,
     monthly.account_month_panel,
     summaries.book_summary,

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DateType,
     DecimalType,
@@ -124,6 +125,25 @@ CUSTOMER_DIM = Table(
         customer_category=_TEXT,
     ),
 )
+CUSTOMER_HISTORY = Table(
+    "customer_history",
+    _schema(
+        master_account=_TEXT,
+        valid_from=_DATE,
+        **{field.name: field.dataType for field in CUSTOMER_DIM.schema[1:]},
+        load_date=_DATE,
+    ),
+)
+FORECAST_SCORES = Table(
+    "forecast_scores",
+    _schema(
+        master_account=_TEXT,
+        forecast_month=_DATE,
+        probability=_DOUBLE,
+        contributions=ArrayType(_schema(feature=_TEXT, contribution=_DOUBLE)),
+        load_date=_DATE,
+    ),
+)
 ACCOUNT_LIST = Table("account_list", _schema(master_account=_TEXT))
 
 LOAN_TABLES = {"margin": MARGIN_LOANS, "linked": LINKED_LOANS, "advance": ADVANCE_LOANS}

@@ -1,4 +1,4 @@
-"""A keyed table on plain Parquet, to which streams write only the rows that changed."""
+"""A keyed table on plain Parquet, to which streams and merges write only the rows that changed."""
 
 from collections.abc import Sequence
 
@@ -33,6 +33,10 @@ class UpsertTable:
         self._changes = TableStore(spark, f"{folder}/changes")
         self._snapshots = TableStore(spark, f"{folder}/snapshots")
 
+    def next_version(self) -> int:
+        """The number after that of the latest change set, for writers that keep no count."""
+        return max(_versions(self._changes), default=-1) + 1
+
     def apply(self, version: int, changes: DataFrame) -> None:
         """Insert or replace one row per key, or remove the key where ``_deleted`` is true."""
         if DELETED not in changes.columns:

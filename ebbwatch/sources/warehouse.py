@@ -106,7 +106,7 @@ class CatalogWarehouse(Warehouse):
 
 
 class AsLoadedWarehouse(Warehouse):
-    """Another warehouse as it stood on a past day, without the facts that arrived later."""
+    """Another warehouse as it stood on a past day, without the rows that arrived later."""
 
     def __init__(self, source: Warehouse, day: date) -> None:
         super().__init__(source.spark)
@@ -115,7 +115,7 @@ class AsLoadedWarehouse(Warehouse):
 
     def read(self, table: Table) -> DataFrame:
         rows = self.source.read(table)
-        return rows.where(self._had_arrived) if isinstance(table, FactTable) else rows
+        return rows.where(self._had_arrived) if LOAD_DATE in table.schema.names else rows
 
     def read_months(self, table: FactTable, first: date, last: date) -> DataFrame:
         return self.source.read_months(table, first, last).where(self._had_arrived)

@@ -42,6 +42,15 @@ ODD_ROWS = {
         ("ＺＺＺＺＺＺ", 80, "unknown", "Ｂ1", "Ａ", "KDS"),
     ],
     "account_list": [('a,"b\n ',), ("😀😀😀😀😀😀",), ("      ",), ("",), ("master_account",)],
+    "forecast_scores": [
+        ("      ", "2025-04-01", 0.45, [("Ｚ", 0.5), ("a", float("inf")), (None, 2.0)]),
+        ("      ", "2025-04-01", 0.45, [("😀", 0.5), ("b", float("nan")), None]),
+        ("      ", "2025-04-01", 0.44, [("c", 9.0)]),
+        ("      ", "2025-04-01", float("nan")),
+        ("      ", "2025-03-02", 0.9),
+        ("      ", "2025-05-01", 0.9),
+        ("      ", "1900-01-01", 0.9),
+    ],
 }
 
 

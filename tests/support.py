@@ -14,9 +14,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ebbwatch.sources.tables import ACCOUNT_LIST, SOURCE_TABLES, Table
-
-ALL_TABLES = (*SOURCE_TABLES, ACCOUNT_LIST)
+from ebbwatch.sources.tables import (
+    ACCOUNT_LIST,
+    CUSTOMER_HISTORY,
+    FORECAST_SCORES,
+    SOURCE_TABLES,
+    Table,
+)
+
+ALL_TABLES = (*SOURCE_TABLES, ACCOUNT_LIST, CUSTOMER_HISTORY, FORECAST_SCORES)
 AS_OF = date(2025, 4, 15)
 
 day = date.fromisoformat

@@ -8,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from ebbwatch import cli
+from ebbwatch.jobs.customer_periods import CustomerPeriods
 from ebbwatch.jobs.daily_snapshots import DailySnapshots
 from ebbwatch.ml.learners import BoostedTrees
 from ebbwatch.ml.model import InactivityModel
 from ebbwatch.ml.scoring import SCORES_SCHEMA
 from ebbwatch.ml.stacking import Stack
-from ebbwatch.plans.ingestion_sql import CURRENT_DAILY_ROWS_SQL
+from ebbwatch.plans.ingestion_sql import CURRENT_DAILY_ROWS_SQL, CUSTOMER_PERIODS_SQL
 from ebbwatch.plans.steps_sql import TRAINING_TRADES_SQL
 from ebbwatch.runtime import literal_rows
 from ebbwatch.sources.store import TableStore
@@ -76,13 +77,15 @@ def test_review_measures_only_months_that_have_ended(spark, run, make_warehouse,
     trades = [("b", "2025-03-31", "2025-04-01"), ("c", "2025-03-03", "2025-04-09")]
     line = f"review --input {make_warehouse(trades=trades).folder} --output {tmp_path}"
 
-    def printed_rows(options: str) -> list[str]:
+    def printed_rows(options: str) -> dict[str, list[float]]:
         run(f"{line} {options}")
-        return re.findall(r"2025.*\d", capsys.readouterr().out.replace(" ", ""))
+        lines = re.findall(r"2025.*\d", capsys.readouterr().out)
+        return {month: [*map(float, rest)] for month, *rest in (row.split("|") for row in lines)}
 
-    assert printed_rows("--as-of 2025-04-15") == ["2025-03-01|3|1|0.5|1.0|1.0"]
-    early = printed_rows("--as-of 2025-04-15 --loaded-through 2025-04-01")
-    assert early == ["2025-03-01|3|2|0.5|0.5|0.5"]
+    complete = pytest.approx([3, 1, 2, 1, 0.5, 1.0, 1.6 / 3, 0.38 / 3, 1.0])
+    assert printed_rows("--as-of 2025-04-15") == {"2025-03-01": complete}
+    early = pytest.approx([3, 2, 2, 1, 0.5, 0.5, 1.6 / 3, 1.18 / 3, 0.5])
+    assert printed_rows("--as-of 2025-04-15 --loaded-through 2025-04-01") == {"2025-03-01": early}
     with pytest.raises(InvalidInput, match="no forecast"):
         printed_rows("--as-of 2025-03-31")
 
@@ -111,6 +114,13 @@ def test_merge_daily_waits_until_a_delivery_is_complete(spark, run, small_dir, t
     assert_matches_sql(DailySnapshots(spark, tmp_path).read(), CURRENT_DAILY_ROWS_SQL, small_dir)
 
 
+def test_merge_customers(spark, run, small_dir, tmp_path):
+    drop_off(f"{small_dir}/customer_history.parquet", tmp_path / "inbox" / "monday")
+    (tmp_path / "inbox" / "monday" / "_FINISHED").touch()
+    run("merge-customers --inbox {out}/inbox --output {out}")
+    assert_matches_sql(CustomerPeriods(spark, tmp_path).read(), CUSTOMER_PERIODS_SQL, small_dir)
+
+
 def test_a_backlog_is_taken_in_batches(spark, run, small_dir, tmp_path):
     drop_off(f"{small_dir}/trades.parquet", tmp_path / "inbox" / "trades")
     shutil.copy(f"{small_dir}/trades.parquet", tmp_path / "inbox" / "trades")
@@ -124,6 +134,7 @@ def test_a_backlog_is_taken_in_batches(spark, run, small_dir, tmp_path):
         ("backfill --input {data} --first 2025-04-01 --last 2025-04-01", "as_of_month=2025-04-01"),
         ("report --input {data} --as-of 2025-03-15 --name book_summary", "book_summary"),
         ("report --input {data} --as-of 2025-03-15 --name trading_spells", "trading_spells"),
+        ("report --input {data} --as-of 2025-03-15 --name forecast_review", "forecast_review"),
         ("refresh-activity --input {data}", "monthly_activity"),
         ("refresh-activity --input {data} --loaded-after 2025-04-01", "monthly_activity"),
         ("stream-last-trade --inbox {out}/inbox", "table/changes"),

@@ -7,6 +7,8 @@ from ebbwatch.plans import (
     audits_sql,
     features,
     features_sql,
+    forecasts,
+    forecasts_sql,
     ingestion,
     ingestion_sql,
     monthly,
@@ -53,6 +55,10 @@ QUERIES = [
     (ingestion.dated_query_extract, ingestion_sql.DAILY_BOOK_ACTIVITY_SQL),
     (ingestion.daily_snapshot_upsert, ingestion_sql.CURRENT_DAILY_ROWS_SQL),
     (ingestion.monthly_activity_refresh, ingestion_sql.MONTHLY_ACTIVITY_SQL),
+    (ingestion.customer_validity_periods, ingestion_sql.CUSTOMER_PERIODS_SQL),
+    (forecasts.forecast_review, forecasts_sql.FORECAST_REVIEW_SQL),
+    (forecasts.forecast_flag_changes, forecasts_sql.FLAG_CHANGES_SQL),
+    (forecasts.explained_call_list, forecasts_sql.EXPLAINED_CALLS_SQL),
     (audits.source_quality_report, audits_sql.SOURCE_QUALITY_SQL),
     (audits.validate_extracts, audits_sql.EXTRACT_REPORT_SQL),
     (audits.eligibility_rejects, audits_sql.ELIGIBILITY_REJECTS_SQL),

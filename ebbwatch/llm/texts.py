@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -40,6 +41,30 @@ def map_texts(text: Column | str, prepare: Callable[[], TextWorker], returns: st
             megabyte of whole texts at a time, which bounds what it builds from them.
         returns: the Spark type of the worker's values.
     """
+    return _map_bytes(or_empty(text).cast("binary"), prepare, returns)
+
+
+def compressed(text: Column | str) -> Column:
+    """The text as a Zstandard frame. Spark's own shuffle codec hardly shrinks prose; this halves it."""
+
+    def prepare() -> TextWorker:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        return lambda texts: [compress(text) for text in texts]
+
+    return map_texts(text, prepare, "binary")
+
+
+def decompressed(frame: Column | str) -> Column:
+    """The text that :func:`compressed` was given."""
+
+    def prepare() -> TextWorker:
+        decompress = zstandard.ZstdDecompressor().decompress
+        return lambda frames: [decompress(frame) for frame in frames]
+
+    return _map_bytes(frame, prepare, "binary").cast("string")
+
+
+def _map_bytes(values: Column | str, prepare: Callable[[], TextWorker], returns: str) -> Column:
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     @F.arrow_udf(returns)
@@ -50,7 +75,7 @@ def map_texts(text: Column | str, prepare: Callable[[], TextWorker], returns: st
                 worker = worker or prepare()
                 yield pa.array(worker(texts), arrow_type)
 
-    return each_text(or_empty(text).cast("binary"))
+    return each_text(values)
 
 
 def _portions(texts: Iterable[bytes]) -> Iterator[list[bytes]]:

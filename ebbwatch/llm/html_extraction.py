@@ -31,7 +31,7 @@ def extract_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
         Per row: ``page_id``, ``url`` and ``text``, its blocks in page order and parted by an empty
         line, with character references decoded and white space made single. Null, empty and
         broken markup give what text they have, or the empty one. A page whose URL has no host is
-        judged by its markup alone. Pages of a host with equal text count once in its tree.
+        a site of its own. Pages of a host with equal text count once in its tree.
         Repeated rows and null ids pass through, other columns are ignored; no rows give no rows.
     """
 
@@ -60,7 +60,7 @@ def extract_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
 
 
 def _skeletons(parsed: DataFrame) -> DataFrame:
-    """The outlines of the pages with a host, each block's text replaced by its hash and length."""
+    """The outlines with their ``site``, each block's text replaced by its hash and length."""
 
     def measured(block: Column) -> Column:
         return F.struct(
@@ -69,9 +69,10 @@ def _skeletons(parsed: DataFrame) -> DataFrame:
             F.length(block.text).alias("chars"),
         )
 
-    return parsed.where(host_of("url") != "").select(
+    host = host_of("url")
+    return parsed.select(
         "key",
-        F.xxhash64(host_of("url")).alias("site"),
+        F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64("key")).alias("site"),
         "outline.branches",
         F.array_distinct(F.transform("outline.blocks", measured)).alias("blocks"),
     )

@@ -195,7 +195,8 @@ class _Page:
     def _enter(self, tag: str, attributes: str, is_block: bool) -> None:
         around = self._open[-1]
         element = around.element
-        words, hidden = _described(tag, attributes) if attributes else ([], False)
+        in_article = "article" in element.within
+        words, hidden = _described(tag, attributes, in_article) if attributes else ([], False)
         is_header = (tag == "header" or "header" in words) and _ARTICLE_WORDS.isdisjoint(words)
         is_site_header = is_header and not element.within
         suspect = is_site_header or tag == "form" or not _NOISE_WORDS.isdisjoint(words)
@@ -234,11 +235,12 @@ class _Page:
             element.chars += len(text)
 
 
-def _described(tag: str, attributes: str) -> tuple[list[str], bool]:
+def _described(tag: str, attributes: str, in_article: bool) -> tuple[list[str], bool]:
     """The words that name an element, and whether it is hidden from readers."""
     values = {name.lower(): "".join(rest) for name, *rest in _ATTRIBUTE.findall(attributes)}
-    # The id of a heading is usually made from its text.
-    naming = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
+    # The id of a heading, or a longer one of an article's section, is usually made from its title.
+    is_anchor = tag in _HEADINGS or (in_article and tag == "section" and "-" in values.get("id", ""))
+    naming = ("class", "role") if is_anchor else ("class", "role", "id")
     names = _DESCRIBING.sub("", " ".join(values.get(name, "") for name in naming))
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
     hidden = hidden or bool(_INVISIBLE.search(values.get("style", "")))

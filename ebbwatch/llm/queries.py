@@ -27,6 +27,19 @@ TOKEN_LIMIT = 2048
 NEIGHBOURS = 20
 QUERY_STRIDE = 20
 
+# The result of :func:`url_verdicts` in DuckDB's SQL, which tries every rule on every page.
+URL_VERDICTS_SQL = f"""
+WITH rules (verdict, host, path) AS (VALUES {", ".join(map(repr, URL_RULES))}),
+urls AS (
+    SELECT page_id, lower(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)) AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages)
+SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM urls u LEFT JOIN rules r
+    ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """The table of this name in the folder."""

@@ -21,7 +21,7 @@ LINKS_PER_TASK = 1_000_000
 def connected_components(
     links: DataFrame, scratch: Scratch, links_per_task: int = LINKS_PER_TASK
 ) -> DataFrame:
-    """For each ``node`` that reaches a smaller one, the smallest that it reaches: its ``component``.
+    """Each ``node`` that reaches a smaller one, with the smallest as its ``component``.
 
     ``links`` has two columns of integers, in any order. A node without a row is its own component.
     """

@@ -1,4 +1,4 @@
-"""A kd-tree over projected points, and the search of one block of queries in one block of points."""
+"""A kd-tree over projected points, and the search of a block of queries in a block of points."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ class KdTree:
     def leaves_within(
         self, points: np.ndarray, squared_radii: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each point's number, ascending, with each leaf in its reach and their squared distance."""
+        """Each point's number, ascending, with each leaf in reach and their squared distance."""
         rows = np.arange(len(points))
         nodes, gaps = np.ones(len(points), np.int64), np.zeros(len(points))
         for _ in range(self.depth):

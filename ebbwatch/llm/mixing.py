@@ -95,7 +95,7 @@ def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _drawn(docs: DataFrame, payload: Column, mixture: Mixture) -> DataFrame:
-    """The payload as ``row`` with its ``copies``. It is shuffled once, and never by source alone."""
+    """The payload as ``row`` with its ``copies``. It is shuffled once, never by source alone."""
     sized = docs.select(
         payload.alias("row"),
         "source",

@@ -25,7 +25,7 @@ _LEVELS_PER_PASS = 9
 
 
 def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Add to rows of ``doc_id`` and ``text`` their ``shard``: ``s`` and its bits, such as ``s0110``.
+    """Add to rows of ``doc_id`` and ``text`` their ``shard``, named by its bits, as ``s0110``.
 
     The texts of a shard have at most ``max_bytes`` in UTF-8, unless it is a single longer text.
     Id and text are hashed together, so copies of a text spread like any documents. Rows that agree
@@ -52,11 +52,12 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     named = placed.withColumn("shard", F.overlay(F.bin("bucket"), F.lit("s"), 1))
     if overflows:
         named = named.where(~F.col("overflows")).union(_paged(named.where("overflows"), max_bytes))
-    return named.select(F.col("row").withField("shard", F.col("shard")).alias("row")).select("row.*")
+    row = F.col("row").withField("shard", F.col("shard"))
+    return named.select(row.alias("row")).select("row.*")
 
 
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Write each shard as one Parquet file under ``folder``, which must be new, and read them back."""
+    """Write each shard as one Parquet file under a new ``folder``, and read them back."""
     assigned = assign_shards(docs, max_bytes)
     assigned.repartition("shard").write.partitionBy("shard").parquet(folder)
     return docs.sparkSession.read.schema(assigned.schema).parquet(folder)

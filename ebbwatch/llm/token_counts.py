@@ -66,7 +66,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache: CountCache) ->
         )
         new = fetched.select(F.lit(version).alias("version"), "digest", n_tokens.alias("n_tokens"))
         counts = counts.union(cache.append(new).drop("version"))
-    return rows.join(counts, "digest").select(F.col("key.id").alias("doc_id"), "n_bytes", "n_tokens")
+    return rows.join(counts, "digest").selectExpr("key.id AS doc_id", "n_bytes", "n_tokens")
 
 
 def _normalised(text: str, vocabulary: Vocabulary) -> Column:

@@ -72,7 +72,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = ALLOW) -> Da
 def rule_index(rules: DataFrame, token_counts: DataFrame, scratch: Scratch) -> DataFrame:
     """Each distinct ``rule`` with its ``verdict``, its ``pattern`` and its rarest ``token``.
 
-    ``token_counts`` has the ``count`` of URLs per ``token``. Of equally rare tokens the longest wins.
+    ``token_counts`` has the ``count`` of URLs per ``token``. Of equally rare ones the longest wins.
     """
     host, path = _lower_ascii(or_empty("host")), or_empty("path")
     any_host = F.when(host == "", "*").otherwise(host)

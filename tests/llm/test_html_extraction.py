@@ -18,7 +18,8 @@ PAGE_SCHEMA = "page_id long, url string, html string"
 
 # All pages in this file are made up for the tests.
 MARKUP = {
-    "<p>a <b>bo</b>ld\n\t word<p>&lt;2&gt; &amp;amp; &#233;&nbsp;x": ["a bold word", "<2> &amp; é x"],
+    "<p>a <b>bo</b>ld\n\t word<p>next": ["a bold word", "next"],
+    "&lt;2&gt; &amp;amp; &#233;&nbsp;x": ["<2> &amp; é x"],
     "one<br>line<br> <br>two<hr>three": ["one line", "two", "three"],
     "<title>t</title><SCRIPT>if (a<b) '</p>'</SCRIPT><!-- <p>no -->1 < 2": ["1 < 2"],
     '<a title="a>b" href=/x/>Home</a><p>See <a href=x>this</a> for more': ["See this for more"],
@@ -76,7 +77,7 @@ def test_articles_of_the_corpus(spark, corpus_dir):
 
 
 def test_what_a_site_repeats_is_removed(spark, like_a_cluster):
-    articles = [[prose(n, 5), prose(n + 50), "A line that all articles have."] for n in range(1, 13)]
+    articles = [[prose(n, 5), prose(n + 50), "A line in every article."] for n in range(1, 13)]
     articles += [articles[0]] * 5
     rows = [
         (n, f"https://news.example.org/{n}", unnamed_site_page(n, article))

@@ -37,7 +37,8 @@ def assert_mixes(docs, result) -> None:
     targets, drawn = reshared_targets(sizes), result.collect()
     assert Counter((row.doc_id, row.size, row.source) for row in drawn) == rows
     for row in drawn:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         rate = row.target / row.source_size if row.source_size else 0
         assert math.floor(rate) <= row.copies <= math.ceil(rate) <= 2
         assert row.taken == row.copies * row.size
@@ -66,7 +67,8 @@ def test_no_rows(spark):
 
 
 def test_equal_documents_are_drawn_exactly_and_alike_on_any_partitions(spark, settings):
-    docs = documents(spark, [(n, "a b c d", None, ["hot", "hot", None, "out"][n % 4]) for n in range(800)])
+    sources = ["hot", "hot", None, "out"]
+    docs = documents(spark, [(n, "a b c d", None, sources[n % 4]) for n in range(800)])
     mixture = Mixture(named_weights({"hot": 1, None: 3}), volume=0.5)
     drawn = rows_of(mix(docs, mixture), "source", "doc_id")
     assert Counter(source for source, _ in drawn) == {"hot": 100, None: 300}

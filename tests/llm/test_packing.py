@@ -32,11 +32,12 @@ def count_sequences(places: list[tuple[int, int, int]], capacity: int) -> int:
 
 
 def planned_places(histogram: dict[int, int], capacity: int, large_above: int, groups: int) -> list:
-    return [
-        (one.first_sequence + n // one.copies, one.first_offset + n % one.copies * one.length, one.length)
-        for one in plan_sequences(histogram, capacity, large_above, groups)
-        for n in range(one.end_rank - one.first_rank)
-    ]
+    places = []
+    for one in plan_sequences(histogram, capacity, large_above, groups):
+        for number in range(one.end_rank - one.first_rank):
+            offset = one.first_offset + number % one.copies * one.length
+            places.append((one.first_sequence + number // one.copies, offset, one.length))
+    return places
 
 
 def expected_pieces(texts: list[tuple], library_ids) -> Counter:
@@ -108,7 +109,8 @@ def test_sequences_give_the_documents_back(spark, vocabulary, library_ids):
 
 def test_places_do_not_depend_on_the_partitions(spark, settings):
     rows = [(n, 0, 7 if n % 2 else n % 30 + 1, "mine", "old") for n in range(500)]
-    pieces = literal_rows(spark, rows, "doc_id long, piece int, length int, rank string, offset string")
+    schema = "doc_id long, piece int, length int, rank string, offset string"
+    pieces = literal_rows(spark, rows, schema)
     first = pack(pieces, capacity=30).toArrow()
     settings({"spark.sql.shuffle.partitions": "37"})
     assert rows_of(pack(pieces.repartition(3), capacity=30)) == rows_of(first)

@@ -15,7 +15,7 @@ from tests.llm.support import ODD_DOCUMENTS, documents, with_clashing_columns
 from tests.support import rows_of
 
 # Made up for the tests: what normalisers and pre-tokenizers treat specially.
-AWKWARD = [" ", "\n", "\x0b", "\x01", "\x85", "\u00a0", "\u0301", "'s", "'", "Σ", "İ", "<|endoftext|>"]
+AWKWARD = [*" \n\x0b\x01\x85 ́'Σİ", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -32,9 +32,10 @@ def test_remembered_words_give_the_ids_of_the_whole_text(encode, library_ids, te
 
 def test_other_vocabularies_encode_whole_texts():
     text = "Two  spaces,\n\n and <|endoftext|>"
-    by_bytes, by_pieces = Vocabulary.load("byte_bpe_50k.json"), Vocabulary.load("piece_bpe_32k.model")
+    by_bytes, by_pieces = map(Vocabulary.load, ["byte_bpe_50k.json", "piece_bpe_32k.model"])
+    tokenizer = Tokenizer.from_buffer(by_bytes.content)
     expected = {
-        by_bytes: Tokenizer.from_buffer(by_bytes.content).encode(text, add_special_tokens=False).ids,
+        by_bytes: tokenizer.encode(text, add_special_tokens=False).ids,
         by_pieces: SentencePieceProcessor(model_proto=by_pieces.content).encode(text),
     }
     for vocabulary, ids in expected.items():

@@ -194,7 +194,8 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Copy the thirteen months that a monthly run needs out of the databases."""
     databases = read_databases(args.databases)
-    table_sizes(extract_tables(spark, databases, args.as_of, args.output, resume=args.resume)).show()
+    copy = extract_tables(spark, databases, args.as_of, args.output, resume=args.resume)
+    table_sizes(copy).show()
 
 
 @command("--input", "--output", "--resume")

@@ -54,9 +54,12 @@ def is_eligible() -> Column:
 
 def decimals_as_doubles(rows: DataFrame) -> DataFrame:
     """Cast every decimal column to double."""
-    kinds = {quoted(field.name): field.dataType for field in rows.schema}
-    casts = {name for name, kind in kinds.items() if isinstance(kind, DecimalType)}
-    return rows.selectExpr(*[f"double({name}) AS {name}" if name in casts else name for name in kinds])
+
+    def cast(field: StructField) -> str:
+        name = quoted(field.name)
+        return f"double({name}) AS {name}" if isinstance(field.dataType, DecimalType) else name
+
+    return rows.selectExpr(*map(cast, rows.schema))
 
 
 def impute(features: DataFrame) -> DataFrame:

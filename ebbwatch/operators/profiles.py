@@ -52,7 +52,7 @@ def tenure(daily: DataFrame, end: date) -> DataFrame:
 
 
 def with_opening(accounts: DataFrame, daily: DataFrame) -> DataFrame:
-    """Add what :func:`known_tenure` needs: the ``open_date``, and whether the account ``has_daily``."""
+    """Add each account's ``open_date`` and whether it ``has_daily`` rows, for the tenure."""
     return accounts.join(opening_dates(daily).withColumn("has_daily", F.lit(True)), ACCOUNT, "left")
 
 

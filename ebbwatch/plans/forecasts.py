@@ -23,7 +23,7 @@ def forecast_review(
     threshold: float = THRESHOLD,
     scores: str | None = None,
 ) -> DataFrame:
-    """How the forecast of each month before that of ``as_of`` compares with the trades that came."""
+    """How the forecast of each month before that of ``as_of`` compares with its trades."""
     warehouse = open_warehouse(spark, source)
     outcomes = stored_forecasts.finished_outcomes(_stored(warehouse, scores), warehouse, as_of)
     return stored_forecasts.review(outcomes, threshold)

@@ -45,7 +45,8 @@ accounts AS (
           FROM scores)
     GROUP BY 1)
 SELECT master_account,
-       CASE WHEN flagged_months > 1 THEN 'still_flagged' WHEN flagged_months = 1 THEN 'newly_flagged'
+       CASE WHEN flagged_months > 1 THEN 'still_flagged'
+            WHEN flagged_months = 1 THEN 'newly_flagged'
             WHEN probability IS NULL THEN 'not_scored' ELSE 'cleared' END AS status,
        previous_probability, probability, flagged_months
 FROM accounts WHERE greatest(previous_probability, probability) >= 0.45

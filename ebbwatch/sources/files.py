@@ -66,7 +66,7 @@ def stamp_of(spark: SparkSession, folder: str) -> str | None:
 
 @contextmanager
 def replacing(spark: SparkSession, folder: str, name: str, stamp: str = "") -> Iterator[str]:
-    """Give a new path to write to, which becomes the finished ``folder/name`` if the block succeeds.
+    """Give a new path to write to, which becomes the finished ``folder/name`` after the block.
 
     Until then, and after any failure, the earlier copy stays as it was. On success it is set aside,
     not removed: see :func:`replaced`.

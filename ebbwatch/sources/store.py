@@ -37,7 +37,7 @@ class TableStore:
         return files.stamp_of(self.spark, self.path(name))
 
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Store ``rows`` and read them back. An earlier table gives way only once they are whole."""
+        """Store ``rows`` and read them back. An earlier table stays until they are whole."""
         path = self.path(name)
         with files.replacing(self.spark, self.folder, name) as staged:
             rows.write.parquet(staged, partitionBy=partition_by)

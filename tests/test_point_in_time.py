@@ -56,7 +56,7 @@ def test_late_changes_split_and_join_periods(spark, tmp_path, monkeypatch):
     table = CustomerPeriods(spark, tmp_path)
 
     def merge(name: str, *changes: tuple) -> list[tuple]:
-        rows = [dict(master_account="a", valid_from=on, age=age, load_date=name) for on, age in changes]
+        rows = [("a", valid_from, age, *[None] * 4, name) for valid_from, age in changes]
         table.merge_all({name: spark.createDataFrame(arrow_rows(CUSTOMER_HISTORY, rows))})
         return rows_of(table.read().selectExpr("string(valid_from)", "string(valid_to)", "age"))
 

@@ -23,8 +23,9 @@ def pooled_rates(inactive: list[int], accounts: list[int]) -> list[float]:
 
 
 def test_calibration_is_the_best_rising_curve(spark, awkward_dir, like_a_cluster):
-    points = f"SELECT probability, count(*) FILTER (inactive), count(*) FROM ({FORECAST_OUTCOMES_SQL})"
-    known, inactive, accounts = zip(*sorted(rows_of(run_sql(f"{points} GROUP BY 1", awkward_dir))))
+    points = f"""SELECT probability, count(*) FILTER (inactive), count(*)
+                 FROM ({FORECAST_OUTCOMES_SQL}) GROUP BY 1"""
+    known, inactive, accounts = zip(*sorted(rows_of(run_sql(points, awkward_dir))))
     april = f"FROM ({CURRENT_FORECAST_SCORES_SQL}) WHERE forecast_month = DATE '2025-04-01'"
 
     result = rows_of(forecast_calibration(spark, awkward_dir))
@@ -38,7 +39,8 @@ def test_the_curve_is_straight_between_scores_and_level_beyond(spark, make_wareh
     march = [(account, "2025-03-01", score) for account, score in zip("abcd", (0.2, 0.4, 0.6, 0.8))]
     april = [(account, "2025-04-01", score) for account, score in zip("abc", (0.1, 0.3, 0.9))]
     trades = [("a", "2025-03-03"), ("c", "2025-03-31"), ("d", "2025-04-01")]
-    result = forecast_calibration(spark, make_warehouse(forecast_scores=march + april, trades=trades))
+    warehouse = make_warehouse(forecast_scores=march + april, trades=trades)
+    result = forecast_calibration(spark, warehouse)
     assert [row[2] for row in rows_of(result)] == pytest.approx([0, 0.25, 1])
 
     first_forecast = make_warehouse(forecast_scores=april)

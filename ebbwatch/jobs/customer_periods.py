@@ -13,7 +13,6 @@ from ebbwatch.sources.tables import CUSTOMER_HISTORY
 from ebbwatch.sources.upsert_table import UpsertTable
 
 _KEYS = [ACCOUNT, VALID_FROM]
-_CHANGE_SCHEMA = CUSTOMER_HISTORY.schema.toDDL()
 
 
 class CustomerPeriods:
@@ -24,7 +23,7 @@ class CustomerPeriods:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = f"{_CHANGE_SCHEMA}, starts_period boolean, {VALID_TO} date"
+        schema = f"{CUSTOMER_HISTORY.schema.toDDL()}, starts_period boolean, {VALID_TO} date"
         self._table = UpsertTable(spark, f"{folder}/table", schema, _KEYS)
         self._quarantine = TableStore(spark, f"{folder}/quarantine")
 
@@ -53,4 +52,5 @@ class CustomerPeriods:
 
     def quarantined(self) -> DataFrame:
         """The rows without account or date, each with the ``delivery`` that brought it."""
-        return self._quarantine.load_partitions(schema=f"{_CHANGE_SCHEMA}, delivery string")
+        schema = f"{CUSTOMER_HISTORY.schema.toDDL()}, delivery string"
+        return self._quarantine.load_partitions(schema=schema)

@@ -87,7 +87,7 @@ def _components(
     # Only candidates' sets are stored; those of all documents would outweigh their texts.
     candidates = pairs.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
     wanted = scratch.store(nodes.join(candidates, "node", "left_semi").select("key", "node"))
-    fetched = texts.join(wanted, "key").dropDuplicates(["key"])
+    fetched = texts.join(wanted.hint("shuffle_hash"), "key").dropDuplicates(["key"])
     sets = scratch.store(fetched.select("node", minhash.shingles("text").alias("shingles")))
 
     components = connected_components(_verified(pairs, sets, minhash), scratch)

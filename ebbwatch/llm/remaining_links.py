@@ -100,7 +100,7 @@ def _with_tiles(members: DataFrame, block_size: int, scratch: Scratch) -> DataFr
         return F.struct(F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
 
     return members.join(scratch.store(regions), "region").select(
-        "node", block.alias("block"), F.transform(partners, tile).alias("tiles")
+        *members.columns, block.alias("block"), F.transform(partners, tile).alias("tiles")
     )
 
 

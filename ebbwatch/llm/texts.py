@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType
 # The characters that separate words. They are the ones at which ``bytes.split`` cuts.
 BLANKS = r"\x20\x09-\x0D"
 
-_BYTES_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 6 << 20
 
 TextWorker = Callable[[list[bytes]], list]
 
@@ -37,15 +37,15 @@ def map_texts(text: Column | str, prepare: Callable[[], TextWorker], returns: st
 
     Args:
         text: the texts. The worker gets them as UTF-8 bytes, and null as the empty text.
-        prepare: makes the worker, once per task that has rows. The worker is handed about a
-            megabyte of whole texts at a time, which bounds what it builds from them.
+        prepare: makes the worker, once per task that has rows. The worker is handed a few
+            megabytes of whole texts at a time, which bounds what it builds from them.
         returns: the Spark type of the worker's values.
     """
     return _map_bytes(or_empty(text).cast("binary"), prepare, returns)
 
 
 def compressed(text: Column | str) -> Column:
-    """The text as a Zstandard frame. Spark's own shuffle codec hardly shrinks prose; this halves it."""
+    """The text as a Zstandard frame, which is smaller than Spark's shuffle codec makes it."""
 
     def prepare() -> TextWorker:
         compress = zstandard.ZstdCompressor(level=1).compress

@@ -11,7 +11,9 @@ from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
-from pyspark.sql import Column
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -23,8 +25,8 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
-_REMEMBERED_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 120
+_REMEMBERED_BYTES = 64 << 20
+_NOTHING = pa.array([], pa.binary())
 
 
 @dataclass(frozen=True)
@@ -63,9 +65,13 @@ class Vocabulary:
 
     def map_ids(self, text: Column | str, use: Callable[[bytes], object], returns: str) -> Column:
         """Encode each text and return what ``use`` makes of its ids."""
+        # A Python worker keeps its copy of a broadcast from task to task, and with it the encoder.
+        per_worker = SparkSession.active().sparkContext.broadcast([])
 
         def prepare() -> TextWorker:
-            encode = self.encoder()
+            if not per_worker.value:
+                per_worker.value.append(self.encoder())
+            (encode,) = per_worker.value
             return lambda texts: [use(ids) for ids in encode(texts)]
 
         return map_texts(text, prepare, returns)
@@ -92,19 +98,29 @@ class _WordEncoder:
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
         self._divider_ids = _ids(tokenizer, self._DIVIDER)
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._words = self._ids = _NOTHING
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        if self._size > _REMEMBERED_BYTES:
-            self._known, self._size = {}, 0
-        split = [text.split() for text in texts]
-        unknown = set(chain.from_iterable(split)).difference(self._known)
-        for words in batched(unknown, self._WORDS_PER_CALL):
-            encoded = self._encode_each(words)
-            self._known.update(zip(words, encoded, strict=True))
-            self._size += _BYTES_PER_ENTRY * len(words) + sum(map(len, chain(words, encoded)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = split.values.view(pa.binary()).dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word. Those not seen before are encoded and remembered."""
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._words = self._ids = _NOTHING
+        wanted_at = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted_at.drop_null()] = np.flatnonzero(wanted_at.is_valid())
+
+        unseen = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unseen))
+        calls = batched(unseen.to_numpy(zero_copy_only=False), self._WORDS_PER_CALL)
+        encoded = pa.array(chain.from_iterable(map(self._encode_each, calls)), pa.binary())
+        self._words = pa.concat_arrays([self._words, unseen])
+        self._ids = pa.concat_arrays([self._ids, encoded])
+        return self._ids.take(places)
 
     def _encode_each(self, words: tuple[bytes, ...]) -> list[bytes]:
         """One call for all words, with a divider between them, unless they hold its id too."""

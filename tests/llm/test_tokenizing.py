@@ -15,7 +15,7 @@ from tests.llm.support import ODD_DOCUMENTS, documents, with_clashing_columns
 from tests.support import rows_of
 
 # Made up for the tests: what normalisers and pre-tokenizers treat specially.
-AWKWARD = [*" \n\x0b\x01\x85 ́'Σİ", "'s", "<|endoftext|>"]
+AWKWARD = [*" \n\x0b\x01\x85\xa0\N{COMBINING ACUTE ACCENT}'Σİ", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -29,10 +29,13 @@ def word_count(text: Column | str) -> Column:
 
 def row_key(identifier: str, *content: str) -> Column:
     """A narrow join key that finds a row again, even if its identifier is null or not unique."""
-    return F.struct(F.col(identifier).alias("id"), F.xxhash64(*content).alias("content"))
+    # In exactly the type that it has when stored, or a join would not keep its partitioning.
+    return F.struct(identifier, F.xxhash64(*content)).cast("struct<id: long, content: long>")
 
 
-def map_texts(text: Column | str, prepare: Callable[[], TextWorker], returns: str) -> Column:
+def map_texts(
+    text: Column | str, prepare: Callable[[], TextWorker], returns: str, is_compressed: bool = False
+) -> Column:
     """Compute one value per text in Python, fed through Arrow.
 
     Args:
@@ -40,8 +43,19 @@ def map_texts(text: Column | str, prepare: Callable[[], TextWorker], returns: st
         prepare: makes the worker, once per task that has rows. The worker is handed a few
             megabytes of whole texts at a time, which bounds what it builds from them.
         returns: the Spark type of the worker's values.
+        is_compressed: whether the texts come from :func:`compressed`.
     """
-    return _map_bytes(or_empty(text).cast("binary"), prepare, returns)
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+    @F.arrow_udf(returns)
+    def each_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        worker, restore = None, zstandard.ZstdDecompressor().decompress if is_compressed else bytes
+        for batch in batches:
+            for texts in _portions(restore(value.as_py()) for value in batch):
+                worker = worker or prepare()
+                yield pa.array(worker(texts), arrow_type)
+
+    return each_text(text if is_compressed else or_empty(text).cast("binary"))
 
 
 def compressed(text: Column | str) -> Column:
@@ -54,30 +68,6 @@ def compressed(text: Column | str) -> Column:
     return map_texts(text, prepare, "binary")
 
 
-def decompressed(frame: Column | str) -> Column:
-    """The text that :func:`compressed` was given."""
-
-    def prepare() -> TextWorker:
-        decompress = zstandard.ZstdDecompressor().decompress
-        return lambda frames: [decompress(frame) for frame in frames]
-
-    return _map_bytes(frame, prepare, "binary").cast("string")
-
-
-def _map_bytes(values: Column | str, prepare: Callable[[], TextWorker], returns: str) -> Column:
-    arrow_type = to_arrow_type(DataType.fromDDL(returns))
-
-    @F.arrow_udf(returns)
-    def each_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        worker = None
-        for batch in batches:
-            for texts in _portions(value.as_py() for value in batch):
-                worker = worker or prepare()
-                yield pa.array(worker(texts), arrow_type)
-
-    return each_text(values)
-
-
 def _portions(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
     portion, size = [], 0
     for text in texts:

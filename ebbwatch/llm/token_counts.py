@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.scratch import keep, write_table
-from ebbwatch.llm.texts import BLANKS, compressed, decompressed, or_empty, row_key
+from ebbwatch.llm.texts import BLANKS, compressed, or_empty, row_key
 from ebbwatch.llm.tokenizing import ID_TYPE, Vocabulary
 from ebbwatch.runtime import literal_rows
 from ebbwatch.sources import files
@@ -62,7 +62,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache: CountCache) ->
         frames = docs.select(key, compressed("text").alias("frame"))
         fetched = frames.join(keep(misses, "misses"), "key").dropDuplicates(["key"])
         n_tokens = vocabulary.map_ids(
-            decompressed("frame"), lambda ids: len(ids) // ID_TYPE.itemsize, "long"
+            "frame", lambda ids: len(ids) // ID_TYPE.itemsize, "long", is_compressed=True
         )
         new = fetched.select(F.lit(version).alias("version"), "digest", n_tokens.alias("n_tokens"))
         counts = counts.union(cache.append(new).drop("version"))

@@ -63,8 +63,14 @@ class Vocabulary:
             return _WordEncoder(tokenizer)
         return lambda texts: [_as_bytes(_ids(tokenizer, text)) for text in texts]
 
-    def map_ids(self, text: Column | str, use: Callable[[bytes], object], returns: str) -> Column:
-        """Encode each text and return what ``use`` makes of its ids."""
+    def map_ids(
+        self,
+        text: Column | str,
+        use: Callable[[bytes], object],
+        returns: str,
+        is_compressed: bool = False,
+    ) -> Column:
+        """Encode each text and return what ``use`` makes of its ids; see :func:`map_texts`."""
         # A Python worker keeps its copy of a broadcast from task to task, and with it the encoder.
         per_worker = SparkSession.active().sparkContext.broadcast([])
 
@@ -74,7 +80,7 @@ class Vocabulary:
             (encode,) = per_worker.value
             return lambda texts: [use(ids) for ids in encode(texts)]
 
-        return map_texts(text, prepare, returns)
+        return map_texts(text, prepare, returns, is_compressed)
 
     def _tokenizer(self) -> Tokenizer:
         # Spark gives each task one core.

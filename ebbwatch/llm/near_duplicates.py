@@ -5,7 +5,7 @@
    cannot collide, so its pairs are never formed; most documents end here.
 3. Each member of a bucket is verified against the bucket's leader, on the full sets. That takes
    one comparison per member, however large the bucket.
-4. Where a bucket's members are still in different components, :mod:`.remaining_links` finds
+4. Where a leader's followers are still in different components, :mod:`.remaining_links` finds
    every link between them. No bucket is capped.
 
 A link is lost only if its ends share no table key: see :meth:`MinHash.miss_probability`, which is
@@ -81,8 +81,7 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
 def _components(
     nodes: DataFrame, texts: DataFrame, minhash: MinHash, scratch: Scratch
 ) -> DataFrame:
-    followers = _followers(scratch.store(_table_keys(nodes)), scratch)
-    pairs = scratch.store(followers.drop("bucket").distinct())
+    pairs = scratch.store(_leader_pairs(scratch.store(_table_keys(nodes)), scratch))
 
     # Only candidates' sets are stored; those of all documents would outweigh their texts.
     candidates = pairs.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
@@ -91,7 +90,7 @@ def _components(
     sets = scratch.store(fetched.select("node", minhash.shingles("text").alias("shingles")))
 
     components = connected_components(_verified(pairs, sets, minhash), scratch)
-    unsettled = _unsettled(followers, components, scratch)
+    unsettled = _unsettled(pairs, components, scratch)
     links = remaining_links(sets.join(unsettled, "node"), minhash, scratch)
     return components if links.isEmpty() else connected_components(components.union(links), scratch)
 
@@ -118,15 +117,15 @@ def _table_keys(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _followers(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of each bucket but the smallest, each with that ``leader``."""
+def _leader_pairs(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``node`` with the ``leader``, or smallest member, of each bucket where it follows."""
     leaders = members.groupBy("bucket").agg(
         F.min("node").alias("leader"),
         F.min_by("size", "node").alias("leader_size"),
         F.count("*").alias("n"),
     )
     leaders = scratch.store(leaders.where("n > 1").drop("n"))
-    return scratch.store(members.join(leaders, "bucket").where("node != leader"))
+    return members.join(leaders, "bucket").where("node != leader").drop("bucket").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
@@ -142,10 +141,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
-def _unsettled(followers: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
-    """The nodes, with their component, that follow a leader beside a node of another component."""
-    placed = with_component(followers.select("bucket", "node"), components)
-    mixed = placed.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("mixed"))
-    mixed = scratch.store(mixed.where("mixed").select("bucket"))
-    nodes = followers.join(mixed, "bucket", "left_semi").select("node").distinct()
+def _unsettled(pairs: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
+    """The nodes, with their component, that follow the same leader as one of another component."""
+    placed = with_component(pairs.select("leader", "node"), components)
+    mixed = placed.groupBy("leader").agg((F.min("component") != F.max("component")).alias("mixed"))
+    mixed = scratch.store(mixed.where("mixed").select("leader"))
+    nodes = pairs.join(mixed, "leader", "left_semi").select("node").distinct()
     return with_component(nodes, components)

@@ -35,15 +35,18 @@ def remaining_links(
         return contacts.select("node", "component")
 
     reach = connected_components(contacts.select("component", "contact"), scratch)
-    members = contacts.select(F.col("node").alias("member"), F.col("component").alias("node"), "size")
-    members = with_component(members.distinct(), reach).select("member", "node", "component", "size")
-    members = scratch.store(members.toDF("node", "component", "region", "size"))
+    members = (
+        contacts.drop("contact")
+        .distinct()
+        .join(reach.toDF("component", "region"), "component", "left")
+        .withColumn("region", F.coalesce("region", "component"))
+    )
 
     def search(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, minhash)
 
     tiled = (
-        _with_tiles(members, block_size, scratch)
+        _with_tiles(scratch.store(members), block_size, scratch)
         .join(sets.select("node", "shingles"), "node")
         .select("region", "component", "shingles", "block", F.inline("tiles"))
     )
@@ -80,16 +83,19 @@ def _contacts(prefixes: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _with_tiles(members: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
-    """Give each node a ``block`` of its region, and the ``tiles``, or pairs of blocks, that need it.
+    """Give each node a ``block`` of its region, and the pairs of blocks, or ``tiles``, it is in.
 
     The strays fill the first blocks and the region's largest component the others, which need not
-    meet each other.
+    meet each other. The fewer the strays, the cheaper they are to copy, and the more finely that
+    component is dealt out.
     """
     weights = members.groupBy("region", "component").agg(F.sum("size").alias("weight"))
+    stray_weight = F.sum("weight") - F.max("weight")
+    other_size = F.greatest(F.least(stray_weight, F.lit(block_size)), F.lit(block_size / 32))
     regions = weights.groupBy("region").agg(
         F.max_by("component", "weight").alias("largest"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_size).alias("strays"),
-        F.ceil(F.max("weight") / block_size).alias("others"),
+        F.ceil(stray_weight / block_size).alias("strays"),
+        F.ceil(F.max("weight") / other_size).alias("others"),
     )
     lot, strays, others = F.xxhash64("node"), F.col("strays"), F.col("others")
     is_stray = F.col("component") != F.col("largest")

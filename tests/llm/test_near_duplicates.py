@@ -12,7 +12,7 @@ from ebbwatch.llm.queries import near_duplicates, read_table
 from ebbwatch.llm.remaining_links import remaining_links
 from ebbwatch.runtime import literal_rows
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 def smallest_reachable(nodes, links) -> dict[int, int]:
@@ -68,7 +68,7 @@ def test_chains_crowds_passages_and_the_threshold(spark, like_a_cluster):
     assert rows_of(near_duplicate_groups(documents(spark, rows))) == brute_force(rows)
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, like_a_cluster):
     copies = [(8, prose(5).upper()), (9, prose(6)), (10, "one text"), (10, "and another")]
     docs = with_clashing_columns(documents(spark, ODD_DOCUMENTS + copies))
     assert rows_of(near_duplicate_groups(docs)) == [
@@ -84,7 +84,7 @@ def test_odd_rows(spark):
         (10, 1, 10, True),
     ]
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and physical_plan(kept).count("Exchange") == 2
     assert [row[0] for row in rows_of(kept, "doc_id")] == [None, -(2**63), 1, 2, 3, 4, 5, 9, 10]
 
 

@@ -112,7 +112,10 @@ def test_the_grids_depths_differ_on_a_small_table(small_book):
 
 @pytest.mark.parametrize("name", ["gradient", "adaptive"])
 def test_a_fit_on_several_partitions_equals_that_on_one(train, preparation, monkeypatch, name):
-    vectors = preparation.vectors(train)
+    # Candidate splits are approximate quantiles. With few distinct values, each one is among them.
+    places = {"last_trading_time": -2, "open_time": 0, "trading_days_1": 1}
+    coarse = train.withColumns({column: F.round(column, n) for column, n in places.items()})
+    vectors = preparation.vectors(coarse)
     together = Examples.of(vectors)
     monkeypatch.setattr(example_layout, "_MOST_ROWS_PER_TASK", 400)
     apart = Examples.of(vectors)

@@ -32,5 +32,7 @@ def bucket_starts(bucketed: DataFrame) -> DataFrame:
 def with_rank(bucketed: DataFrame, starts: DataFrame) -> DataFrame:
     """Add each row's ``rank``, counted on from its bucket's, and what else ``starts`` was given."""
     earlier = F.row_number().over(Window.partitionBy("bucket").orderBy("lot")) - 1
-    joined = bucketed.join(starts.drop("group", "count"), "bucket")
+    # Only keys of exactly one type let the window reuse the join's partitioning.
+    bucket = F.col("bucket").cast(starts.schema["bucket"].dataType)
+    joined = bucketed.withColumn("bucket", bucket).join(starts.drop("group", "count"), "bucket")
     return joined.withColumn("rank", F.col("rank") + earlier).drop("bucket", "lot")

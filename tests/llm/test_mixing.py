@@ -8,7 +8,7 @@ import pytest
 from ebbwatch.llm.mixing import Mixture, mix, named_weights, sample_counts
 from ebbwatch.llm.queries import TRAINING_MIXTURE, mixed_sources, read_table
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 def reshared_targets(sizes: Counter) -> dict:
@@ -62,6 +62,11 @@ def test_odd_rows_keep_their_columns(spark):
     assert rows_of(mixed, "doc_id") == expected
 
 
+def test_texts_are_shuffled_once(spark, corpus_dir, like_a_cluster):
+    plan = physical_plan(mix(read_table(spark, corpus_dir, "documents"), TRAINING_MIXTURE))
+    assert plan.count("Exchange") == 2 and plan.index("Join") < plan.index("Exchange")
+
+
 def test_no_rows(spark):
     assert sample_counts(documents(spark, []), TRAINING_MIXTURE).isEmpty()
 

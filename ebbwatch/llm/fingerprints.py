@@ -8,6 +8,7 @@ Everything is a built-in Spark expression.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +20,10 @@ from ebbwatch.llm.texts import or_empty
 # Natural logarithms: terms that between one document in 4,900 and one in 12 hold.
 IDF_BAND = (2.5, 8.5)
 
-# The share of the lexicon in each subset. The large subsets agree only for near copies. The small
-# ones also agree now and then for texts that merely overlap, which grades the likeness.
-SUBSET_SHARES = tuple(share for power in range(1, 9) for share in [2.0**-power] * 3)
+# The lexicon is dealt at random into so many parts, of which so many are hashed. Large parts agree
+# only for near copies: one of the quarters must if at most three terms differ. Small parts also
+# agree now and then for texts that merely overlap, which grades the likeness.
+SUBSETS = {2: 2, 4: 4, 16: 8, 64: 12, 256: 16, 1024: 16}
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 # A term is sent as one long, so this many take some tens of megabytes on an executor.
@@ -48,7 +50,7 @@ class Lexicon:
         terms = keep(in_band, "lexicon")
         return cls(terms, terms.count())
 
-    def fingerprints(self, docs: DataFrame, shares: tuple[float, ...] = SUBSET_SHARES) -> DataFrame:
+    def fingerprints(self, docs: DataFrame, subsets: Mapping[int, int] = SUBSETS) -> DataFrame:
         """Per distinct row of ``doc_id`` and ``text``, the id and an array of ``signatures``.
 
         The first is that of the whole lexicon, and one follows per subset: null if the text has no
@@ -70,13 +72,19 @@ class Lexicon:
             .agg(F.sort_array(F.collect_set("code")).alias("codes"))
         )
 
-        def of_subset(share: Column, number: Column) -> Column:
-            bound = (share * 2.0**32 - 2.0**31).cast("long")
-            return _signature(F.filter("codes", lambda code: F.hash(code, number) < bound))
+        def part(code: Column, parts: int) -> Column:
+            return F.pmod(F.hash(code, F.lit(parts)), F.lit(parts))
+
+        def hashed_codes(parts: int) -> Column:
+            return F.filter("codes", lambda code: part(code, parts) < subsets[parts])
+
+        def of_part(parts: int, number: int) -> Column:
+            return _signature(F.filter(f"of_{parts}", lambda code: part(code, parts) == number))
 
         first = F.coalesce(_signature(F.col("codes")), "whole")
-        signatures = F.array_prepend(F.transform(F.lit(list(shares)), of_subset), first)
-        return codes.select("doc_id", signatures.alias("signatures"))
+        others = [of_part(parts, number) for parts in subsets for number in range(subsets[parts])]
+        thinned = codes.withColumns({f"of_{parts}": hashed_codes(parts) for parts in subsets})
+        return thinned.select("doc_id", F.array(first, *others).alias("signatures"))
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.fingerprints import SUBSET_SHARES, Lexicon, as_text, likeness
+from ebbwatch.llm.fingerprints import SUBSETS, Lexicon, as_text, likeness
 from ebbwatch.runtime import literal_rows
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, with_clashing_columns
 from tests.support import physical_plan, rows_of
@@ -56,7 +56,7 @@ def test_odd_rows_and_none(spark, lexicon):
     prints = lexicon.fingerprints(with_clashing_columns(documents(spark, ODD_DOCUMENTS)))
     rows = rows_of(prints.select("doc_id", as_text("signatures")))
     assert [doc_id for doc_id, _ in rows] == [None, -(2**63), 1, 2, 3, 4, 5]
-    assert all(text.count(":") == len(SUBSET_SHARES) for _, text in rows)
+    assert all(text.count(":") == sum(SUBSETS.values()) for _, text in rows)
     assert "Python" not in physical_plan(prints)
     nothing = documents(spark, [])
     assert Lexicon.fit(nothing).fingerprints(nothing).isEmpty()

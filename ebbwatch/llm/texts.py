@@ -54,6 +54,8 @@ def map_texts(
             for texts in _portions(restore(value.as_py()) for value in batch):
                 worker = worker or prepare()
                 yield pa.array(worker(texts), arrow_type)
+                # Arrow's allocator would otherwise hold on to a worker's largest buffers.
+                pa.default_memory_pool().release_unused()
 
     return each_text(text if is_compressed else or_empty(text).cast("binary"))
 

@@ -12,6 +12,7 @@ from ebbwatch.functions.dates import month_start
 from ebbwatch.operators.activity import distinct_days, identified
 from ebbwatch.operators.reshape import stacked
 from ebbwatch.periods import Period
+from ebbwatch.runtime import map_concurrently, stored
 from ebbwatch.sources.store import TableStore
 from ebbwatch.sources.tables import ORDER_HISTORY, TRADES, FactTable
 from ebbwatch.sources.warehouse import Warehouse
@@ -45,8 +46,7 @@ class MonthlyActivity:
         arrivals = _events(lambda table: self.warehouse.arrivals(table, first), loaded_through)
         months = sorted(row[0] for row in arrivals.select(month_start()).distinct().collect())
         if months:
-            writer = self.recount(months, loaded_through).write.partitionBy(MONTH_START)
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self._path, "overwrite")
+            self._replace(months, stored(self.recount(months, loaded_through), "recount"))
         return months
 
     def recount(self, months: Sequence[date], loaded_through: date = date.max) -> DataFrame:
@@ -62,6 +62,15 @@ class MonthlyActivity:
         """The counts, each with the ``last_load_date`` among the rows behind it."""
         return self.warehouse.spark.read.schema(_SCHEMA).parquet(self._path)
 
+    def _replace(self, months: Sequence[date], counts: DataFrame) -> None:
+        folders = TableStore(self.warehouse.spark, self._path)
+
+        def save(month: date) -> None:
+            own = counts.where(Period(month, month).contains(MONTH_START))
+            folders.save(f"{MONTH_START}={month}", own.drop(MONTH_START))
+
+        map_concurrently(folders.spark, save, months)
+
     @property
     def _path(self) -> str:
         return self._store.path(_NAME)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -30,7 +31,8 @@ class Period:
     @classmethod
     def of_months(cls, first: date, count: int = 1) -> Period:
         """``count`` whole months, beginning with the month of ``first``."""
-        return cls(shift_month(first, 0), shift_month(first, count) - timedelta(days=1))
+        last = shift_month(first, count - 1)
+        return cls(shift_month(first, 0), last.replace(day=monthrange(last.year, last.month)[1]))
 
     @classmethod
     def months_before(cls, day: date, count: int) -> Period:
@@ -42,7 +44,7 @@ class Period:
         """The fewest periods that hold exactly the months of these days, oldest first."""
         periods = []
         for month in map(cls.of_months, sorted(days)):
-            follows = periods and month.start <= periods[-1].end + timedelta(days=1)
+            follows = periods and (month.start - periods[-1].end).days <= 1
             periods.append(periods.pop().spanning(month) if follows else month)
         return periods
 
@@ -62,7 +64,7 @@ class Period:
 
     def contains(self, column: str) -> Column:
         """A test of the bare date column, so that Spark pushes it into the scan."""
-        return F.col(column).between(self.start, self.end)
+        return F.expr(f"{column} >= DATE '{self.start}' AND {column} <= DATE '{self.end}'")
 
 
 @dataclass(frozen=True)

@@ -241,6 +241,13 @@ def test_refresh_rewrites_only_touched_months_and_can_be_repeated(make_warehouse
     assert table.refresh(loaded_after=day("2025-04-09")) == []
 
 
+def test_refresh_takes_the_first_and_the_last_date_there_is(make_warehouse, tmp_path):
+    warehouse = make_warehouse(trades=[("a", "0001-01-01"), ("a", "9999-12-31")])
+    table, months = MonthlyActivity(warehouse, tmp_path), [day("0001-01-01"), day("9999-12-01")]
+    assert table.refresh(loaded_after=AS_OF) == months
+    assert rows_of(table.read(), "month_start", "trade_rows") == [(month, 1) for month in months]
+
+
 class TestSummary:
     since = day("2023-10-01")
 

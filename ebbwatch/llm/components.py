@@ -28,22 +28,24 @@ def connected_components(
     ends = [F.col(name).cast("long") for name in links.columns]
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("component"))
     links = scratch.store(links.where("node != component"))
+
+    def contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _tables_of(links_per_task, batches):
+            yield _contract(some["node"].to_numpy(), some["component"].to_numpy())
+
     count = links.count()
-    # At first one node may hold most links. Once contracted, it has at most one per task.
-    spread_by = ["node", "component"]
     while count:
-        spread = links.repartition(-(-count // links_per_task), *spread_by)
-        stars = scratch.store(spread.mapInArrow(_contract_partition, LINK_SCHEMA))
-        parents = scratch.store(
-            stars.groupBy(F.col("node").alias("child")).agg(
-                F.min("component").alias("parent"), F.max("component").alias("rival")
-            )
-        )
-        if _is_settled(parents):
-            return parents.select(F.col("child").alias("node"), F.col("parent").alias("component"))
-        moved = stars.join(parents, F.col("component") == F.col("child"), "left")
-        links = moved.select("node", F.coalesce("parent", "component").alias("component"))
-        count, spread_by = stars.count(), ["node"]
+        # Contracted before the shuffle as well, a node has a few links per task at most.
+        combined = links.mapInArrow(contracted, LINK_SCHEMA)
+        spread = combined.repartition(-(-2 * count // links_per_task), "node")
+        by_node = spread.mapInArrow(contracted, LINK_SCHEMA).groupBy("node")
+        stars = scratch.store(by_node.agg(F.collect_set("component").alias("parents")))
+        links = stars.select("node", F.explode("parents").alias("component"))
+        if _is_settled(stars):
+            break
+        grandparents = stars.selectExpr("node AS component", "array_min(parents) AS grandparent")
+        count, moved = links.count(), links.join(grandparents, "component", "left")
+        links = moved.select("node", F.coalesce("grandparent", "component").alias("component"))
     return links
 
 
@@ -53,7 +55,7 @@ def with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def contract(one_end: np.ndarray, other_end: np.ndarray) -> pa.RecordBatch:
+def _contract(one_end: np.ndarray, other_end: np.ndarray) -> pa.RecordBatch:
     """The fewest links that connect the same nodes: each node to the smallest that it reaches."""
     nodes, places = np.unique(np.concatenate([one_end, other_end]), return_inverse=True)
     left, right = places.reshape(2, -1)
@@ -67,16 +69,22 @@ def contract(one_end: np.ndarray, other_end: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[follows], "component": nodes[root[follows]]})
 
 
-def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        links = pa.Table.from_batches(batches)
-        yield contract(links["node"].to_numpy(), links["component"].to_numpy())
+def _tables_of(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches, gathered until they have ``size`` rows."""
+    gathered = []
+    for batch in batches:
+        gathered.append(batch)
+        if sum(map(len, gathered)) >= size:
+            yield pa.Table.from_batches(gathered)
+            gathered = []
+    if gathered:
+        yield pa.Table.from_batches(gathered)
 
 
-def _is_settled(parents: DataFrame) -> bool:
+def _is_settled(stars: DataFrame) -> bool:
     """Whether no node has two parents, and no parent has a parent."""
-    centres = parents.select(F.col("parent").alias("child")).distinct()
+    centres = stars.select(F.array_min("parents").alias("node")).distinct()
     return (
-        parents.where("parent != rival").isEmpty()
-        and centres.join(parents, "child", "left_semi").isEmpty()
+        stars.where(F.size("parents") > 1).isEmpty()
+        and centres.join(stars, "node", "left_semi").isEmpty()
     )

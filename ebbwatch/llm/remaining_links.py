@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.components import LINK_SCHEMA, connected_components, with_component
+from ebbwatch.llm.components import LINK_SCHEMA, connected_components
 from ebbwatch.llm.minhash import MinHash
 from ebbwatch.llm.scratch import Scratch
 

@@ -54,7 +54,8 @@ def extract_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
     text = F.array_join(blocks.text, "\n\n")
     return (
         parsed.select("key", "url", "outline.blocks")
-        .join(removed, "key", "left")
+        # This table grows with the pages. Hashing it spares their texts a sort.
+        .join(removed.hint("shuffle_hash"), "key", "left")
         .select(F.col("key.id").alias("page_id"), "url", or_empty(text).alias("text"))
     )
 
@@ -129,13 +130,14 @@ def _removed_branches(skeletons: DataFrame, tree: DataFrame, threshold: float) -
         return pa.array(places, pa.list_(pa.int32()))
 
     branches = skeletons.select("key", "site", F.posexplode("branches").alias("place", "branch"))
-    measures = F.struct("place", "branch.parent", "branch.in_article", "styles", "layout", "content")
+    measures = ["styles", "layout", "content"]
+    measured = F.struct("place", "branch.parent", "branch.in_article", *measures)
     judged = (
         branches.withColumn("node", F.xxhash64("site", "branch.node"))
         .join(tree, "node", "left")
-        .fillna(1, ["styles", "layout", "content"])
+        .fillna(1, measures)
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set(measures)).alias("branches"))
+        .agg(F.sort_array(F.collect_set(measured)).alias("branches"))
     )
     amounts = skeletons.select("key", "blocks.branch", "blocks.chars").dropDuplicates(["key"])
     removed = unimportant(F.struct("branches", "branch", "chars")).alias("removed")

@@ -66,7 +66,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = ALLOW) -> Da
         winners = keep(winners.select("address", "first.rule", "first.verdict"), "url-verdicts")
 
     verdict = F.coalesce("verdict", F.lit(otherwise)).alias("verdict")
-    return urls.join(winners, "address", "left").select("page_id", "host", "path", "rule", verdict)
+    # The winners grow with the pages, so they are never broadcast.
+    judged = urls.join(winners.hint("shuffle_hash"), "address", "left")
+    return judged.select("page_id", "host", "path", "rule", verdict)
 
 
 def rule_index(rules: DataFrame, token_counts: DataFrame, scratch: Scratch) -> DataFrame:

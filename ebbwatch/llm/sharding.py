@@ -11,9 +11,10 @@ A bucket is written as its bits behind a leading 1, so the root is 1 and halving
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.llm.ranks import bucket_starts, with_bucket, with_rank
 from ebbwatch.llm.scratch import Scratch, keep
 from ebbwatch.llm.texts import or_empty
 
@@ -51,7 +52,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     placed = hashed.withColumn("slot", slot).join(directory, "slot")
     named = placed.withColumn("shard", F.overlay(F.bin("bucket"), F.lit("s"), 1))
     if overflows:
-        named = named.where(~F.col("overflows")).union(_paged(named.where("overflows"), max_bytes))
+        fitting = named.where(~F.col("overflows")).select("row", "shard")
+        named = fitting.union(_paged(named.where("overflows"), max_bytes))
     row = F.col("row").withField("shard", F.col("shard"))
     return named.select(row.alias("row")).select("row.*")
 
@@ -102,9 +104,13 @@ def _directory(slots: DataFrame, buckets: DataFrame, least: int, most: int) -> D
 
 def _paged(equal_rows: DataFrame, max_bytes: int) -> DataFrame:
     """Deal the equal rows of each bucket into pages that fit; the first keeps the bucket's name."""
-    earlier = F.row_number().over(Window.partitionBy("bucket").orderBy("leaf")) - 1
-    page = F.floor(earlier / F.greatest(F.floor(max_bytes / F.col("bytes")), F.lit(1)))
-    return equal_rows.withColumn("shard", F.concat_ws("-", "shard", F.nullif(page, F.lit(0))))
+    # Serial numbers let many tasks count one bucket's rows. They are stored, so a retry keeps them.
+    serial = F.monotonically_increasing_id().alias("serial")
+    numbered = keep(equal_rows.select("row", "shard", "bytes", serial), "shard-overflow")
+    bucketed = with_bucket(numbered, ["shard"], F.xxhash64("serial"))
+    page = F.floor(F.col("rank") / F.greatest(F.floor(max_bytes / F.col("bytes")), F.lit(1)))
+    shard = F.concat_ws("-", "shard", F.nullif(page, F.lit(0))).alias("shard")
+    return with_rank(bucketed, bucket_starts(bucketed)).select("row", shard)
 
 
 def _bucket(leaf: Column, depth: Column) -> Column:

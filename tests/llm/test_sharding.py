@@ -47,5 +47,12 @@ def test_copies_spread_and_equal_rows_overflow(spark):
     assert sizes.total() == 125 and max(sizes.values()) == 10
 
 
+def test_no_task_gets_all_of_many_equal_rows(spark, like_a_cluster):
+    assigned = assign_shards(documents(spark, [(None, "ten bytes!")] * 995), 100)
+    placed = rows_of(assigned.select("shard", F.spark_partition_id()))
+    assert sorted(Counter(shard for shard, _ in placed).values()) == [5] + [10] * 99
+    assert max(Counter(task for _, task in placed).values()) < len(placed) / 2
+
+
 def test_no_rows(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path / "corpus")).isEmpty()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import batched
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from ebbwatch.llm.scratch import Scratch
 from ebbwatch.llm.texts import TextWorker, map_texts
 from ebbwatch.runtime import literal_rows
+from ebbwatch.sources.store import TableStore
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -29,6 +31,8 @@ _WORD = r"\p{L}[\p{L}\p{M}]{0,63}"
 _REMEMBERED_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 120
 _WORDS_AT_ONCE = 8192
+_STORED_NAME = "language_model"
+_STORED_SCHEMA = "lang string, order int, feature string, gain double"
 
 # For words, then for n-grams of each length: the number and the gain of each language that has it.
 Gains = list[dict[str, tuple[tuple[int, float], ...]]]
@@ -62,7 +66,9 @@ class LanguageModel:
             ValueError: if there are more than :data:`MAX_LANGUAGES` labels.
         """
         labelled = docs.select("lang", "text").dropna()
-        sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+        # Counted with its copies, a language with few distinct texts would be thinned to nothing.
+        by_language = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
+        sizes = dict(by_language.limit(MAX_LANGUAGES + 1).collect())
         if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
 
@@ -79,13 +85,40 @@ class LanguageModel:
                 .toArrow()
             )
 
-        numbers = {language: number for number, language in enumerate(sorted(sizes))}
+        rows = zip(*entries.to_pydict().values(), strict=True)
+        gains = ((*entry, math.log(frequency / unseen_frequency)) for *entry, frequency in rows)
+        return cls._of(sizes, longest_ngram, gains)
+
+    @classmethod
+    def load(cls, store: TableStore) -> LanguageModel:
+        """The model that was last saved in the store."""
+        rows = store.load(_STORED_NAME, _STORED_SCHEMA).collect()
+        longest_ngram = max((row.order for row in rows), default=0)
+        entries = (row for row in rows if row.feature is not None)
+        return cls._of({row.lang for row in rows}, longest_ngram, entries)
+
+    @classmethod
+    def _of(
+        cls, languages: Iterable[str], longest_ngram: int, entries: Iterable[tuple]
+    ) -> LanguageModel:
+        numbers = {language: number for number, language in enumerate(sorted(languages))}
         gains: Gains = [{} for _ in range(longest_ngram + 1)]
-        for language, order, feature, frequency in zip(*entries.to_pydict().values(), strict=True):
-            entry = numbers[language], math.log(frequency / unseen_frequency)
-            gains[order][feature] = (*gains[order].get(feature, ()), entry)
+        for language, order, feature, gain in sorted(entries):
+            gains[order][feature] = (*gains[order].get(feature, ()), (numbers[language], gain))
         return cls(tuple(numbers), gains)
 
+    def save(self, store: TableStore) -> None:
+        """Keep the model for corpora without labels. An earlier one stays until it is whole."""
+        # A row without a feature records a language even if nothing was learned of it.
+        rows = [(language, len(self.gains) - 1, None, None) for language in self.languages]
+        rows += [
+            (self.languages[number], order, feature, gain)
+            for order, features in enumerate(self.gains)
+            for feature, entries in features.items()
+            for number, gain in entries
+        ]
+        store.save(_STORED_NAME, literal_rows(store.spark, rows, _STORED_SCHEMA))
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Per row of ``doc_id`` and ``text``: the id, ``lang_pred`` and a ``score`` from 0 to 1.
 

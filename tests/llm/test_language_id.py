@@ -7,6 +7,7 @@ import pytest
 
 from ebbwatch.llm.language_id import LanguageModel
 from ebbwatch.llm.queries import document_languages, read_table
+from ebbwatch.sources.store import TableStore
 from tests.llm.support import ODD_DOCUMENTS, documents, with_clashing_columns
 from tests.support import physical_plan, rows_of
 
@@ -71,3 +72,16 @@ def test_sample_and_model_are_bounded(spark):
     docs = documents(spark, [(n, "a" * n, "aa") for n in range(1, 60)])
     assert len(LanguageModel.fit(docs, texts_per_language=10).gains[0]) == 10
     assert sum(map(len, LanguageModel.fit(docs, max_entries=7).gains)) == 7
+
+
+def test_copies_do_not_crowd_a_language_out_of_the_sample(spark, model):
+    copied = documents(spark, LABELLED + [(n, *LABELLED[1][1:]) for n in range(3, 5000)])
+    assert LanguageModel.fit(copied, texts_per_language=5) == model
+
+
+def test_a_saved_model_comes_back_the_same(spark, model, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    with_mute_language = LanguageModel((*model.languages, "zz"), model.gains)
+    for saved in (model, with_mute_language, LanguageModel((), [{}])):
+        saved.save(store)
+        assert LanguageModel.load(store) == saved

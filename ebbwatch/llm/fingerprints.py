@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.llm.scratch import keep
 from ebbwatch.llm.texts import or_empty
+from ebbwatch.sources.store import TableStore
 
 # Natural logarithms: terms that between one document in 4,900 and one in 12 hold.
 IDF_BAND = (2.5, 8.5)
@@ -28,6 +29,7 @@ SUBSETS = {2: 2, 4: 4, 16: 8, 64: 12, 256: 16, 1024: 16}
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 # A term is sent as one long, so this many take some tens of megabytes on an executor.
 _BROADCAST_TERMS = 1_000_000
+_STORED_NAME = "lexicon"
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,16 @@ class Lexicon:
         terms = keep(in_band, "lexicon")
         return cls(terms, terms.count())
 
+    @classmethod
+    def load(cls, store: TableStore) -> Lexicon:
+        """The lexicon that was last saved in the store."""
+        terms = store.load(_STORED_NAME, "term long")
+        return cls(terms, terms.count())
+
+    def save(self, store: TableStore) -> None:
+        """Keep the lexicon: fingerprints of different runs are comparable only under the same."""
+        store.save(_STORED_NAME, self.terms)
+
     def fingerprints(self, docs: DataFrame, subsets: Mapping[int, int] = SUBSETS) -> DataFrame:
         """Per distinct row of ``doc_id`` and ``text``, the id and an array of ``signatures``.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.llm.fingerprints import SUBSETS, Lexicon, as_text, likeness
 from ebbwatch.runtime import literal_rows
+from ebbwatch.sources.store import TableStore
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, with_clashing_columns
 from tests.support import physical_plan, rows_of
 
@@ -67,3 +68,12 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same(spark, lexicon, like_a_
     joined = Lexicon(lexicon.terms, size=10**9).fingerprints(docs)
     assert "Broadcast" not in physical_plan(joined)
     assert sorted(joined.collect()) == sorted(lexicon.fingerprints(docs).collect())
+
+
+def test_a_saved_lexicon_gives_the_same_fingerprints(spark, lexicon, tmp_path):
+    store, docs = TableStore(spark, str(tmp_path)), documents(spark, CORPUS[:5])
+    lexicon.save(store)
+    loaded = Lexicon.load(store)
+    assert loaded.size == lexicon.size
+    before, after = (sorted(one.fingerprints(docs).collect()) for one in (lexicon, loaded))
+    assert after == before

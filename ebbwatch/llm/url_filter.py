@@ -49,7 +49,21 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = ALLOW) -> Da
         ``verdict``. Host and path are empty if the URL is null or has no ``://``. Repeated rows
         and null ids pass through, other columns are ignored, and no rows give no rows.
     """
-    urls = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
+    return _judged(pages, F.col("page_id"), rules, otherwise).select(
+        F.col("payload").alias("page_id"), "host", "path", "rule", "verdict"
+    )
+
+
+def keep_allowed(pages: DataFrame, rules: DataFrame, otherwise: str = ALLOW) -> DataFrame:
+    """The rows whose ``url`` :func:`judge_urls` allows, with all their columns and repeats."""
+    judged = _judged(pages, F.struct("*"), rules, otherwise)
+    return judged.where(F.col("verdict") == ALLOW).select("payload.*")
+
+
+def _judged(pages: DataFrame, payload: Column, rules: DataFrame, otherwise: str) -> DataFrame:
+    urls = pages.select(
+        payload.alias("payload"), host_of("url").alias("host"), path_of("url").alias("path")
+    )
     urls = urls.withColumn("address", F.concat("host", "path"))
 
     with Scratch(pages.sparkSession, "url-filter") as scratch:
@@ -68,7 +82,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = ALLOW) -> Da
     verdict = F.coalesce("verdict", F.lit(otherwise)).alias("verdict")
     # The winners grow with the pages, so they are never broadcast.
     judged = urls.join(winners.hint("shuffle_hash"), "address", "left")
-    return judged.select("page_id", "host", "path", "rule", verdict)
+    return judged.select("payload", "host", "path", "rule", verdict)
 
 
 def rule_index(rules: DataFrame, token_counts: DataFrame, scratch: Scratch) -> DataFrame:

@@ -1,7 +1,7 @@
 """URL verdicts against SQL that tries every rule, and the index behind them."""
 
 from ebbwatch.llm.queries import URL_RULES, URL_VERDICTS_SQL, url_verdicts
-from ebbwatch.llm.url_filter import RULE_SCHEMA, judge_urls, rule_index
+from ebbwatch.llm.url_filter import RULE_SCHEMA, judge_urls, keep_allowed, rule_index
 from ebbwatch.runtime import literal_rows
 from tests.llm.support import assert_matches_table_sql, with_clashing_columns
 from tests.support import rows_of
@@ -79,3 +79,11 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert verdicts == [(None, "block"), (1, "block"), (1, "block")]
     assert rows_of(judge_urls(pages, rules.limit(0), "block"), "rule") == [(None,)] * 3
     assert judge_urls(pages.limit(0), rules).isEmpty()
+
+
+def test_blocked_pages_go_and_the_others_stay_whole(spark):
+    rows = [(1, "http://a.net/es/"), (2, "http://a.net/"), (2, "http://a.net/"), (None, None)]
+    pages = with_clashing_columns(literal_rows(spark, rows, PAGE_SCHEMA))
+    kept = keep_allowed(pages, literal_rows(spark, URL_RULES, RULE_SCHEMA))
+    assert kept.dtypes == pages.dtypes
+    assert rows_of(kept) == [row for row in rows_of(pages) if row[0] != 1]

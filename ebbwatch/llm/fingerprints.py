@@ -3,22 +3,24 @@
 The lexicon holds the terms that are neither common nor rare, so function words and typing errors
 do not change a fingerprint. A text's distinct lexicon terms are sorted and hashed. One more hash
 per random subset of the lexicon lets near copies agree although a few of those terms differ.
+A text with few lexicon terms is filled up from its other terms, the secondary lexicon.
 Everything is a built-in Spark expression.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.scratch import keep
+from ebbwatch.llm.scratch import Scratch, keep
 from ebbwatch.llm.texts import or_empty
 from ebbwatch.sources.store import TableStore
 
-# Natural logarithms: terms that between one document in 4,900 and one in 12 hold.
+# Natural logarithms: terms that between one distinct text in 4,900 and one in 12 hold.
 IDF_BAND = (2.5, 8.5)
 
 # The lexicon is dealt at random into so many parts, of which so many are hashed. Large parts agree
@@ -26,6 +28,10 @@ IDF_BAND = (2.5, 8.5)
 # agree now and then for texts that merely overlap, which grades the likeness.
 SUBSETS = {2: 2, 4: 4, 16: 8, 64: 12, 256: 16, 1024: 16}
 
+# Each lexicon term of a text displaces so many of its other terms. The filling thus fades out as
+# lexicon terms near a quarter of all, and there is no threshold for near copies to straddle.
+_DISPLACED_TERMS = 3
+
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 # A term is sent as one long, so this many take some tens of megabytes on an executor.
 _BROADCAST_TERMS = 1_000_000
@@ -41,15 +47,21 @@ class Lexicon:
 
     @classmethod
     def fit(cls, docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> Lexicon:
-        """Count in how many rows' ``text`` each term occurs, and keep those within the band.
+        """Count in how many distinct ``text`` values each term occurs, and keep those in the band.
 
-        A term is a run of letters and digits, in lower case. As each one in the band occurs in a
-        fixed share of the documents at least, the lexicon does not grow with their number.
+        Terms that are too common only through a large group of near copies are kept as well.
+        A term is a run of letters and digits, in lower case. As each one kept occurs in a fixed
+        share of the texts at least, the lexicon does not grow with their number.
         """
-        counts = docs.select(F.explode(_terms("text")).alias("term")).groupBy("term").count()
-        idf = F.log(F.lit(docs.count()) / F.col("count"))
-        in_band = counts.where(idf.between(*idf_band)).select(F.xxhash64("term").alias("term"))
-        terms = keep(in_band, "lexicon")
+        texts = docs.select(or_empty("text").alias("text"))
+        n_texts = texts.select(F.xxhash64("text")).distinct().count()
+        words = texts.distinct().select(F.explode(_terms("text")).alias("word"))
+        counts = words.groupBy(F.xxhash64("word").alias("term")).count()
+        idf, (lowest, highest) = F.log(F.lit(n_texts) / F.col("count")), idf_band
+        with Scratch(docs.sparkSession, "lexicon") as scratch:
+            counts = scratch.store(counts.where(idf <= highest))
+            copied = _common_by_copying(texts, n_texts, counts.where(idf < lowest), lowest, scratch)
+            terms = keep(counts.where(idf >= lowest).select("term").union(copied), "lexicon")
         return cls(terms, terms.count())
 
     @classmethod
@@ -66,22 +78,27 @@ class Lexicon:
         """Per distinct row of ``doc_id`` and ``text``, the id and an array of ``signatures``.
 
         The first is that of the whole lexicon, and one follows per subset: null if the text has no
-        term in it. A text without any lexicon term gets the hash of the whole text as its first,
-        so that it matches its exact copies only. Null is the empty text, and equal texts have equal
+        term in it. Where under a quarter of a text's terms are in the lexicon, its other terms
+        count too: the fewer those, the more of these, up to all. A text without any term gets the
+        hash of the whole text as its first. Null is the empty text, and equal texts have equal
         signatures. Null ids pass through, other columns are ignored, and no rows give no rows.
         """
-        lexicon = self.terms.withColumn("code", F.hash("term"))
-        if self.size <= _BROADCAST_TERMS:
-            lexicon = F.broadcast(lexicon)
+        lexicon = _broadcast_if_small(self.terms.withColumn("listed", F.lit(True)), self.size)
         texts = docs.select("doc_id", F.xxhash64(or_empty("text")).alias("whole"), "text")
+        room = F.greatest(F.size("secondary") - _DISPLACED_TERMS * F.size("primary"), F.lit(0))
+        filled = F.concat("primary", F.slice(F.sort_array("secondary"), 1, room))
         codes = (
-            texts.select("doc_id", "whole", F.posexplode_outer(_terms("text")).alias("at", "word"))
+            # A text without terms keeps one row, lest it vanish.
+            texts.select("doc_id", "whole", F.explode_outer(_terms("text")).alias("word"))
             .withColumn("term", F.xxhash64("word"))
             .join(lexicon, "term", "left")
-            # A text's first row stays in any case, lest the text vanish.
-            .where("code IS NOT NULL OR coalesce(at, 0) = 0")
+            .withColumn("code", F.when(F.isnotnull("word"), F.hash("term")))
             .groupBy("doc_id", "whole")
-            .agg(F.sort_array(F.collect_set("code")).alias("codes"))
+            .agg(
+                F.collect_set(F.when(F.col("listed"), F.col("code"))).alias("primary"),
+                F.collect_set(F.when(F.isnull("listed"), F.col("code"))).alias("secondary"),
+            )
+            .select("doc_id", "whole", F.sort_array(filled).alias("codes"))
         )
 
         def part(code: Column, parts: int) -> Column:
@@ -112,6 +129,34 @@ def as_text(signatures: Column | str) -> Column:
     return F.array_join(F.transform(signatures, lambda one: F.lower(F.hex(one))), ":", "")
 
 
+def _common_by_copying(
+    texts: DataFrame, n_texts: int, common: DataFrame, lowest_idf: float, scratch: Scratch
+) -> DataFrame:
+    """The ``common`` terms that cease to be so without the texts made mostly of common terms.
+
+    Near copies are distinct texts, so a large group makes all the terms that it shares common.
+    Unlike those, function words are common in the remaining texts too.
+    """
+    held = (
+        texts.select(F.xxhash64("text").alias("whole"), _terms("text").alias("words"))
+        .withColumn("n_terms", F.size("words"))
+        .select("whole", "n_terms", F.explode_outer("words").alias("word"))
+        .withColumn("term", F.xxhash64("word"))
+        .join(_broadcast_if_small(common.select("term"), common.count()), "term")
+        .groupBy("whole", "n_terms")
+        .agg(F.collect_set("term").alias("terms"))
+    )
+    crowd = scratch.store(held.where("2 * size(terms) > n_terms").select("terms"))
+    in_crowd = crowd.select(F.explode("terms").alias("term")).groupBy("term").count()
+    most = (n_texts - crowd.count()) * math.exp(-lowest_idf)
+    both = common.join(in_crowd.toDF("term", "in_crowd"), "term")
+    return both.where(F.col("count") - F.col("in_crowd") <= most).select("term")
+
+
+def _broadcast_if_small(terms: DataFrame, size: int) -> DataFrame:
+    return F.broadcast(terms) if size <= _BROADCAST_TERMS else terms
+
+
 def _terms(text: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
 

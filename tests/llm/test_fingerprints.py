@@ -53,6 +53,39 @@ def test_texts_without_lexicon_terms_match_only_their_copies(spark, lexicon):
     assert likeness_to_first(spark, lexicon, [None, "", "the", "?"]) == [1, 0, 0]
 
 
+def test_copies_do_not_change_the_lexicon(spark, lexicon):
+    copies = [(200 + n, CORPUS[0][1]) for n in range(100)]
+    with_copies = Lexicon.fit(documents(spark, CORPUS + copies), BAND)
+    assert rows_of(with_copies.terms) == rows_of(lexicon.terms)
+
+
+@pytest.mark.parametrize("near_copies", [5, 50, 100])
+def test_a_text_that_fills_a_third_of_the_rows_is_like_its_near_copies(spark, near_copies):
+    words = f"The {prose(1000, words=150)}".split()
+    other = ["The", *(word for word in CORPUS[1][1].split() if word not in words)]
+    group = [[*words[:n], prose(n, words=1), *words[n + 1 :]] for n in range(near_copies)]
+    group += [words] * (100 - near_copies)
+    lexicon = Lexicon.fit(documents(spark, [*CORPUS, *enumerate(map(" ".join, group), 200)]))
+
+    variants = [words, words[1:], group[3], words[:75] + other[:75], other]
+    same, near, half, unrelated = likeness_to_first(spark, lexicon, [*map(" ".join, variants)])
+    assert 1 == same > near > half > unrelated == 0
+    assert near > 0.5
+
+
+def test_texts_with_few_lexicon_terms_are_filled_up(spark, lexicon):
+    unseen, known = [f"unseen{n}" for n in range(200)], CORPUS[0][1].split()[1:]
+    # Each text differs from the one before in one word, from no lexicon term to mostly such terms.
+    chain = [known[:n] + unseen[n:100] for n in range(80)]
+    docs = documents(spark, enumerate(map(" ".join, [unseen[100:], *chain])))
+    prints = lexicon.fingerprints(docs)
+    pairs = prints.join(prints.selectExpr("doc_id - 1 AS doc_id", "signatures AS next"), "doc_id")
+    scores = rows_of(pairs.select("doc_id", likeness("signatures", "next")))
+    unrelated, *near = [score for _, score in scores]
+    assert unrelated == 0
+    assert min(near) > 0.4
+
+
 def test_odd_rows_and_none(spark, lexicon):
     prints = lexicon.fingerprints(with_clashing_columns(documents(spark, ODD_DOCUMENTS)))
     rows = rows_of(prints.select("doc_id", as_text("signatures")))

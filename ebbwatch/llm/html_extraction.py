@@ -162,7 +162,9 @@ def _unimportant(page: dict, threshold: float) -> list[int]:
     stays, important = {main}, [False] * len(branches)
     for branch in reversed(branches):
         place, parent, below = branch["place"], branch["parent"], _ATTENUATION ** branch["styles"]
-        composite = (1 - below) * branch["layout"] + below * weighted[place] / chars[place]
+        # A branch that only wraps adverts, menus or the like has no text left.
+        from_below = below * weighted[place] / chars[place] if chars[place] else 0.0
+        composite = (1 - below) * branch["layout"] + from_below
         important[place] = composite >= least or place in stays
         if parent >= 0:
             weighted[parent] += composite * chars[place]

@@ -89,6 +89,19 @@ def test_what_a_site_repeats_is_removed(spark, like_a_cluster):
     assert only_page[2].startswith("The Daily Example")
 
 
+def test_branches_and_pages_with_nothing_but_boilerplate(spark):
+    advert = '<div class="ad">Buy now</div>'
+    texts = {
+        f"{advert}<article><h1></h1><p><b> <br></article>": "",
+        f"<div>{advert}</div><p>Beside a wrapper": "Beside a wrapper",
+        f"<article><p>One</p><figure><div>{advert}</div></figure><p>Two</article>": "One\n\nTwo",
+        f"{advert}<article><h1>Title</h1><p>Text</article>": "Title\n\nText",
+    }
+    rows = [(n, f"https://news.example.org/{n}", markup) for n, markup in enumerate(texts)]
+    extracted = extract_text(literal_rows(spark, rows, PAGE_SCHEMA))
+    assert rows_of(extracted, "page_id", "text") == list(enumerate(texts.values()))
+
+
 def test_odd_rows_and_none(spark):
     long = prose(1, words=200_000)
     copy = "<div>Elsewhere</div><article><h1 class=t>Title</h1><p>Same text</p></article>"

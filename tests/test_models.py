@@ -243,6 +243,23 @@ def test_grid_search_marks_one_best_and_prefers_the_simpler_of_equals(train):
     ]
 
 
+def test_the_grid_takes_its_shorter_runs_from_the_longest(train, monkeypatch):
+    one_pair = {"depths": [2], "rate_percents": [30], "folds": 2}
+    (alone,) = rows_of(selection.grid_search(train, trees=[2], **one_pair), "trees", "mean_auc")
+
+    grown, estimator = [], BoostedTrees.estimator
+
+    def counted(learner: BoostedTrees):
+        grown.append(learner.trees)
+        return estimator(learner)
+
+    monkeypatch.setattr(BoostedTrees, "estimator", counted)
+    grid = selection.grid_search(train, trees=[2, 4], **one_pair)
+    short, long = rows_of(grid, "trees", "mean_auc")
+    assert grown == [4, 4]
+    assert short == alone and short[1] != pytest.approx(long[1])
+
+
 def test_importance_finds_the_planted_inputs(train):
     shares = split_gain_importance(train, BoostedTrees(trees=3, depth=3)).toArrow()
     ranked = rows_of(shares, "importance_rank", "feature", "importance")

@@ -1,16 +1,21 @@
 """Customer attributes with validity dates, and forecasts replayed from what was known."""
 
+import math
+
 import pytest
+from pyspark.ml.feature import SQLTransformer
 
 from ebbwatch.jobs.customer_periods import CustomerPeriods
-from ebbwatch.ml.learners import RandomForest
+from ebbwatch.ml import examples as example_layout
+from ebbwatch.ml.learners import Learner, RandomForest
 from ebbwatch.ml.selection import point_in_time_backtest
+from ebbwatch.operators.features import FeatureSpec, dated_feature_tables
 from ebbwatch.periods import Period
 from ebbwatch.sources import files
 from ebbwatch.sources.tables import CUSTOMER_HISTORY
 from ebbwatch.sources.warehouse import ParquetWarehouse
 from ebbwatch.validation import InvalidInput
-from tests.support import arrow_rows, day, pairwise_auc, rows_of, run_sql
+from tests.support import AS_OF, arrow_rows, day, pairwise_auc, rows_of, run_sql
 
 
 def known_rows(folder: str, run_day: str, month: str, outcomes_through: str):
@@ -46,6 +51,39 @@ def test_a_replayed_run_sees_only_what_was_loaded(spark, awkward_dir):
     assert run.recency_auc == pytest.approx(pairwise_auc(test.inactive, test.recency))
 
 
+def test_months_replayed_together_divide_the_cores(spark, small_dir, monkeypatch):
+    partitions = []
+
+    class Constant(Learner):
+        def fit_each(self, examples, left_out):
+            partitions.append(examples.rows.rdd.getNumPartitions())
+            return [SQLTransformer(statement="SELECT *, 0.5D AS probability FROM __THIS__")]
+
+    monkeypatch.setattr(example_layout, "_FEWEST_ROWS_PER_TASK", 1)
+    months = Period(day("2025-02-01"), day("2025-03-31"))
+    point_in_time_backtest(ParquetWarehouse(spark, small_dir), months, Constant())
+    assert len(partitions) == 2
+    assert max(partitions) <= math.ceil(spark.sparkContext.defaultParallelism / 2)
+
+
+def test_tables_with_different_profiles_share_one_stored_history(make_warehouse):
+    unknown = [None] * 4
+    warehouse = make_warehouse(
+        trades=[("a", "2025-01-06"), ("b", "2025-01-06"), (None, "2025-01-06")],
+        customer_history=[
+            ("a", "2025-01-01", 30, *unknown, "2025-01-01"),
+            ("a", "2025-03-10", 31, *unknown, "2025-03-10"),
+            ("a", "2025-03-10", 31, *unknown, "2025-03-10"),
+        ],
+    )
+    specs = [FeatureSpec.holdout_train(AS_OF), FeatureSpec.holdout_score(AS_OF)]
+    train, score = dated_feature_tables(warehouse, specs)
+    assert train.count() == score.count() == 3
+    assert rows_of(train.where("master_account = 'a'"), "age") == [(30,)]
+    assert rows_of(score.where("master_account = 'a'"), "age") == [(31,)]
+    assert set(train.inputFiles()) == set(score.inputFiles())
+
+
 def test_a_run_day_without_rows_stops_the_replay(make_warehouse):
     arrived_late = make_warehouse(trades=[("a", "2025-01-06", "2025-03-02")])
     with pytest.raises(InvalidInput, match="the train extract is empty"):

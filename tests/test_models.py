@@ -217,6 +217,12 @@ def test_a_filter_on_scores_is_not_pushed_into_the_inputs(preparation, fitted_st
     assert filters and not any("trading_days_1" in line for line in filters)
 
 
+def test_reading_labels_alone_builds_no_vectors(train, preparation):
+    labels = preparation.vectors(train).select("master_account", "is_inactive")
+    steps = [line for line in physical_plan(labels).splitlines() if "Scan" not in line]
+    assert steps and not any("trading_days_1" in line for line in steps)
+
+
 def test_training_needs_both_labels(train, preparation):
     with pytest.raises(InvalidInput, match="both labels"):
         Examples.of(preparation.vectors(train.where("is_inactive = 1")))

@@ -124,6 +124,11 @@ def test_a_fit_on_several_partitions_equals_that_on_one(train, preparation, monk
     assert_same_rows(*[rows.select("master_account", "probability") for rows in scores])
 
 
+def test_a_pass_over_a_quarter_million_rows_per_core_is_one_wave_of_tasks(spark, train):
+    cores = spark.sparkContext.defaultParallelism
+    assert example_layout.pass_partitions(train, 250_000 * cores) == cores
+
+
 def test_every_learner_beats_recency_on_later_rows(train, later):
     compared = selection.compare_learners(train, later, SHORT_LEARNERS).collect()
     truth = later.toPandas()

@@ -1,5 +1,6 @@
 """Learners, the stack and saved models, on a made-up book with a planted signal."""
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -163,6 +164,27 @@ def test_out_of_fold_scores_come_from_models_that_never_saw_the_account(train, p
     assert set(rows_of(fitted.classifier.transform(vectors), "p_recall")) == {(1,)}
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_the_stacks_fits_divide_the_cores_unless_the_table_is_large(
+    spark, train, preparation, monkeypatch, is_large
+):
+    layouts = set()
+
+    class Watched(Recall):
+        def fit_each(self, examples, left_out):
+            layouts.add((examples.rows.rdd.getNumPartitions(), examples.fits_at_once))
+            return super().fit_each(examples, left_out)
+
+    monkeypatch.setattr(example_layout, "_FEWEST_ROWS_PER_TASK", 1)
+    if is_large:
+        monkeypatch.setattr(example_layout, "_AMPLE_ROWS_PER_TASK", 1)
+    Stack({"recall": Watched()}, folds=3).fit(preparation.vectors(train))
+
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_large else math.ceil(cores / 4)
+    assert layouts == {(partitions, math.ceil(cores / partitions))}
+
+
 def test_combiner_reaches_the_penalized_optimum(fitted_stack):
     names = [f"p_{name}" for name in BASE_LEARNERS]
     rows = fitted_stack.out_of_fold.toPandas()

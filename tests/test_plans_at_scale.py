@@ -46,6 +46,12 @@ def test_feature_table_reads_narrowly_and_aggregates_before_it_shuffles(warehous
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|Broadcast", plan)
 
 
+def test_facts_are_not_expanded_where_each_month_has_one_slot(make_warehouse):
+    warehouse = make_warehouse(trades=[("0000011", "2025-01-15")])
+    plan = physical_plan(feature_table(warehouse, FeatureSpec.holdout_train(AS_OF)))
+    assert "c_order_no" in plan and "Generate" not in plan
+
+
 @pytest.mark.parametrize(
     "query",
     [

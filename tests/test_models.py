@@ -125,6 +125,15 @@ def test_a_fit_on_several_partitions_equals_that_on_one(train, preparation, monk
     assert_same_rows(*[rows.select("master_account", "probability") for rows in scores])
 
 
+@pytest.mark.parametrize("name", BASE_LEARNERS)
+def test_sparing_passes_on_separable_labels_keeps_the_scores(train, preparation, name):
+    given_away = train.withColumn("is_inactive", F.expr("int(login_count_1 < 7)"))
+    examples, learner = Examples.of(preparation.vectors(given_away)), SHORT_LEARNERS[name]
+    models = [one.fit(examples) for one in (learner.for_separable_labels(), learner)]
+    scores = [with_probability(model, examples.rows) for model in models]
+    assert_same_rows(*[rows.select("master_account", "probability") for rows in scores])
+
+
 def test_a_pass_over_a_quarter_million_rows_per_core_is_one_wave_of_tasks(spark, train):
     cores = spark.sparkContext.defaultParallelism
     assert example_layout.pass_partitions(train, 250_000 * cores) == cores

@@ -11,7 +11,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from ebbwatch.ml import examples as example_layout
-from ebbwatch.ml import selection
+from ebbwatch.ml import selection, stacking
 from ebbwatch.ml.adaboost import AdaptiveBoosting
 from ebbwatch.ml.examples import Examples
 from ebbwatch.ml.explanation import explain_scores, input_group, split_gain_importance
@@ -21,7 +21,7 @@ from ebbwatch.ml.preparation import Preparation
 from ebbwatch.ml.scoring import predictions, with_probability
 from ebbwatch.ml.stacking import BASE_LEARNERS, STANDARD_STACK, Stack, combiner_coefficients
 from ebbwatch.operators.features import FeatureSpec, feature_tables
-from ebbwatch.runtime import literal_rows
+from ebbwatch.runtime import literal_rows, materialize
 from ebbwatch.sources.warehouse import ParquetWarehouse
 from ebbwatch.validation import InvalidInput
 from tests.support import (
@@ -173,6 +173,27 @@ def test_out_of_fold_scores_come_from_models_that_never_saw_the_account(train, p
     assert set(rows_of(fitted.classifier.transform(vectors), "p_recall")) == {(1,)}
 
 
+def test_a_folds_scoring_tasks_carry_no_other_folds_models(train, preparation, monkeypatch):
+    marks, plans = {0: 0.125, 1: 0.375, 2: 0.625, None: 0.875}, []
+
+    class Marked(Learner):
+        def fit_each(self, examples, left_out):
+            statement = "SELECT *, {}D AS probability FROM __THIS__"
+            return [SQLTransformer(statement=statement.format(marks[fold])) for fold in left_out]
+
+    def watched(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(stacking, "materialize", watched)
+    fitted = Stack({"marked": Marked()}, folds=3).fit(preparation.vectors(train))
+
+    carried = [[fold for fold, mark in marks.items() if str(mark) in plan] for plan in plans]
+    assert sorted(carried) == [[0], [1], [2]]
+    scores = rows_of(fitted.out_of_fold, "fold", "p_marked")
+    assert len(scores) == train.count() and set(scores) == {(n, marks[n]) for n in range(3)}
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_the_stacks_fits_divide_the_cores_unless_the_table_is_large(
     spark, train, preparation, monkeypatch, is_large
